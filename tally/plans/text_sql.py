@@ -204,6 +204,12 @@ top AS (SELECT ln(rank) AS x, ln(cnt) AS y FROM r WHERE rank <= 1000)
 SELECT -regr_slope(y, x) AS s, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
        count(*) AS n_words FROM top"""
 
+TEXT_OUTPUT_ROUNDTRIP_SQL = f"""WITH {_RANKED}
+SELECT rank AS line_no, cnt::VARCHAR || chr(9) || word AS line FROM ranked"""
+
+EXPORT_FILES_SQL = f"""WITH {_LINES}
+SELECT split_part(path, '/', 3) AS collection, line FROM lines"""
+
 SQL = {
     "word_count": WORD_COUNT_SQL,
     "word_frequency": WORD_FREQUENCY_SQL,
