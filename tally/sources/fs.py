@@ -85,3 +85,17 @@ def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path equals or lies inside the other."""
     qa, qb = qualified(spark, a).rstrip("/") + "/", qualified(spark, b).rstrip("/") + "/"
     return qa.startswith(qb) or qb.startswith(qa)
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (milliseconds since the epoch)."""
+    _fs(spark, path).setTimes(_path(spark, path), int(millis), -1)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files below ``folder``, searched recursively."""
+    it = _fs(spark, folder).listFiles(_path(spark, folder), True)
+    out = []
+    while it.hasNext():
+        out.append(str(it.next().getPath()))
+    return out
