@@ -10,7 +10,7 @@ from tally.functions.text import col_of
 
 def base_name(c: Column | str) -> Column:
     """Text after the last ``/``: the name that identifies a document."""
-    return F.regexp_extract(col_of(c), r"([^/]*)$", 1)
+    return F.substring_index(col_of(c), "/", -1)
 
 
 def is_hidden_name(name: Column) -> Column:

@@ -11,11 +11,17 @@ from tally.functions.paths import base_name, is_hidden_name, segment
 def distinct_places(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per place (for example ``(path, offset)``).
 
-    Re-ingested copies agree in every column, so keeping any one of them is exact. The
-    de-duplication hashes on the place itself, which spreads evenly even when one file
-    holds a large share of the rows.
+    Re-ingested copies agree in every column, so a distinct over all columns keeps
+    exactly one row per place. Unlike ``dropDuplicates(keys)``, which carries the other
+    columns through ``first()`` and falls back to a sort-based aggregate for strings,
+    this is a hash aggregate whose map side already drops copies within each task. The
+    shuffle hashes on the whole row, place included, so it spreads evenly even when
+    one file holds a large share of the rows.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"place columns {missing} are not in {df.columns}")
+    return df.distinct()
 
 
 def with_doc(df: DataFrame, path_col: str = "path", doc_col: str = "doc") -> DataFrame:

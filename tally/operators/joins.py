@@ -1,26 +1,22 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helpers for a small side whose size Spark checks before broadcasting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows sent whole to every task. A stop list is a few hundred rows;
-# a list beyond this bound is joined by shuffling both sides instead.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def anti_join_small(big: DataFrame, small: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``big`` with no match in ``small``.
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Hint a broadcast for ``small`` only if it holds at most ``limit`` rows.
-
-    Counting stops after ``limit + 1`` rows, so the check costs at most that much.
+    No broadcast hint is given: Spark broadcasts ``small`` when its estimated size
+    (for a list read from files, at most the size of those files) is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution does the same from
+    the measured size at run time. The anti-join then filters each task's rows before
+    any shuffle; a side beyond the threshold is joined by shuffling both sides instead.
     """
-    fits = small.limit(limit + 1).count() <= limit
-    return (F.broadcast(small) if fits else small), fits
+    return big.join(small, on, "left_anti")
 
 
-def anti_join_small(big: DataFrame, small: DataFrame, on: str | list[str],
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``big`` with no match in ``small``; a map-side filter when ``small`` fits."""
-    side, _ = bounded_broadcast(small, limit)
-    return big.join(side, on, "left_anti")
+def semi_join_small(big: DataFrame, small: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``big`` with a match in ``small``; broadcast as for ``anti_join_small``."""
+    return big.join(small, on, "left_semi")

@@ -17,8 +17,8 @@ def remove_stopwords(tokens: DataFrame, stop_words: DataFrame, token_col: str =
     """Drop tokens exactly equal to a stop-word entry.
 
     An anti-join rather than ``NOT IN``: a NULL entry in the list cannot empty the
-    result. The list is broadcast when its size is within bounds, so the filter runs
-    before the shuffle of the counts.
+    result. Spark broadcasts the list when its size is within the broadcast threshold,
+    so the filter runs in each task before the shuffle of the counts.
     """
     stops = stop_set(stop_words, stop_col).withColumnRenamed(stop_col, token_col)
     return anti_join_small(tokens, stops, token_col)

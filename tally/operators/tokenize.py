@@ -10,7 +10,7 @@ from tally.functions.text import token_array
 
 def tokenize(df: DataFrame, mode: str = "punct", text_col: str = "line",
              keep: list[str] | None = None, out: str = "token",
-             with_pos: bool = False, pattern: str | None = None) -> DataFrame:
+             with_pos: bool = False, separator: str | None = None) -> DataFrame:
     """One row per token of ``text_col``.
 
     ``keep`` names the columns carried to each token row (by default all but the text).
@@ -18,7 +18,7 @@ def tokenize(df: DataFrame, mode: str = "punct", text_col: str = "line",
     Empty and NULL texts give no rows.
     """
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    tokens = token_array(text_col, mode, pattern)
+    tokens = token_array(text_col, mode, separator)
     if with_pos:
         exploded = df.select(*keep, F.posexplode(tokens).alias("_pos", out))
         return exploded.select(*keep, (F.col("_pos") + 1).cast("bigint").alias("pos"), out)

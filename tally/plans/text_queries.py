@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tally.functions import text as tx
 from tally.functions.paths import base_name, is_hidden_name
 from tally.operators import corpus, counts, index, ngrams, search, sketches, stats
+from tally.operators.joins import semi_join_small
 from tally.operators.stopwords import remove_stopwords, stop_set
 from tally.operators.tokenize import tokenize as explode_tokens
 from tally.sources.tables import read_table
@@ -210,15 +211,15 @@ def duplicate_base_names(spark: SparkSession, root: str) -> DataFrame:
 def stopword_hits(spark: SparkSession, root: str) -> DataFrame:
     """``(list_file, line_no, word, hits)``: tokens each stop-list entry removes.
 
-    Tokens are first reduced to those in the stop set (a broadcast semi-join), so only
-    stop-word counts reach the shuffle.
+    Tokens are first reduced to those in the stop set (a semi-join that Spark
+    broadcasts when the list is small), so only stop-word counts reach the shuffle.
     """
     stops = stop_words(spark, root)
     toks = kept_tokens(spark, root, drop_stop_words=False)
     wanted = stop_set(stops).withColumnRenamed("word", "token")
-    hits = counts.count_by(toks.join(F.broadcast(wanted), "token", "left_semi"), ["token"], "hits")
+    hits = counts.count_by(semi_join_small(toks, wanted, "token"), ["token"], "hits")
     entries = stops.select("list_file", "line_no", "word")
-    return (entries.join(F.broadcast(hits), entries.word == hits.token, "left")
+    return (entries.join(hits, entries.word == hits.token, "left")
             .select("list_file", "line_no", "word",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
