@@ -239,4 +239,6 @@ SQL = {
     "tokenize_alpha": TOKENIZE_ALPHA_SQL,
     "remove_stopwords": REMOVE_STOPWORDS_SQL,
     "zipf_exponent": ZIPF_EXPONENT_SQL,
+    "text_output_roundtrip": TEXT_OUTPUT_ROUNDTRIP_SQL,
+    "export_files": EXPORT_FILES_SQL,
 }
