@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.counts import top_k
@@ -16,16 +16,24 @@ def document_frequency(counts: DataFrame) -> DataFrame:
                                       F.sum("cnt").alias("cnt"))
 
 
+def document_count(counts: DataFrame) -> Column:
+    """N, the number of documents with a counted word, as a scalar subquery.
+
+    The subquery reads ``cnt`` so that its plan below the aggregate is the same as the
+    main query's, and Spark reuses the shuffled term counts instead of counting again.
+    """
+    return counts.select(F.count_distinct(F.when(F.col("cnt") > 0, F.col("doc")))).scalar()
+
+
 def tf_idf(counts: DataFrame) -> DataFrame:
     """``(word, doc, cnt, df, tfidf)`` with tfidf = cnt * ln(N / df).
 
-    N, the number of documents with a counted word, is a scalar subquery evaluated
-    once; df comes from an aggregate joined back on the word.
+    df is a count over a window partitioned by word, so the term counts are shuffled
+    once more by word rather than aggregated and joined back.
     """
-    n_docs = counts.select(F.count_distinct("doc")).scalar()
-    dfs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    return (counts.join(dfs, "word")
-            .withColumn("tfidf", F.col("cnt") * F.ln(n_docs / F.col("df"))))
+    n_docs = document_count(counts)
+    with_df = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    return with_df.withColumn("tfidf", F.col("cnt") * F.ln(n_docs / F.col("df")))
 
 
 def query_terms(spark: SparkSession, query: str, stop_words: DataFrame | None,
@@ -52,7 +60,7 @@ def boolean_search(counts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def ranked_search(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, doc, score)``: the ``k`` documents with the largest summed tf-idf of the terms."""
-    n_docs = counts.select(F.count_distinct("doc")).scalar()
+    n_docs = document_count(counts)
     hits = counts.join(F.broadcast(terms), "word")
     dfs = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     weights = hits.join(F.broadcast(dfs), "word").withColumn(

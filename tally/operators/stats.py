@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import token_array
 from tally.operators.counts import count_by, top_k
 from tally.operators.tokenize import tokenize
 
@@ -13,19 +12,19 @@ from tally.operators.tokenize import tokenize
 def document_stats(lines: DataFrame, mode: str = "punct") -> DataFrame:
     """``(doc, lines, chars, tokens, distinct_words)`` per document.
 
-    Line, character and token totals come from one pass over the lines; the exact
-    vocabulary size from counting the distinct ``(doc, token)`` pairs, each stage a
-    partial aggregate before its shuffle.
+    Lines are tokenized once: counting ``(doc, token)`` pairs gives both the token
+    total (the sum of the pair counts) and the exact vocabulary size (the number of
+    pairs), each stage a partial aggregate before its shuffle. Line and character
+    totals come from the lines themselves.
     """
-    per_line = lines.select("doc", F.char_length("line").alias("_chars"),
-                            F.size(token_array("line", mode)).alias("_tokens"))
-    sizes = per_line.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"),
-                                        F.sum("_chars").cast("bigint").alias("chars"),
-                                        F.sum("_tokens").cast("bigint").alias("tokens"))
-    vocab = (tokenize(lines, mode=mode, keep=["doc"], out="token").distinct()
-             .groupBy("doc").agg(F.count(F.lit(1)).alias("distinct_words")))
+    sizes = lines.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"),
+                                     F.sum(F.char_length("line")).cast("bigint").alias("chars"))
+    pairs = count_by(tokenize(lines, mode=mode, keep=["doc"], out="token"), ["doc", "token"])
+    vocab = pairs.groupBy("doc").agg(F.sum("cnt").alias("tokens"),
+                                     F.count(F.lit(1)).alias("distinct_words"))
     return (sizes.join(vocab, "doc", "left")
-            .select("doc", "lines", "chars", "tokens",
+            .select("doc", "lines", "chars",
+                    F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
                     F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")))
 
 
