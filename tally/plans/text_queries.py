@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import text as tx
 from tally.functions.paths import base_name, is_hidden_name
-from tally.operators import corpus, counts, index, ngrams, search, sketches, stats
+from tally.operators import clusters, corpus, counts, index, ngrams, search, sketches, stats
 from tally.operators.joins import semi_join_small
 from tally.operators.stopwords import remove_stopwords, stop_set
 from tally.operators.tokenize import tokenize as explode_tokens
@@ -259,3 +259,12 @@ def sampled_word_frequency(spark: SparkSession, root: str, fraction: float = 0.0
                             stop_words(spark, root))
     cnt = counts.count_by(toks, ["token"], "sample_cnt").withColumnRenamed("token", "word")
     return cnt.withColumn("est_cnt", F.col("sample_cnt") / F.lit(fraction))
+
+
+def document_clusters(spark: SparkSession, root: str, k: int = 4, iterations: int = 6,
+                      seed: int = 7) -> DataFrame:
+    """``(doc, cluster, similarity)``: documents grouped by spherical k-means over their
+    tf-idf word weights."""
+    weights = search.tf_idf(term_counts(spark, root)).select("doc", "word",
+                                                            F.col("tfidf").alias("weight"))
+    return clusters.spherical_kmeans(weights, k=k, iterations=iterations, seed=seed)

@@ -48,3 +48,23 @@ def test_quantiles_are_inputs_near_their_rank(spark):
         rank = sum(1 for x in values if x <= v)
         assert (q - 0.01) * len(values) <= rank <= (q + 0.01) * len(values)
     assert df.select(F.count("*")).first()[0] == 1000
+
+
+def test_document_clusters_recover_topics(spark):
+    from tally.operators.clusters import spherical_kmeans
+
+    rnd = random.Random(4)
+    topics = {"sea": ["ship", "wave", "salt", "tide", "sail"],
+              "farm": ["corn", "plow", "barn", "hay", "seed"],
+              "war": ["sword", "siege", "army", "wall", "spear"]}
+    rows_ = []
+    for topic, words in topics.items():
+        for d in range(8):
+            for w in words:
+                rows_.append((f"{topic}-{d}", w, float(rnd.randint(1, 5))))
+            rows_.append((f"{topic}-{d}", "common", 1.0))
+    df = spark.createDataFrame(rows_, "doc string, word string, weight double")
+    got = {r["doc"]: r["cluster"] for r in spherical_kmeans(df, k=3, iterations=4).collect()}
+    for topic in topics:
+        assert len({got[f"{topic}-{d}"] for d in range(8)}) == 1
+    assert len(set(got.values())) == 3
