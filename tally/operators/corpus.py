@@ -14,14 +14,15 @@ def distinct_places(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     Re-ingested copies agree in every column, so a distinct over all columns keeps
     exactly one row per place. Unlike ``dropDuplicates(keys)``, which carries the other
     columns through ``first()`` and falls back to a sort-based aggregate for strings,
-    this is a hash aggregate whose map side already drops copies within each task. The
-    shuffle hashes on the whole row, place included, so it spreads evenly even when
-    one file holds a large share of the rows.
+    this is a hash aggregate. Rows are first hash-partitioned by the place, which
+    spreads evenly even when one file holds a large share of the rows; the distinct then
+    needs no second shuffle, and later per-line steps (windows over a line's tokens)
+    find their rows already together.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"place columns {missing} are not in {df.columns}")
-    return df.distinct()
+    return df.repartition(*keys).distinct()
 
 
 def with_doc(df: DataFrame, path_col: str = "path", doc_col: str = "doc") -> DataFrame:
