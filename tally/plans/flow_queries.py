@@ -117,6 +117,19 @@ def flow_by_host(spark: SparkSession, root: str) -> DataFrame:
         "host", "lines", "up_flow", "down_flow", "total_flow")
 
 
+def flow_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``(category, lines, up_flow, down_flow, total_flow)`` by site category (field 5 at
+    its true position; an empty category is a key of its own)."""
+    parsed = flow.parse_flow(raw_log(spark, root), keep_empty=True).where("valid")
+    slim = parsed.select(*flow.PLACE, flow.field(flow.split_fields("line", keep_empty=True),
+                                                 flow.FIELD_CATEGORY).alias("category"),
+                         "up_flow", "down_flow")
+    lines_ = distinct_places(slim, flow.PLACE)
+    return flow.sum_traffic(lines_, ["category"], ansi_enabled(spark),
+                            [F.count(F.lit(1)).alias("lines")]).select(
+        "category", "lines", "up_flow", "down_flow", "total_flow")
+
+
 def flow_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """``(status, lines, up_flow, down_flow, phones)`` over lines with all ten fields."""
     lines_ = _valid(spark, root, keep_empty=True,

@@ -70,6 +70,14 @@ SELECT host, count(*) AS lines, sum(up)::BIGINT AS up_flow, sum(down)::BIGINT AS
        (sum(up) + sum(down))::BIGINT AS total_flow
 FROM valid GROUP BY host"""
 
+FLOW_CATEGORY_TOTALS_SQL = f"""WITH {_PLACES},
+{_fields(_POSITIONAL)},
+v AS (SELECT f[6] AS category, CAST(f[8] AS BIGINT) AS up, CAST(f[9] AS BIGINT) AS down FROM fields
+      WHERE len(f) >= 9 AND {_is_int('f[8]')} AND {_is_int('f[9]')})
+SELECT category, count(*) AS lines, sum(up)::BIGINT AS up_flow, sum(down)::BIGINT AS down_flow,
+       (sum(up) + sum(down))::BIGINT AS total_flow
+FROM v GROUP BY category"""
+
 FLOW_STATUS_SUMMARY_SQL = f"""WITH {_PLACES},
 {_fields(_POSITIONAL)},
 {_valid(10)}
@@ -157,6 +165,7 @@ SQL = {
     "flow_log_rejects": FLOW_LOG_REJECTS_SQL,
     "flow_by_host": FLOW_BY_HOST_SQL,
     "flow_status_summary": FLOW_STATUS_SUMMARY_SQL,
+    "flow_category_totals": FLOW_CATEGORY_TOTALS_SQL,
     "flow_daily_totals": FLOW_DAILY_TOTALS_SQL,
     "flow_hourly_totals": FLOW_HOURLY_TOTALS_SQL,
     "late_flow_lines": LATE_FLOW_LINES_SQL,

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.format import tab_joined
-from tally.operators import corpus, counts
+from tally.functions.format import tab_joined, term_key
+from tally.operators import corpus, counts, index
 from tally.plans import text_queries
 from tally.session import scratch_path
 from tally.sources import fs
@@ -62,3 +62,15 @@ def export_files(spark: SparkSession, root: str, out_dir: str | None = None) ->
     lines = corpus.with_collection(corpus.corpus_lines(read_table(spark, root, "corpus_lines")))
     write_export(lines, out_dir, "collection", "line", mode="overwrite")
     return read_export(spark, out_dir, "collection")
+
+
+def term_count_export_roundtrip(spark: SparkSession, root: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """``(word, doc, cnt)``: the term counts written as ``word-->doc<TAB>cnt`` lines, read
+    back and unpacked by the saved-count parser; equal to the counts themselves."""
+    out_dir = out_dir or scratch_path(spark, "term-counts")
+    counted = text_queries.term_counts(spark, root)
+    write_lines(counted, out_dir, F.concat(term_key("word", "doc"), F.lit("\t"),
+                                           F.col("cnt").cast("string")), mode="overwrite")
+    back = spark.read.text(out_dir).select(F.col("value").alias("line"))
+    return index.parse_term_count_lines(back).where("valid").select("word", "doc", "cnt")

@@ -17,6 +17,7 @@ from tally.operators.stopwords import remove_stopwords
 from tally.operators.tokenize import tokenize
 from tally.session import ansi_enabled
 from tally.sources import fs
+from tally.sources.tables import SCHEMAS
 from tally.sources.text import (read_lines, read_lines_with_file, read_stopwords,
                                 refuse_overlap, write_lines)
 
@@ -138,6 +139,16 @@ def flow_sum_job(spark: SparkSession, input_dir: str, output_dir: str,
     return totals
 
 
+def flow_log_parsed_job(spark: SparkSession, log_table: str, output_dir: str) -> DataFrame:
+    """Read a folder of raw log rows ``(log_file, offset, arrived, line)`` with its declared
+    schema and write the typed table by field position, replacing an earlier one."""
+    refuse_overlap(spark, output_dir, [log_table])
+    raw = spark.read.schema(SCHEMAS["flow_log"]).parquet(log_table)
+    typed = flow.parsed_log(raw)
+    typed.write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def word_count_by_collection_job(spark: SparkSession, input_dir: str,
                                  output_dir: str) -> DataFrame:
     """Space-separated word counts per collection (the first folder below ``input_dir``),
@@ -162,4 +173,5 @@ JOBS = {
     "postings_from_counts": postings_from_counts_job,
     "flow_sum": flow_sum_job,
     "word_count_by_collection": word_count_by_collection_job,
+    "flow_log_parsed": flow_log_parsed_job,
 }

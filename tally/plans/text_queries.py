@@ -224,6 +224,21 @@ def stopword_hits(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
+def collection_stats(spark: SparkSession, root: str) -> DataFrame:
+    """``(collection, files, lines, tokens, distinct_words)`` per collection folder, with
+    punctuation-split tokens and no stop words dropped."""
+    coll = corpus.with_collection(lines(spark, root))
+    sizes = coll.groupBy("collection").agg(F.count_distinct("path").alias("files"),
+                                           F.count(F.lit(1)).alias("lines"))
+    pairs = counts.count_by(explode_tokens(coll, mode="punct", keep=["collection"], out="token"),
+                            ["collection", "token"])
+    vocab = pairs.groupBy("collection").agg(F.sum("cnt").alias("tokens"),
+                                            F.count(F.lit(1)).alias("distinct_words"))
+    return sizes.join(vocab, "collection", "left").select(
+        "collection", "files", "lines", F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"))
+
+
 def word_count_by_collection(spark: SparkSession, root: str) -> DataFrame:
     """``(collection, word, cnt)``: space-separated word counts per collection folder."""
     coll = corpus.with_collection(lines(spark, root))

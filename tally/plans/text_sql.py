@@ -210,6 +210,17 @@ SELECT rank AS line_no, cnt::VARCHAR || chr(9) || word AS line FROM ranked"""
 EXPORT_FILES_SQL = f"""WITH {_LINES}
 SELECT split_part(path, '/', 3) AS collection, line FROM lines"""
 
+COLLECTION_STATS_SQL = f"""WITH {_LINES},
+c AS (SELECT split_part(path, '/', 3) AS collection, path, line FROM lines),
+sizes AS (SELECT collection, count(DISTINCT path) AS files, count(*) AS lines FROM c
+          GROUP BY collection),
+toks AS (SELECT collection, unnest({_PUNCT}) AS token FROM c),
+vocab AS (SELECT collection, count(*) AS tokens, count(DISTINCT token) AS distinct_words
+          FROM toks GROUP BY collection)
+SELECT collection, files, lines, coalesce(tokens, 0) AS tokens,
+       coalesce(distinct_words, 0) AS distinct_words
+FROM sizes LEFT JOIN vocab USING (collection)"""
+
 SQL = {
     "word_count": WORD_COUNT_SQL,
     "word_frequency": WORD_FREQUENCY_SQL,
@@ -241,4 +252,6 @@ SQL = {
     "zipf_exponent": ZIPF_EXPONENT_SQL,
     "text_output_roundtrip": TEXT_OUTPUT_ROUNDTRIP_SQL,
     "export_files": EXPORT_FILES_SQL,
+    "collection_stats": COLLECTION_STATS_SQL,
+    "term_count_export_roundtrip": TERM_DOC_COUNTS_SQL,
 }

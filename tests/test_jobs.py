@@ -160,3 +160,16 @@ def test_listing_table_roll_up(spark):
     inv = files.data_files(listing, "/corpus")
     assert sorted(rows(inv, "path")) == [("/corpus/a/x.txt",), ("/corpus/top.txt",)]
     assert sorted(rows(files.children(inv, "/corpus"))) == [("a", True), ("top.txt", False)]
+
+
+def test_flow_log_parsed_job(spark, tmp_path):
+    # Log rows made up for the test.
+    t = "\t"
+    good = t.join(["1772323200000", "p", "m", "10.0.0.1", "h", "", "2", "5", "6", "200"])
+    df = spark.createDataFrame([("/f", 0, None, good), ("/f", 9, None, "x")],
+                               "log_file string, offset bigint, arrived timestamp, line string")
+    df.write.parquet(str(tmp_path / "flow_log"))
+    out = jobs.flow_log_parsed_job(spark, str(tmp_path / "flow_log"), str(tmp_path / "typed"))
+    got = {r["offset"]: r for r in out.collect()}
+    assert got[0]["ok"] and got[0]["category"] is None and got[0]["down_bytes"] == 6
+    assert not got[9]["ok"] and got[9]["event_time"] is None
