@@ -44,15 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep streaming state write below this folder, so it must
-    be visible to every executor. The setting is read from the session; it is set
-    here only when the session has none (a local run or a test), and then it points
-    at a fresh folder of its own.
+    be visible to every executor. The setting is read from the session. Only a local
+    session without one (a local run or a test) gets a fresh folder of its own; on a
+    cluster a missing setting is an error rather than a folder on one machine.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="tally-checkpoint-")
