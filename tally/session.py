@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,23 +69,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def ansi_enabled(spark: SparkSession) -> bool:
     return str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def same_or_nested(a: str, b: str) -> bool:
-    """True when one of two local paths equals or contains the other."""
-    pa = os.path.realpath(local_path(a)).rstrip("/") + "/"
-    pb = os.path.realpath(local_path(b)).rstrip("/") + "/"
-    return pa.startswith(pb) or pb.startswith(pa)

@@ -11,15 +11,20 @@ from tally.sources import fs
 SAVE_MODES = ("overwrite", "error", "errorifexists", "append", "ignore")
 
 
+def decoded(value: Column) -> Column:
+    """The line as UTF-8 text, with each invalid byte sequence replaced by U+FFFD."""
+    return F.make_valid_utf8(value)
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the text files under ``path``, searched recursively.
 
     Spark's file listing skips files and folders whose names start with ``_`` or ``.``,
-    so markers and hidden files are never read.
+    so markers and hidden files are never read. Lines end at LF, CR or CRLF.
     """
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.option("recursiveFileLookup", "true").text(paths).select(
-        F.col("value").alias("line"))
+        decoded(F.col("value")).alias("line"))
 
 
 def read_lines_with_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -33,7 +38,7 @@ def read_lines_with_file(spark: SparkSession, path: str | list[str]) -> DataFram
     return raw.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"),
                                              F.lit("%2B"))).alias("path"),
                       url_decoded_file_name(F.col("_metadata.file_name")).alias("doc"),
-                      F.col("value").alias("line"))
+                      decoded(F.col("value")).alias("line"))
 
 
 def read_stopwords(spark: SparkSession, *paths: str) -> DataFrame:

@@ -173,3 +173,12 @@ def test_flow_log_parsed_job(spark, tmp_path):
     got = {r["offset"]: r for r in out.collect()}
     assert got[0]["ok"] and got[0]["category"] is None and got[0]["down_bytes"] == 6
     assert not got[9]["ok"] and got[9]["event_time"] is None
+
+
+def test_invalid_utf8_is_replaced(spark, tmp_path):
+    # A file with a deliberately broken byte sequence, made up for the test.
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    (folder / "x.txt").write_bytes(b"ok \xff\xfe line\nnext\n")
+    got = [r[0] for r in text.read_lines(spark, str(folder)).collect()]
+    assert sorted(got) == ["next", "ok �� line"]
