@@ -38,8 +38,14 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def hapax(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """``(word, doc)`` for tokens occurring exactly once, with the document holding them."""
-    agg = tokens.groupBy(token_col).agg(F.count(F.lit(1)).alias("_n"), F.min("doc").alias("doc"))
+    """``(word, doc)`` for tokens occurring exactly once, with the document holding them.
+
+    Tokens are first counted per (token, doc) by a hash aggregate. Only those pairs,
+    far fewer than the tokens, reach the per-token step, which keeps a document name
+    and so runs as a sort-based aggregate.
+    """
+    pairs = count_by(tokens, [token_col, "doc"])
+    agg = pairs.groupBy(token_col).agg(F.sum("cnt").alias("_n"), F.min("doc").alias("doc"))
     return agg.where(F.col("_n") == 1).select(F.col(token_col).alias("word"), "doc")
 
 
