@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.counts import top_k
 from tally.operators.stopwords import remove_stopwords
+from tally.functions.text import lowered, token_array
 from tally.operators.tokenize import tokenize
 
 
@@ -68,3 +69,51 @@ def ranked_search(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     scores = weights.groupBy("doc").agg(F.sum("w").alias("score"))
     ranked = top_k(scores, k, [F.col("score").desc(), F.col("doc").asc()])
     return ranked.select("rank", "doc", "score")
+
+
+def phrase_tokens(spark: SparkSession, phrase: str, mode: str = "alpha") -> list[str]:
+    """The ordered tokens of a phrase, by the same rule as the documents.
+
+    Spark tokenizes the phrase so that lower-casing matches the documents' exactly; the
+    result is bounded by the length of the phrase string.
+    """
+    row = spark.createDataFrame([(phrase,)], "line string").select(
+        token_array("line", mode).alias("t")).first()
+    return list(row["t"] or [])
+
+
+def phrase_occurrences(words: list[str], text_col: str = "line", mode: str = "alpha") -> Column:
+    """Number of positions in a line where the token sequence ``words`` starts.
+
+    Overlapping matches all count: ``the the`` occurs twice in ``the the the``. Every
+    token is a substring of the lower-cased line, so lines lacking one of the words as
+    a substring are ruled out by a plain string search before the line is split.
+    """
+    k = len(words)
+    if k == 0:
+        return F.lit(0).cast("bigint")
+    text = lowered(text_col)
+    may_hold = F.lit(True)
+    for w in dict.fromkeys(words):
+        may_hold = may_hold & text.contains(w)
+    toks = token_array(text_col, mode)
+    target = F.array(*[F.lit(w) for w in words])
+    starts = F.sequence(F.lit(1), F.size(toks) - F.lit(k - 1))
+    hits = F.size(F.filter(starts, lambda i: F.slice(toks, i, k) == target))
+    return (F.when(may_hold & (F.size(toks) >= k), hits).otherwise(0)).cast("bigint")
+
+
+def phrase_search(lines: DataFrame, words: list[str], doc_col: str = "doc",
+                  text_col: str = "line", mode: str = "alpha") -> DataFrame:
+    """``(doc, lines, occurrences)`` for documents where ``words`` occur in this order,
+    one after another, within a line.
+
+    Stop words are kept, since they are part of the sequence. The match count is
+    computed per line inside the scan, and only matching lines reach the partial
+    aggregate before the shuffle on ``doc``.
+    """
+    occ = lines.select(F.col(doc_col).alias("doc"),
+                       phrase_occurrences(words, text_col, mode).alias("_occ"))
+    matched = occ.where(F.col("_occ") > 0)
+    return matched.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"),
+                                      F.sum("_occ").alias("occurrences"))

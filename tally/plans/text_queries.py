@@ -22,6 +22,7 @@ from tally.sources.tables import read_table
 
 DEFAULT_BOOLEAN_QUERY = "People, little"
 DEFAULT_RANKED_QUERY = "little way back"
+DEFAULT_PHRASE = "of the"
 
 
 def lines(spark: SparkSession, root: str, keep_null: bool = False) -> DataFrame:
@@ -174,6 +175,13 @@ def ranked_search(spark: SparkSession, root: str, query: str = DEFAULT_RANKED_QU
     return search.ranked_search(term_counts(spark, root), terms, k)
 
 
+def phrase_search(spark: SparkSession, root: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
+    """``(doc, lines, occurrences)``: documents with the phrase's letters-only words in
+    order within a line, with the number of such lines and of match positions."""
+    words = search.phrase_tokens(spark, phrase)
+    return search.phrase_search(lines(spark, root), words)
+
+
 def word_cooccurrence(spark: SparkSession, root: str, window: int = 2) -> DataFrame:
     """``(word_a, word_b, cnt)``: different kept letters-only words at most ``window`` apart."""
     return ngrams.cooccurrence_counts(lines(spark, root), stop_words(spark, root), window)

@@ -221,6 +221,13 @@ SELECT collection, files, lines, coalesce(tokens, 0) AS tokens,
        coalesce(distinct_words, 0) AS distinct_words
 FROM sizes LEFT JOIN vocab USING (collection)"""
 
+# The default phrase "of the": positions where its two tokens start, overlaps included.
+PHRASE_SEARCH_SQL = f"""WITH {_LINES},
+t AS (SELECT doc, {_ALPHA} AS toks FROM lines),
+m AS (SELECT doc, len(list_filter(range(1, len(toks)), lambda i: toks[i:i + 1] = ['of', 'the']))
+        AS occ FROM t)
+SELECT doc, count(*) AS lines, sum(occ)::BIGINT AS occurrences FROM m WHERE occ > 0 GROUP BY doc"""
+
 SQL = {
     "word_count": WORD_COUNT_SQL,
     "word_frequency": WORD_FREQUENCY_SQL,
@@ -234,6 +241,7 @@ SQL = {
     "top_words_per_document": TOP_WORDS_PER_DOCUMENT_SQL,
     "boolean_search": BOOLEAN_SEARCH_SQL,
     "ranked_search": RANKED_SEARCH_SQL,
+    "phrase_search": PHRASE_SEARCH_SQL,
     "word_cooccurrence": WORD_COOCCURRENCE_SQL,
     "bigram_frequency": BIGRAM_FREQUENCY_SQL,
     "hapax_words": HAPAX_WORDS_SQL,
