@@ -8,7 +8,7 @@ counts again, except in the de-duplicated totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import checked_sum
@@ -160,6 +160,27 @@ def flow_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "lines", "phones", "up_flow", "down_flow", "total_flow")
 
 
+def flow_phone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """``(phone, hour, lines, up_flow, down_flow, total_flow, share)`` per phone and UTC
+    hour of the day (0-23); share is the hour's part of the phone's total traffic, NULL
+    when that total is 0.
+
+    Lines are summed per (phone, hour) with a partial aggregate first, so the phone
+    totals come from a window over at most 24 rows per phone, however many lines a
+    phone logs.
+    """
+    used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"])
+    hour = F.pmod(F.floor(F.col("event_ms") / HOUR_MS), F.lit(24)).cast("int")
+    ansi = ansi_enabled(spark)
+    per_hour = flow.sum_traffic(used.withColumn("hour", hour), ["phone", "hour"], ansi,
+                                [F.count(F.lit(1)).alias("lines")])
+    # At most 24 BIGINT addends: exact as a decimal in any arithmetic mode.
+    phone_total = F.sum(F.col("total_flow").cast("decimal(38,0)")).over(Window.partitionBy("phone"))
+    share = F.when(phone_total != 0, F.col("total_flow").cast("double") / phone_total.cast("double"))
+    return per_hour.select("phone", "hour", "lines", "up_flow", "down_flow", "total_flow",
+                           share.alias("share"))
+
+
 def late_flow_lines(spark: SparkSession, root: str, max_lag_seconds: int = 7200) -> DataFrame:
     """``(log_file, offset, phone, event_time, arrived, lag_seconds)`` for lines that
     landed more than ``max_lag_seconds`` after their event time."""

@@ -96,12 +96,29 @@ SELECT phone, CAST(make_timestamp(ms * 1000) AS DATE) AS day, count(*) AS lines,
        (sum(up) + sum(down))::BIGINT AS total_flow
 FROM used GROUP BY 1, 2"""
 
+def _floor_div(x: str, d: int) -> str:
+    """Integer division rounding down; DuckDB's ``//`` rounds toward zero."""
+    return f"((({x}) - ((({x}) % {d}) + {d}) % {d}) // {d})"
+
+
 FLOW_HOURLY_TOTALS_SQL = f"""{_USED}
-SELECT make_timestamp((ms // 3600000) * 3600000000) AS window_start, count(*) AS lines,
+SELECT make_timestamp({_floor_div('ms', 3600000)} * 3600000000) AS window_start, count(*) AS lines,
        count(DISTINCT phone) AS phones, sum(up)::BIGINT AS up_flow, sum(down)::BIGINT AS down_flow,
        (sum(up) + sum(down))::BIGINT AS total_flow
 FROM used GROUP BY 1"""
 
+# Hour of the UTC day: the non-negative remainder of ms in a day, in whole hours.
+FLOW_PHONE_HOURLY_PROFILE_SQL = f"""{_USED},
+h AS (SELECT phone, CAST(((ms % 86400000 + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour,
+             count(*) AS lines, sum(up) AS up_flow, sum(down) AS down_flow
+      FROM used GROUP BY 1, 2)
+SELECT phone, hour, lines, up_flow::BIGINT AS up_flow, down_flow::BIGINT AS down_flow,
+       (up_flow + down_flow)::BIGINT AS total_flow,
+       CASE WHEN sum(up_flow + down_flow) OVER (PARTITION BY phone) <> 0
+            THEN (up_flow + down_flow) / sum(up_flow + down_flow) OVER (PARTITION BY phone) END
+         AS share
+FROM h"""
+
 LATE_FLOW_LINES_SQL = f"""{_USED},
 lag AS (SELECT *, (epoch_us(arrived) // 1000 - ms) // 1000 AS lag_seconds FROM used)
 SELECT log_file, "offset", phone, make_timestamp(ms * 1000) AS event_time, arrived, lag_seconds
@@ -167,6 +184,7 @@ SQL = {
     "flow_status_summary": FLOW_STATUS_SUMMARY_SQL,
     "flow_category_totals": FLOW_CATEGORY_TOTALS_SQL,
     "flow_daily_totals": FLOW_DAILY_TOTALS_SQL,
+    "flow_phone_hourly_profile": FLOW_PHONE_HOURLY_PROFILE_SQL,
     "flow_hourly_totals": FLOW_HOURLY_TOTALS_SQL,
     "late_flow_lines": LATE_FLOW_LINES_SQL,
     "resent_flow_lines": RESENT_FLOW_LINES_SQL,

@@ -112,3 +112,24 @@ def test_day_and_hour_are_utc(spark):
     got = parsed.select(F.date_from_unix_date(F.floor(F.col("event_ms") / 86_400_000).cast("int"))
                         ).first()[0]
     assert str(got) == "2026-03-01"
+
+
+def test_hourly_profile_shares(spark, tmp_path):
+    from tally.plans import flow_queries
+
+    def at(ms, phone, up, down):
+        return T.join([str(ms), phone, "m", "i", "h", "c", "1", str(up), str(down), "200"])
+
+    late = 1772407800000  # 2026-03-01 23:30 UTC
+    data = [("/f1", 0, None, at(late, "p1", 10, 20)),
+            ("/f1", 0, None, at(late, "p1", 10, 20)),  # the same place ingested twice
+            ("/f1", 50, None, at(late + 2 * 3_600_000, "p1", 5, 5)),
+            ("/f1", 99, None, at(-1_800_000, "p2", 0, 0)),  # 1969-12-31 23:30 UTC
+            ("/f2", 0, None, at(-1, "p3", 3, 1)),
+            ("/f2", 40, None, at(0, "p3", 1, -1))]
+    spark.createDataFrame(data, "log_file string, offset bigint, arrived timestamp, line string") \
+        .write.parquet(str(tmp_path / "flow_log.parquet"))
+    got = rows(flow_queries.flow_phone_hourly_profile(spark, str(tmp_path)).orderBy("phone", "hour"))
+    assert got == [("p1", 1, 1, 5, 5, 10, 0.25), ("p1", 23, 1, 10, 20, 30, 0.75),
+                   ("p2", 23, 1, 0, 0, 0, None),
+                   ("p3", 0, 1, 1, -1, 0, 0.0), ("p3", 23, 1, 3, 1, 4, 1.0)]
