@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: ANSI arithmetic so that a sum beyond
 # 64 bits fails instead of wrapping, adaptive execution to size shuffles at run time,
-# and UTC so that dates and hours derived from instants do not move with the host.
+# UTC so that dates and hours derived from instants do not move with the host, and
+# streaming state in RocksDB, which keeps large key sets (every line key a stream has
+# seen, running sums per phone) on local disk rather than in executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
