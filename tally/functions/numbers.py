@@ -29,6 +29,18 @@ def is_int64(c: Column | str) -> Column:
     return parse_int64(c).isNotNull()
 
 
+def floor_div(c: Column | str, d: int) -> Column:
+    """``c`` divided by the positive integer ``d``, rounded down, as BIGINT.
+
+    ``floor(c / d)`` divides in double precision, which is inexact past 2^53: a time
+    just before a bucket boundary can round into the next bucket. Integer division
+    rounds toward zero, so a negative value with a remainder is moved down by one.
+    """
+    c = col_of(c)
+    q = F.call_function("div", c, F.lit(d))
+    return q - F.when((c < 0) & (F.pmod(c, F.lit(d)) != 0), F.lit(1)).otherwise(F.lit(0))
+
+
 def checked_sum(c: Column | str, ansi: bool = True) -> Column:
     """Sum of a BIGINT column that fails the job instead of wrapping past 64 bits.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import checked_sum
+from tally.functions.numbers import checked_sum, floor_div
 
 
 def gap_sessions(events: DataFrame, key: str = "key", time_ms: str = "event_ms",
@@ -20,7 +20,7 @@ def gap_sessions(events: DataFrame, key: str = "key", time_ms: str = "event_ms",
     ordered per key, and a key has at most one per slot of its active time however
     many lines it logs, so a phone with a large share of the lines stays cheap.
     """
-    slots = events.groupBy(key, F.floor(F.col(time_ms) / gap_ms).alias("_slot")).agg(
+    slots = events.groupBy(key, floor_div(time_ms, gap_ms).alias("_slot")).agg(
         F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"),
         F.count(F.lit(1)).alias("_lines"), checked_sum(measure, ansi).alias("_total"))
     by_key = Window.partitionBy(key).orderBy("_slot")

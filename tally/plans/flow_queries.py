@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import checked_sum
+from tally.functions.numbers import checked_sum, floor_div
 from tally.operators import counts, flow, sessions, sketches
 from tally.operators.corpus import distinct_places
 from tally.session import ansi_enabled
@@ -38,11 +38,11 @@ def _used(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
 
 
 def _hour_start(ms: F.Column) -> F.Column:
-    return F.timestamp_seconds(F.floor(ms / HOUR_MS) * 3600)
+    return F.timestamp_seconds(floor_div(ms, HOUR_MS) * 3600)
 
 
 def _utc_day_of_millis(ms: F.Column) -> F.Column:
-    return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
 
 
 # --- totals per phone --------------------------------------------------------------------
@@ -170,7 +170,7 @@ def flow_phone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     phone logs.
     """
     used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"])
-    hour = F.pmod(F.floor(F.col("event_ms") / HOUR_MS), F.lit(24)).cast("int")
+    hour = floor_div(F.pmod(F.col("event_ms"), F.lit(DAY_MS)), HOUR_MS).cast("int")
     ansi = ansi_enabled(spark)
     per_hour = flow.sum_traffic(used.withColumn("hour", hour), ["phone", "hour"], ansi,
                                 [F.count(F.lit(1)).alias("lines")])
@@ -186,8 +186,8 @@ def late_flow_lines(spark: SparkSession, root: str, max_lag_seconds: int = 7200)
     landed more than ``max_lag_seconds`` after their event time."""
     used = _used(spark, root, ["phone", "event_ms", "arrived"]).where(
         F.col("event_ms").between(-flow.MAX_TIMESTAMP_MILLIS, flow.MAX_TIMESTAMP_MILLIS))
-    lag_ms = F.floor(F.unix_micros("arrived") / 1000) - F.col("event_ms")
-    lagged = used.withColumn("lag_seconds", F.floor(lag_ms / 1000).cast("bigint"))
+    lag_ms = floor_div(F.unix_micros("arrived"), 1000) - F.col("event_ms")
+    lagged = used.withColumn("lag_seconds", floor_div(lag_ms, 1000))
     return lagged.where(F.col("lag_seconds") > max_lag_seconds).select(
         *flow.PLACE, "phone", flow.millis_to_timestamp(F.col("event_ms")).alias("event_time"),
         "arrived", "lag_seconds")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.numbers import checked_sum
+from tally.functions.numbers import checked_sum, floor_div
 from tally.operators import corpus, flow, index
 from tally.operators.counts import count_by
 from tally.operators.stopwords import remove_stopwords
@@ -115,7 +115,7 @@ def merge_flow_days(spark: SparkSession, table_dir: str, raw: DataFrame, ansi: b
     Each day (UTC date of ``arrived``) present in ``raw`` replaces that day's stored
     per-phone totals, so re-running a day never adds it twice.
     """
-    day_ms = F.floor(F.unix_micros("arrived") / 86_400_000_000)
+    day_ms = floor_div(F.unix_micros("arrived"), 86_400_000_000)
     lines = flow.valid_lines(raw.withColumn("day", F.date_from_unix_date(day_ms.cast("int"))),
                              columns=["phone", "day", "up_flow", "down_flow"])
     sums = lines.groupBy("phone", "day").agg(checked_sum("up_flow", ansi).alias("up_flow"),

@@ -133,3 +133,15 @@ def test_hourly_profile_shares(spark, tmp_path):
     assert got == [("p1", 1, 1, 5, 5, 10, 0.25), ("p1", 23, 1, 10, 20, 30, 0.75),
                    ("p2", 23, 1, 0, 0, 0, None),
                    ("p3", 0, 1, 1, -1, 0, 0.0), ("p3", 23, 1, 3, 1, 4, 1.0)]
+
+
+def test_floor_div_is_exact_over_the_whole_range(spark):
+    from tally.functions.numbers import floor_div
+
+    top, bottom = 2**63 - 1, -(2**63)
+    values = [0, 1, -1, 3_599_999, 3_600_000, -3_600_000, -3_600_001, top, bottom,
+              (top // 3_600_000) * 3_600_000 - 1, -(top // 1_800_000) * 1_800_000 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    for d in (1000, 1_800_000, 3_600_000, 86_400_000):
+        got = [r[0] for r in df.select(floor_div("x", d)).collect()]
+        assert got == [v // d for v in values], d
