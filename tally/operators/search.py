@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.counts import top_k
 from tally.operators.stopwords import remove_stopwords
-from tally.functions.text import lowered, token_array
+from tally.functions.text import LOWERED_MODES, col_of, lowered, token_array
 from tally.operators.tokenize import tokenize
 
 
@@ -82,25 +82,30 @@ def phrase_tokens(spark: SparkSession, phrase: str, mode: str = "alpha") -> list
     return list(row["t"] or [])
 
 
+def _quoted(word: str) -> str:
+    """A Java regular expression matching ``word`` literally."""
+    return "\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def phrase_occurrences(words: list[str], text_col: str = "line", mode: str = "alpha") -> Column:
     """Number of positions in a line where the token sequence ``words`` starts.
 
-    Overlapping matches all count: ``the the`` occurs twice in ``the the the``. Every
-    token is a substring of the lower-cased line, so lines lacking one of the words as
-    a substring are ruled out by a plain string search before the line is split.
+    Overlapping matches all count: ``the the`` occurs twice in ``the the the``. No
+    tokenizer keeps a space inside a token, so with the line's tokens joined by single
+    spaces and framed by one more on each side, the phrase starts at a token exactly
+    where `` w1 w2 ... `` follows; a zero-width look-ahead counts every such place in
+    one scan. Every token is a substring of the (lower-cased) line, so lines lacking
+    one of the words are ruled out by a plain string search before any splitting.
     """
-    k = len(words)
-    if k == 0:
+    if not words:
         return F.lit(0).cast("bigint")
-    text = lowered(text_col)
+    text = lowered(text_col) if mode in LOWERED_MODES else col_of(text_col)
     may_hold = F.lit(True)
     for w in dict.fromkeys(words):
         may_hold = may_hold & text.contains(w)
-    toks = token_array(text_col, mode)
-    target = F.array(*[F.lit(w) for w in words])
-    starts = F.sequence(F.lit(1), F.size(toks) - F.lit(k - 1))
-    hits = F.size(F.filter(starts, lambda i: F.slice(toks, i, k) == target))
-    return (F.when(may_hold & (F.size(toks) >= k), hits).otherwise(0)).cast("bigint")
+    joined = F.concat(F.lit(" "), F.array_join(token_array(text_col, mode), " "), F.lit(" "))
+    ahead = "(?= " + " ".join(_quoted(w) for w in words) + " )"
+    return F.when(may_hold, F.regexp_count(joined, F.lit(ahead))).otherwise(0).cast("bigint")
 
 
 def phrase_search(lines: DataFrame, words: list[str], doc_col: str = "doc",

@@ -84,3 +84,13 @@ def test_boolean_and_ranked_search_match_brute_force(spark, lines):
     ranked = rows(search.ranked_search(counts, terms, k=2))
     assert [(r, d) for r, d, _ in ranked] == [(i + 1, d) for i, (d, _) in enumerate(best)]
     assert all(abs(s - score[d]) < 1e-9 for _, d, s in ranked)
+
+
+def test_phrase_words_are_matched_literally(spark):
+    # Space-mode tokens keep case and punctuation, including regular-expression characters.
+    lines = spark.createDataFrame([("x", "a+b (c) a+b (c) a+b"), ("y", "aab (c)"), ("z", r"\E. \Q*")],
+                                  "doc string, line string")
+    hits = lines.select("doc", search.phrase_occurrences(["a+b", "(c)", "a+b"], mode="space"))
+    assert sorted(rows(hits)) == [("x", 2), ("y", 0), ("z", 0)]
+    quoted = lines.select("doc", search.phrase_occurrences([r"\E.", r"\Q*"], mode="space"))
+    assert sorted(rows(quoted)) == [("x", 0), ("y", 0), ("z", 1)]
