@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.paths import url_decoded_file_name
+from tally.session import checkpoint_root
 from tally.sources import fs
 
 SAVE_MODES = ("overwrite", "error", "errorifexists", "append", "ignore")
@@ -85,7 +86,10 @@ def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "error
 
     ``order`` sorts the rows first: a range-partitioned sort, so part files follow one
     another in order. ``single_file`` gathers the sorted rows into one file, keeping the
-    order. ``partition_by`` writes one folder per value of those columns.
+    order: the ranges are sorted in parallel and saved as a checkpoint under the shared
+    checkpoint folder, and one task then only reads them back in range order and writes
+    the file, instead of also sorting every range itself. ``partition_by`` writes one
+    folder per value of those columns.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
@@ -93,6 +97,9 @@ def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "error
     out = df.orderBy(*order) if order else df
     out = out.select(text.alias("value"), *[F.col(c) for c in (partition_by or [])])
     if single_file:
+        if order:
+            checkpoint_root(out.sparkSession)
+            out = out.checkpoint()
         out = out.coalesce(1)
     writer = out.write.mode(mode)
     if partition_by:

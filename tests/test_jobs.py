@@ -6,6 +6,7 @@ import os
 
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from tally.plans import jobs
 from tally.sources import files, sequence, text
@@ -137,6 +138,19 @@ def test_single_file_numbered_round_trip(spark, tmp_path):
     assert [r["line"] for r in back] == [str(i * 7 % 1000) for i in range(4999, -1, -1)]
 
 
+def test_single_file_keeps_a_total_order_over_many_ranges(spark, tmp_path):
+    df = spark.range(0, 200_000, numPartitions=16).selectExpr(
+        "cast(xxhash64(id) % 100000 as bigint) as k", "id")
+    out = tmp_path / "ordered"
+    text.write_lines(df, str(out), F.col("k").cast("string"), mode="overwrite",
+                     order=[F.col("k"), F.col("id")], single_file=True)
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(out / parts[0]) as fh:
+        got = [int(x) for x in fh.read().splitlines()]
+    assert got == sorted(r["k"] for r in df.collect())
+
+
 def test_file_listing_ingest_and_export(spark, corpus_dir, tmp_path):
     listed = files.list_files(spark, corpus_dir)
     assert {r[0] for r in rows(listed, "name")} == {"a b.txt", "king-lear.txt", "c+d%.txt"}
