@@ -47,6 +47,29 @@ def query_terms(spark: SparkSession, query: str, stop_words: DataFrame | None,
     return terms.distinct()
 
 
+def term_list(terms: DataFrame) -> list[str]:
+    """The words of a query's term table, which a query string bounds in number."""
+    return sorted(r[0] for r in terms.collect())
+
+
+def counts_of_terms(lines: DataFrame, words: list[str], doc_col: str = "doc",
+                    text_col: str = "line", mode: str = "alpha") -> DataFrame:
+    """``(word, doc, cnt)`` for only the given words: the term counts a search reads.
+
+    A token is a substring of the lower-cased line, so a line holding none of the words
+    as a substring is dropped before it is split. When the lines come from the
+    de-duplication of re-ingested rows, Catalyst moves this filter below it, and only
+    candidate lines are shuffled.
+    """
+    hold = F.lit(False)
+    text = lowered(text_col) if mode in LOWERED_MODES else col_of(text_col)
+    for w in words:
+        hold = hold | text.contains(w)
+    toks = tokenize(lines.where(hold), mode=mode, text_col=text_col, keep=[doc_col], out="word")
+    picked = toks.where(F.col("word").isin(words))
+    return picked.groupBy("word", F.col(doc_col).alias("doc")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def boolean_search(counts: DataFrame, terms: DataFrame) -> DataFrame:
     """``(doc, hits)`` for documents holding every term; hits adds up their counts.
 
@@ -59,9 +82,14 @@ def boolean_search(counts: DataFrame, terms: DataFrame) -> DataFrame:
     return per_doc.where((F.col("_m") == n_terms) & (n_terms > 0)).select("doc", "hits")
 
 
-def ranked_search(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
-    """``(rank, doc, score)``: the ``k`` documents with the largest summed tf-idf of the terms."""
-    n_docs = document_count(counts)
+def ranked_search(counts: DataFrame, terms: DataFrame, k: int = 10,
+                  n_docs: Column | None = None) -> DataFrame:
+    """``(rank, doc, score)``: the ``k`` documents with the largest summed tf-idf of the terms.
+
+    ``n_docs`` gives N when ``counts`` holds only the query's words; by default N is
+    taken from ``counts``.
+    """
+    n_docs = document_count(counts) if n_docs is None else n_docs
     hits = counts.join(F.broadcast(terms), "word")
     dfs = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     weights = hits.join(F.broadcast(dfs), "word").withColumn(

@@ -162,17 +162,45 @@ def top_words_per_document(spark: SparkSession, root: str, k: int = 10) -> DataF
     return best.select("doc", "rank", "word", "cnt")
 
 
-def boolean_search(spark: SparkSession, root: str, query: str = DEFAULT_BOOLEAN_QUERY) -> DataFrame:
-    """``(doc, hits)``: documents holding every term of ``query``."""
+def _search_counts(spark: SparkSession, root: str, query: str):
+    """The query's kept terms and the term counts of just those words."""
     terms = search.query_terms(spark, query, stop_words(spark, root))
-    return search.boolean_search(term_counts(spark, root), terms)
+    return terms, search.counts_of_terms(lines(spark, root), search.term_list(terms))
+
+
+def counted_documents(spark: SparkSession, root: str) -> F.Column:
+    """N, the documents with at least one kept letters-only token, as a scalar subquery.
+
+    A copy of a line never changes whether its document holds a kept token, so the
+    lines are read without de-duplication: each task reduces its tokens to distinct
+    documents before the shuffle.
+    """
+    raw = corpus.with_doc(corpus.corpus_lines(read_table(spark, root, "corpus_lines"),
+                                              dedupe=False))
+    toks = explode_tokens(raw, mode="alpha", keep=["doc"], out="word")
+    kept = remove_stopwords(toks, stop_words(spark, root), token_col="word")
+    return kept.select(F.count_distinct("doc")).scalar()
+
+
+def boolean_search(spark: SparkSession, root: str, query: str = DEFAULT_BOOLEAN_QUERY) -> DataFrame:
+    """``(doc, hits)``: documents holding every term of ``query``.
+
+    Only lines holding a query word reach the shuffles, so the cost beyond one scan
+    follows the matches, not the corpus.
+    """
+    terms, hits = _search_counts(spark, root, query)
+    return search.boolean_search(hits, terms)
 
 
 def ranked_search(spark: SparkSession, root: str, query: str = DEFAULT_RANKED_QUERY,
                   k: int = 10) -> DataFrame:
-    """``(rank, doc, score)``: the ``k`` best documents by summed tf-idf of the query terms."""
-    terms = search.query_terms(spark, query, stop_words(spark, root))
-    return search.ranked_search(term_counts(spark, root), terms, k)
+    """``(rank, doc, score)``: the ``k`` best documents by summed tf-idf of the query terms.
+
+    Document frequencies come from the counts of the query words alone; N comes from
+    one pass over the lines that keeps only distinct documents.
+    """
+    terms, hits = _search_counts(spark, root, query)
+    return search.ranked_search(hits, terms, k, n_docs=counted_documents(spark, root))
 
 
 def phrase_search(spark: SparkSession, root: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:

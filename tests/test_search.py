@@ -94,3 +94,11 @@ def test_phrase_words_are_matched_literally(spark):
     assert sorted(rows(hits)) == [("x", 2), ("y", 0), ("z", 0)]
     quoted = lines.select("doc", search.phrase_occurrences([r"\E.", r"\Q*"], mode="space"))
     assert sorted(rows(quoted)) == [("x", 0), ("y", 0), ("z", 1)]
+
+
+def test_counts_of_terms_equal_the_full_counts_cut_to_the_words(spark, lines):
+    full = rows(index.term_doc_counts(lines).where("word IN ('the', 'of', 'way', 'zzz')")
+                .orderBy("word", "doc"))
+    cut = rows(search.counts_of_terms(lines, ["of", "the", "way", "zzz"]).orderBy("word", "doc"))
+    assert cut == full
+    assert rows(search.counts_of_terms(lines, [])) == []
