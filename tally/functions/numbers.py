@@ -33,12 +33,13 @@ def floor_div(c: Column | str, d: int) -> Column:
     """``c`` divided by the positive integer ``d``, rounded down, as BIGINT.
 
     ``floor(c / d)`` divides in double precision, which is inexact past 2^53: a time
-    just before a bucket boundary can round into the next bucket. Integer division
-    rounds toward zero, so a negative value with a remainder is moved down by one.
+    just before a bucket boundary can round into the next bucket. The quotient is taken
+    as a decimal instead, which Spark keeps to 18 fractional digits. A quotient below an
+    integer is below it by at least ``1/d``, more than rounding at 18 digits can move it
+    for any ``d`` under 10^18, so the floor is exact over the whole 64-bit range. ``c``
+    is referenced once, which matters when it stands for a parsed field inside a filter.
     """
-    c = col_of(c)
-    q = F.call_function("div", c, F.lit(d))
-    return q - F.when((c < 0) & (F.pmod(c, F.lit(d)) != 0), F.lit(1)).otherwise(F.lit(0))
+    return F.floor(col_of(c).cast("decimal(20,0)") / F.lit(d).cast("decimal(20,0)")).cast("bigint")
 
 
 def checked_sum(c: Column | str, ansi: bool = True) -> Column:
