@@ -63,3 +63,24 @@ def test_flow_scan_reads_only_the_needed_columns(spark, root):
 def test_null_filter_reaches_the_scan(spark, root):
     plan = formatted(spark, text_queries.word_count(spark, root))
     assert "PushedFilters: [IsNotNull(path), IsNotNull(line)]" in plan
+
+
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :|+-"))
+
+
+@pytest.mark.parametrize("name", ["boolean_search", "ranked_search", "phrase_search"])
+def test_search_filters_lines_below_the_deduplication_shuffle(spark, root, name):
+    lines = plan_text(getattr(text_queries, name)(spark, root)).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(path" in line]
+    filters = [i for i, line in enumerate(lines) if "Contains(lower(line" in line]
+    assert shuffles and filters, "\n".join(lines)
+    assert all(any(f > s and _depth(lines[f]) > _depth(lines[s]) for s in shuffles)
+               for f in filters), "\n".join(lines)
+
+
+def test_phrase_matching_splits_each_line_once(spark, root):
+    # The look-ahead count runs as the size of all zero-width matches, with no lambda
+    # over token positions.
+    plan = plan_text(text_queries.phrase_search(spark, root))
+    assert "lambdafunction" not in plan and "regexp_extract_all" in plan, plan
