@@ -9,59 +9,99 @@ similarity of their bags: the sum of smaller weights over the sum of larger ones
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
+SAMPLES = 16
+SAMPLES_PER_ROW = 8
+"""A pair is repeated for every so many samples: the compiled code of more would be too long
+for the Java runtime to optimise, and twice as slow."""
+
+CELLS = 1 << 12
+"""Steps of the table that gamma values are looked up in."""
 
-_RANK_STEPS = 1 << 25
 
+def weighted_pairs(text: Column) -> Column:
+    """The distinct adjacent word pairs of a text as (``pair``, ``weight``): hash and count.
 
-def word_pairs(text: Column) -> Column:
-    """Hashes of all adjacent word pairs; the ends of the text count as words, so that every
-    text has a pair. Words are runs of anything but ASCII white space."""
+    The ends of the text count as words, so that every text has a pair. Words are runs of
+    anything but ASCII white space.
+    """
     padded = F.split(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), "[\\x20\\x09-\\x0D]+", -1)
-    count = F.size(padded) - 1
-    return F.arrays_zip(F.slice(padded, 1, count).alias("a"), F.slice(padded, F.lit(2), count).alias("b"))
+    size = F.size(padded) - 1
+    pairs = F.array_sort(F.zip_with(F.slice(padded, F.lit(1), size), F.slice(padded, F.lit(2), size),
+                                    lambda a, b: F.xxhash64(a, b)))
 
+    def counted(bag: Column) -> Column:
+        """Equal hashes stand together: a run's length is the next run's start less its own."""
+        starts = F.filter(F.sequence(F.lit(0), F.size(bag) - 1), lambda i: (i == 0) | (F.get(bag, i) != F.get(bag, i - 1)))
+        return F.transform(F.array(F.struct(bag.alias("bag"), starts.alias("starts"))), lambda x: F.zip_with(
+            x["starts"], F.concat(F.slice(x["starts"], F.lit(2), F.size(x["starts"])), F.array(F.size(x["bag"]))),
+            lambda start, following: F.struct(F.get(x["bag"], start).alias("pair"), (following - start).alias("weight"))))[0]
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number between 0 and 1, both excluded, from some bits of a hash."""
-    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-    return (part.cast("double") + 0.5) * (1.0 / (1 << width))
+    return F.transform(F.array(pairs), counted)[0]
 
 
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
+@functools.cache
+def gamma_quantiles() -> np.ndarray:
+    """Quantiles of the gamma distribution with shape 2 at ``CELLS`` + 1 even steps.
+
+    The outermost two stand half a thousandth of a step inside, where they are finite.
+    """
+    share = np.arange(CELLS + 1) / CELLS
+    share[0], share[-1] = 0.0005 / CELLS, 1 - 0.0005 / CELLS
+    low, high = np.zeros(CELLS + 1), np.full(CELLS + 1, 64.0)
+    for _ in range(60):
+        middle = (low + high) / 2
+        below = -np.expm1(-middle) - middle * np.exp(-middle) < share
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return low
+
+
+def _sample(term: Column, log_weight: Column, number: Column, gamma: Column, log_gamma: Column) -> Column:
     """Rank (upper half) and identity (lower half) of a weighted term as one integer, so that
-    the best term of a bag is a plain minimum."""
-    one, two = F.xxhash64(term, F.lit(2 * number)), F.xxhash64(term, F.lit(2 * number + 1))
-    r = -F.log(_uniform(one, 0, 32) * _uniform(one, 32, 32))
-    c = -F.log(_uniform(two, 0, 21) * _uniform(two, 21, 21))
-    beta = _uniform(two, 42, 21)
-    level = F.floor(log_weight / r + beta)
-    rank = F.log(c) - r * (level - beta + 1)
-    place = F.least(F.greatest(rank + 64.0, F.lit(0.0)), F.lit(63.99 * 2)) * float(_RANK_STEPS // 2)
-    return F.shiftleft(place.cast("long"), 31).bitwiseOR(F.xxhash64(term, level).bitwiseAND(F.lit((1 << 31) - 1)))
-
-
-def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", dealt: bool = False) -> DataFrame:
+    the best term of a bag is a plain minimum.
+
+    One hash gives all draws: a gamma value r, a uniform one and a second gamma value c. Both
+    gamma values are looked up, as logarithms cost more than all the rest.
+    """
+    bits = F.xxhash64(term, number)
+    r = F.get(gamma, bits.bitwiseAND(F.lit(CELLS - 1)).cast("int"))
+    uniform = F.shiftrightunsigned(bits, 40) * (1.0 / (1 << 24))
+    cell = F.shiftrightunsigned(bits, 12).bitwiseAND(F.lit(CELLS - 1)).cast("int")
+    inside = F.shiftrightunsigned(bits, 24).bitwiseAND(F.lit((1 << 16) - 1)) * (1.0 / (1 << 16))
+    log_c = F.get(log_gamma, cell) * (F.lit(1.0) - inside) + F.get(log_gamma, cell + 1) * inside
+    level = F.floor(log_weight / r + uniform)
+    rank = log_c - r * (level - uniform + 1.0)
+    place = F.least(F.greatest(rank + 112.0, F.lit(0.0)), F.lit(127.0)) * float(1 << 24)
+    identity = F.xxhash64(bits, level).bitwiseAND(F.lit((1 << 31) - 1))
+    return F.shiftleft(place.cast("long"), 31).bitwiseOR(identity)
+
+
+def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """(``keys``, ``samples``): the samples of each text as an array of integers.
 
     Equal texts have equal samples, also texts that differ only in white space. Null, empty
-    and blank texts are one and the same bag. Rows with the same keys count as one bag, and
-    null keys are keys like others.
+    and blank texts are one and the same bag. Rows with the same keys share a fingerprint,
+    that of their pairs together, each with its highest-ranked weight; null keys are keys
+    like others.
 
-    Texts are dealt to tasks by ``keys`` before they are split into pairs, so pairs are never
-    shuffled. With ``dealt`` the rows are already partitioned by some of the keys.
+    Pairs are counted inside their row and reduced to one partial fingerprint before the
+    shuffle, which moves a few hundred bytes per text.
     """
-    rows = texts if dealt else texts.repartition(*keys)
-    pairs = rows.select(*keys, F.inline(word_pairs(F.col(text))).alias("a", "b")).select(*keys, F.xxhash64("a", "b").alias("pair"))
-    weighted = pairs.groupBy(*keys, "pair").agg(F.count("*").alias("weight")).select(
-        *keys, "pair", F.log("weight").alias("log_weight"))
-    best = weighted.groupBy(*keys).agg(*(
-        F.min(_sample(F.col("pair"), F.col("log_weight"), k)).alias(f"sample_{k}") for k in range(SAMPLES)))
-    return best.select(*keys, F.array(*(
-        F.col(f"sample_{k}").bitwiseAND(F.lit((1 << 31) - 1)) for k in range(SAMPLES))).alias("samples"))
+    pairs = texts.select(*keys, F.inline(weighted_pairs(F.col(text)))).select(
+        *keys, "pair", F.log("weight").alias("log_weight"),
+        F.explode(F.array(*map(F.lit, range(0, SAMPLES, SAMPLES_PER_ROW)))).alias("first"))
+    quantiles = gamma_quantiles()
+    gamma, log_gamma = F.lit((quantiles[1:] + quantiles[:-1]) / 2), F.lit(np.log(quantiles))
+    best = pairs.groupBy(*keys, "first").agg(F.array(*(
+        F.min(_sample(F.col("pair"), F.col("log_weight"), F.col("first") + k, gamma, log_gamma))
+        .bitwiseAND(F.lit((1 << 31) - 1)) for k in range(SAMPLES_PER_ROW))).alias("part"))
+    return best.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("first", "part"))).alias("parts")).select(
+        *keys, F.flatten("parts.part").alias("samples"))
 
 
 def as_text(samples: Column) -> Column:
