@@ -20,8 +20,9 @@ SAMPLES_PER_ROW = 8
 """A pair is repeated for every so many samples: the compiled code of more would be too long
 for the Java runtime to optimise, and twice as slow."""
 
-CELLS = 1 << 12
-"""Steps of the table that gamma values are looked up in."""
+CELLS = 1 << 9
+"""Steps of the tables that gamma values are looked up in. Spark prints these tables with
+every plan, so long ones fill the driver's memory."""
 
 
 def weighted_pairs(text: Column) -> Column:
@@ -47,13 +48,12 @@ def weighted_pairs(text: Column) -> Column:
 
 @functools.cache
 def gamma_quantiles() -> np.ndarray:
-    """Quantiles of the gamma distribution with shape 2 at ``CELLS`` + 1 even steps.
-
-    The outermost two stand half a thousandth of a step inside, where they are finite.
+    """Quantiles of the gamma distribution with shape 2, in the middle of ``CELLS`` even
+    steps, behind as many for the first of these steps, where the smallest values differ most.
     """
-    share = np.arange(CELLS + 1) / CELLS
-    share[0], share[-1] = 0.0005 / CELLS, 1 - 0.0005 / CELLS
-    low, high = np.zeros(CELLS + 1), np.full(CELLS + 1, 64.0)
+    middles = (np.arange(CELLS) + 0.5) / CELLS
+    share = np.concatenate([middles / CELLS, middles])
+    low, high = np.zeros(2 * CELLS), np.full(2 * CELLS, 64.0)
     for _ in range(60):
         middle = (low + high) / 2
         below = -np.expm1(-middle) - middle * np.exp(-middle) < share
@@ -72,8 +72,8 @@ def _sample(term: Column, log_weight: Column, number: Column, gamma: Column, log
     r = F.get(gamma, bits.bitwiseAND(F.lit(CELLS - 1)).cast("int"))
     uniform = F.shiftrightunsigned(bits, 40) * (1.0 / (1 << 24))
     cell = F.shiftrightunsigned(bits, 12).bitwiseAND(F.lit(CELLS - 1)).cast("int")
-    inside = F.shiftrightunsigned(bits, 24).bitwiseAND(F.lit((1 << 16) - 1)) * (1.0 / (1 << 16))
-    log_c = F.get(log_gamma, cell) * (F.lit(1.0) - inside) + F.get(log_gamma, cell + 1) * inside
+    inside = F.shiftrightunsigned(bits, 24).bitwiseAND(F.lit(CELLS - 1)).cast("int")
+    log_c = F.get(log_gamma, F.when(cell == 0, inside).otherwise(cell + CELLS))
     level = F.floor(log_weight / r + uniform)
     rank = log_c - r * (level - uniform + 1.0)
     place = F.least(F.greatest(rank + 112.0, F.lit(0.0)), F.lit(127.0)) * float(1 << 24)
@@ -96,7 +96,7 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFr
         *keys, "pair", F.log("weight").alias("log_weight"),
         F.explode(F.array(*map(F.lit, range(0, SAMPLES, SAMPLES_PER_ROW)))).alias("first"))
     quantiles = gamma_quantiles()
-    gamma, log_gamma = F.lit((quantiles[1:] + quantiles[:-1]) / 2), F.lit(np.log(quantiles))
+    gamma, log_gamma = F.lit(quantiles[CELLS:]), F.lit(np.log(quantiles))
     best = pairs.groupBy(*keys, "first").agg(F.array(*(
         F.min(_sample(F.col("pair"), F.col("log_weight"), F.col("first") + k, gamma, log_gamma))
         .bitwiseAND(F.lit((1 << 31) - 1)) for k in range(SAMPLES_PER_ROW))).alias("part"))

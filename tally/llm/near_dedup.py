@@ -9,10 +9,11 @@ are candidates, and a link counts only after both full sets have been compared.
 Inputs that may be skewed stay distributed:
 
 * Copies with equal sets become one class before any pair is formed.
-* Inside a band, documents are first compared with the band's smallest document. What
-  these links have joined is never compared again. Only bands that still hold several
-  components go on, with more pivots each round, until every pair of a band is either
-  compared or already in one component. No band is cut off.
+* Inside a band, documents are compared with one of them, then with another. What these
+  links have joined is never compared again, so a large group of near copies costs a few
+  comparisons per copy. After a few rounds, the documents outside a band's main component
+  are compared with all others of the band. Every pair of a band is then either compared or
+  in one component; no band is cut off.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ ROWS_PER_BAND = 4
 BANDS = 32
 """A pair at a similarity of 0.75 shares no band with a probability of about 5 in a million."""
 
-FIRST_PIVOTS = 16
-ESTIMATE_MARGIN = 0.25
+STAR_ROUNDS = 5
+"""Rounds in which a band's documents are compared with a single one."""
+
+ESTIMATE_MARGIN = 0.17
 """Candidates whose 128 coordinates agree this far below the threshold are not compared in
-full: for a true link that is more than six standard deviations off."""
+full: a true link is more than 4.4 standard deviations above that."""
 
 _BLOCK = 1 << 15
 
@@ -195,34 +198,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
                  .dropDuplicates([*key, "id"]), "representatives")
 
     banded = reps.select("id", F.explode("bands").alias("band")).distinct()
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-    active = saved(banded.join(sizes, "band"), "bands")
+    crowded = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    active = saved(banded.join(crowded, "band"), "bands")
     wanted = active.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_reader(width), "id long, shingles binary"), "sets")
 
-    pairs = active.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(_compare(pairs, reps, sets, percent), "near-links")
-    active = active.where("id <> first")
-    pivots = FIRST_PIVOTS
-    while True:
-        labels = components(links)
-        placed = active.drop("size", "first", "component").join(labels, "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
-        open_bands = (placed.groupBy("band")
-                      .agg(F.count("*").alias("size"), F.min("id").alias("first"),
-                           F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").drop("low", "high"))
-        active = saved(placed.join(open_bands, "band"), "bands")
+    labels = active.select("id", F.col("id").alias("component")).distinct()
+    for turn in range(STAR_ROUNDS + 1):
+        placed = active.select("band", "id").join(labels, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        main = F.mode("component") if turn == STAR_ROUNDS else F.lit(None).cast("long")
+        still_open = placed.groupBy("band").agg(
+            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("star"), main.alias("main"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").drop("low", "high")
+        active = saved(placed.join(still_open, "band"), "bands")
         if active.isEmpty():
             break
-        chosen = F.expr(f"id = first or pmod(xxhash64(id, {pivots}), ceil(size / {pivots})) = 0")
-        pivot = active.where(chosen).select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
-        pairs = (active.join(pivot, "band").where("component <> component_a")
+        chosen = F.col("id") == F.col("star") if turn < STAR_ROUNDS else F.col("component") != F.col("main")
+        pivots = active.where(chosen).select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
+        pairs = (active.join(pivots, "band").where("component <> component_a")
                  .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        found = _compare(pairs, reps, sets, percent)
-        links = saved(found.unionByName(labels.select(F.col("component").alias("a"), F.col("id").alias("b"))), "near-links")
-        active = active.where(~chosen)
-        pivots *= 4
+        links = _compare(pairs, reps, sets, percent).unionByName(
+            labels.select(F.col("component").alias("a"), F.col("id").alias("b")))
+        labels = components(links)
 
     groups = classes.join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (sketches.select("doc_id", *key).join(groups, key, "left")
