@@ -33,8 +33,8 @@ PREFIXES = (1, 3)
 SLOTS = 1 << 12
 """Prefixes are counted in this many slots per length."""
 
-GROUP_SUFFIXES = 3_000_000
-"""Suffixes that one group may hold: below 200 MB while its tree is built."""
+GROUP_SUFFIXES = 1_000_000
+"""Suffixes that one group may hold: below 70 MB while its tree is built."""
 
 def _suffixes(texts: pa.Array, width: int):
     """All suffixes of at least ``width`` words: path hash, prefix slots, text, word number."""
@@ -110,7 +110,7 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in words.slices(batch, size=4 * words.SLICE_BYTES):
+            for piece in words.slices(batch):
                 paths, slots, owner, place = _suffixes(piece.column("text"), width)
                 if not len(paths):
                     continue
