@@ -12,11 +12,13 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ TURNS = 4
 WELL_FILLED = 0.995
 """Sequences of an uncertified group that are at least this full stay as they are."""
 
-CACHED_WORDS = 300_000
-"""Words whose ids one Python process remembers, about 60 MB."""
+CACHED_WORDS = 500_000
+"""Words whose ids one Python process remembers before it starts anew, about 100 MB."""
 
 
 class WordIds:
@@ -49,15 +51,18 @@ class WordIds:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, names: list[str]) -> list[bytes]:
-        """The ids of each word as packed 32-bit integers."""
+        """The ids of each word as packed 32-bit integers.
+
+        A stop or comma behind a letter is a token of its own, so ``word`` serves ``word,``.
+        """
         known = self.known
-        fresh = [w for w in names if w not in known]
-        if len(known) + len(fresh) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS:
             known.clear()
-            fresh = names
+        stems = [w[:-1] if w[-1] in ",." and w[-2:-1].isalpha() else w for w in names]
+        fresh = list({w for w in [*stems, ",", "."] if w not in known})
         for w, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[w] = np.array(e.ids, np.uint32).tobytes()
-        return [known[w] for w in names]
+            known[w] = array("I", e.ids).tobytes()
+        return [known[s] if s is w or s == w else known[s] + known[w[-1]] for s, w in zip(stems, names)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -67,7 +72,8 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 
 def _tokenize(texts: pa.Array, word_ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after another, and the number of ids of each text."""
-    flat, counts = words.split(texts)
+    # The tokenizer ignores case, but for its special strings.
+    flat, counts = words.split(pc.if_else(pc.match_substring(pc.fill_null(texts, ""), "<|"), texts, pc.ascii_lower(texts)))
     coded = flat.dictionary_encode()
     packed = word_ids(coded.dictionary.to_pylist())
     table = np.frombuffer(b"".join(packed), np.uint32)
