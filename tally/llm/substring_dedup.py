@@ -33,8 +33,8 @@ PREFIXES = (1, 3)
 SLOTS = 1 << 12
 """Prefixes are counted in this many slots per length."""
 
-GROUP_SUFFIXES = 1_000_000
-"""Suffixes that one group may hold: below 70 MB while its tree is built."""
+GROUP_SUFFIXES = 2_000_000
+"""Suffixes that one group may hold: below 150 MB while its tree is built."""
 
 def _suffixes(texts: pa.Array, width: int):
     """All suffixes of at least ``width`` words: path hash, prefix slots, text, word number."""
@@ -96,13 +96,38 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
-_SENT = "part long, paths binary, known binary, owners binary, lengths binary, places binary"
+def _pack(values: np.ndarray, steps: bool = True, width: int = 8) -> bytes:
+    """Integers byte plane by byte plane, as steps from one to the next: the shuffle's
+    compression then leaves about one byte of values that rise slowly."""
+    if steps and len(values):
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+
+
+def _unpack(blobs: pa.ChunkedArray, kind: type, steps: bool = True, width: int | None = None) -> np.ndarray:
+    """The integers of all rows; ``width`` is the number of byte planes, if not all."""
+    size = np.dtype(kind).itemsize
+    out = [np.empty(0, kind)]
+    for blob in blobs.to_pylist():
+        planes = np.frombuffer(blob, np.uint8).reshape(width or size, -1)
+        whole = np.zeros((planes.shape[1], size), np.uint8)
+        whole[:, :len(planes)] = planes.T
+        values = whole.view(kind)[:, 0]
+        out.append(np.cumsum(values, dtype=kind) if steps else values)
+    return np.concatenate(out)
+
+
+PATH_BYTES = 7
+"""Bytes of a path hash that are sent. Inside a group, two different paths meet in them with
+a probability of about one in 10^16."""
+
+_SENT = "part long, paths binary, known binary, documents binary, texts binary, lengths binary, places binary"
 
 
 def _sender(width: int, first: np.ndarray, ways: np.ndarray):
     """One row per slice of texts and group, with its suffixes as packed arrays.
 
-    ``paths`` belong to ``places`` in documents given by ``owners`` and ``lengths``;
+    ``paths`` belong to ``places`` in ``documents`` with ``texts``, ``lengths`` of them each;
     ``known`` are paths that repeat in the slice. What is already marked as repeated goes
     to parts below zero, dealt by slice, without paths.
     """
@@ -114,7 +139,7 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
                 paths, slots, owner, place = _suffixes(piece.column("text"), width)
                 if not len(paths):
                     continue
-                keys = np.stack([piece.column(c).to_numpy() for c in ("doc_key", "text_key")], axis=1)
+                documents, marks = (piece.column(c).to_numpy() for c in ("doc_key", "text_key"))
                 group = np.full(len(paths), -1, np.int64)
                 for level, slot in enumerate(slots):
                     here = (group < 0) & (ways[level][slot] > 0)
@@ -132,37 +157,34 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
 
                 def packed(chosen: np.ndarray) -> list[bytes]:
                     cuts = _runs(owner[chosen])
-                    return [keys[owner[chosen[cuts[:-1]]]].tobytes() if len(chosen) else b"",
-                            np.diff(cuts).astype(np.uint32).tobytes(), place[chosen].astype(np.uint32).tobytes()]
+                    who = owner[chosen[cuts[:-1]]] if len(chosen) else np.empty(0, np.int64)
+                    return [_pack(documents[who]), _pack(marks[who], steps=False),
+                            _pack(np.diff(cuts)[:len(who)].astype(np.uint32)), _pack(place[chosen].astype(np.uint32))]
 
                 out = []
                 for g in np.union1d(group[single], group[known]):
                     a, b = np.searchsorted(group[single], [g, g + 1])
                     c, d = np.searchsorted(group[known], [g, g + 1])
-                    out.append([int(g), paths[single[a:b]].tobytes(), paths[known[c:d]].tobytes(), *packed(single[a:b])])
+                    sent = (_pack(paths[x], steps=False, width=PATH_BYTES) for x in (single[a:b], known[c:d]))
+                    out.append([int(g), *sent, *packed(single[a:b])])
                 marked = np.flatnonzero(repeated)
                 if len(marked):
-                    out.append([-1 - int(abs(int(keys[0, 1])) % parts), b"", b"", *packed(marked)])
+                    out.append([-1 - int(abs(int(marks[0])) % parts), b"", b"", *packed(marked)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, pa.int64() if k == 0 else pa.binary()) for k, column in enumerate(zip(*out))],
-                    ["part", "paths", "known", "owners", "lengths", "places"])
+                    ["part", "paths", "known", "documents", "texts", "lengths", "places"])
     return send
 
 
-_FOUND = "doc_key long, text_key long, places binary"
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+_FOUND = "doc_key long, text_key int, places binary"
 
 
 def _repeated_in(group: pa.Table) -> pa.Table:
     """The places of a group whose node at full depth has two suffixes or more."""
-    places = _joined(group.column("places"), np.uint32)
-    owners = _joined(group.column("owners"), np.int64).reshape(-1, 2)
-    lengths = _joined(group.column("lengths"), np.uint32)
+    places, lengths = (_unpack(group.column(c), np.uint32) for c in ("places", "lengths"))
+    documents, texts = _unpack(group.column("documents"), np.int64), _unpack(group.column("texts"), np.int32, steps=False)
     if group.column("part")[0].as_py() >= 0:
-        paths = np.concatenate([_joined(group.column(c), np.uint64) for c in ("paths", "known")])
+        paths = np.concatenate([_unpack(group.column(c), np.uint64, False, PATH_BYTES) for c in ("paths", "known")])
         order = np.argsort(paths)
         sizes = np.diff(_runs(paths[order]))
         deep = np.zeros(len(paths), bool)
@@ -171,11 +193,11 @@ def _repeated_in(group: pa.Table) -> pa.Table:
         ends = np.concatenate([[0], np.cumsum(deep)])
         bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         places, lengths = places[deep], np.diff(ends[bounds])
-        owners, lengths = owners[lengths > 0], lengths[lengths > 0]
+        documents, texts, lengths = documents[lengths > 0], texts[lengths > 0], lengths[lengths > 0]
     offsets = 4 * np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     blobs = pa.Array.from_buffers(pa.large_binary(), len(lengths), [
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(places))]).cast(pa.binary())
-    return pa.table([pa.array(owners[:, 0]), pa.array(owners[:, 1]), blobs], ["doc_key", "text_key", "places"])
+    return pa.table([pa.array(documents), pa.array(texts), blobs], ["doc_key", "text_key", "places"])
 
 
 def _remover(width: int):
@@ -214,7 +236,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, group_suffixes: i
     table no rows. Repeated rows are copies of each other like any others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumns({
-        "doc_key": F.coalesce("doc_id", F.lit(0).cast("long")), "text_key": F.xxhash64("doc_id", "text")})
+        "doc_key": F.coalesce("doc_id", F.lit(0).cast("long")), "text_key": F.hash("text")})
     counts = np.zeros((len(PREFIXES), SLOTS), np.int64)
     for row in (texts.select("text").mapInArrow(_prefix_counter(width), "level int, slot int, suffixes long")
                 .groupBy("level", "slot").agg(F.sum("suffixes").alias("suffixes")).collect()):
