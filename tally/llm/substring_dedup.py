@@ -101,7 +101,7 @@ def _pack(values: np.ndarray, steps: bool = True, width: int = 8) -> bytes:
     compression then leaves about one byte of values that rise slowly."""
     if steps and len(values):
         values = np.diff(values, prepend=values.dtype.type(0))
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T.tobytes()
 
 
 def _unpack(blobs: pa.ChunkedArray, kind: type, steps: bool = True, width: int | None = None) -> np.ndarray:
