@@ -104,24 +104,24 @@ def _pack(values: np.ndarray, steps: bool = True, width: int = 8) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T.tobytes()
 
 
-def _unpack(blobs: pa.ChunkedArray, kind: type, steps: bool = True, width: int | None = None) -> np.ndarray:
-    """The integers of all rows; ``width`` is the number of byte planes, if not all."""
+def _unpack(blobs: pa.ChunkedArray, kind: type, steps: bool = True, width: int | None = None) -> list[np.ndarray]:
+    """The integers of each row; ``width`` is the number of byte planes, if not all."""
     size = np.dtype(kind).itemsize
-    out = [np.empty(0, kind)]
+    out = []
     for blob in blobs.to_pylist():
         planes = np.frombuffer(blob, np.uint8).reshape(width or size, -1)
         whole = np.zeros((planes.shape[1], size), np.uint8)
         whole[:, :len(planes)] = planes.T
         values = whole.view(kind)[:, 0]
         out.append(np.cumsum(values, dtype=kind) if steps else values)
-    return np.concatenate(out)
+    return out
 
 
 PATH_BYTES = 7
 """Bytes of a path hash that are sent. Inside a group, two different paths meet in them with
 a probability of about one in 10^16."""
 
-_SENT = "part long, paths binary, known binary, documents binary, texts binary, lengths binary, places binary"
+_SENT = "part long, slice long, paths binary, known binary, documents binary, texts binary, lengths binary, places binary"
 
 
 def _sender(width: int, first: np.ndarray, ways: np.ndarray):
@@ -140,6 +140,7 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
                 if not len(paths):
                     continue
                 documents, marks = (piece.column(c).to_numpy() for c in ("doc_key", "text_key"))
+                number = int(words.mix(documents[:1].view(np.uint64) ^ marks[:1].astype(np.uint64))[0] >> np.uint64(1))
                 group = np.full(len(paths), -1, np.int64)
                 for level, slot in enumerate(slots):
                     here = (group < 0) & (ways[level][slot] > 0)
@@ -166,38 +167,56 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
                     a, b = np.searchsorted(group[single], [g, g + 1])
                     c, d = np.searchsorted(group[known], [g, g + 1])
                     sent = (_pack(paths[x], steps=False, width=PATH_BYTES) for x in (single[a:b], known[c:d]))
-                    out.append([int(g), *sent, *packed(single[a:b])])
+                    out.append([int(g), number, *sent, *packed(single[a:b])])
                 marked = np.flatnonzero(repeated)
                 if len(marked):
-                    out.append([-1 - int(abs(int(marks[0])) % parts), b"", b"", *packed(marked)])
+                    out.append([-1 - number % parts, number, b"", b"", *packed(marked)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64() if k == 0 else pa.binary()) for k, column in enumerate(zip(*out))],
-                    ["part", "paths", "known", "documents", "texts", "lengths", "places"])
+                    [pa.array(column, pa.int64() if k < 2 else pa.binary()) for k, column in enumerate(zip(*out))],
+                    ["part", "slice", "paths", "known", "documents", "texts", "lengths", "places"])
     return send
 
 
-_FOUND = "doc_key long, text_key int, places binary"
+_FOUND = "slice long, documents binary, texts binary, lengths binary, places binary"
 
 
 def _repeated_in(group: pa.Table) -> pa.Table:
-    """The places of a group whose node at full depth has two suffixes or more."""
+    """The places of a group whose node at full depth has two suffixes or more, in one row for
+    each slice of texts that they came from."""
+    answer = group.select(["slice", "documents", "texts", "lengths", "places"])
+    if group.column("part")[0].as_py() < 0:
+        return answer
     places, lengths = (_unpack(group.column(c), np.uint32) for c in ("places", "lengths"))
     documents, texts = _unpack(group.column("documents"), np.int64), _unpack(group.column("texts"), np.int32, steps=False)
-    if group.column("part")[0].as_py() >= 0:
-        paths = np.concatenate([_unpack(group.column(c), np.uint64, False, PATH_BYTES) for c in ("paths", "known")])
-        order = np.argsort(paths)
-        sizes = np.diff(_runs(paths[order]))
-        deep = np.zeros(len(paths), bool)
-        deep[order] = np.repeat(sizes > 1, sizes)
-        deep = deep[:len(places)]
-        ends = np.concatenate([[0], np.cumsum(deep)])
-        bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        places, lengths = places[deep], np.diff(ends[bounds])
-        documents, texts, lengths = documents[lengths > 0], texts[lengths > 0], lengths[lengths > 0]
-    offsets = 4 * np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    blobs = pa.Array.from_buffers(pa.large_binary(), len(lengths), [
-        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(places))]).cast(pa.binary())
-    return pa.table([pa.array(documents), pa.array(texts), blobs], ["doc_key", "text_key", "places"])
+    paths = np.concatenate([x for c in ("paths", "known") for x in _unpack(group.column(c), np.uint64, False, PATH_BYTES)])
+    order = np.argsort(paths)
+    sizes = np.diff(_runs(paths[order]))
+    repeated = np.zeros(len(paths), bool)
+    repeated[order] = np.repeat(sizes > 1, sizes)
+    rows, at = [], 0
+    for place, length, document, text in zip(places, lengths, documents, texts):
+        deep = repeated[at:at + len(place)]
+        at += len(place)
+        before = np.concatenate([[0], np.cumsum(deep)])
+        left = np.diff(before[np.concatenate([[0], np.cumsum(length, dtype=np.int64)])]).astype(np.uint32)
+        some = left > 0
+        rows.append([_pack(document[some]), _pack(text[some], steps=False), _pack(left[some]), _pack(place[deep])])
+    return pa.table([answer.column("slice"), *(pa.array(c, pa.binary()) for c in zip(*rows))], answer.column_names)
+
+
+def _by_document(found: pa.Table) -> pa.Table:
+    """All repeated places of a slice's documents, one row for each."""
+    places, lengths = (np.concatenate(_unpack(found.column(c), np.uint32)) for c in ("places", "lengths"))
+    documents = np.repeat(np.concatenate(_unpack(found.column("documents"), np.int64)), lengths)
+    texts = np.repeat(np.concatenate(_unpack(found.column("texts"), np.int32, steps=False)), lengths)
+    order = np.lexsort((texts, documents))
+    documents, texts, places = documents[order], texts[order], places[order]
+    if not len(places):
+        return pa.schema([("doc_key", pa.int64()), ("text_key", pa.int32()), ("places", pa.binary())]).empty_table()
+    cuts = np.union1d(_runs(documents), _runs(texts))
+    blobs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(places)])
+    return pa.table([pa.array(documents[cuts[:-1]]), pa.array(texts[cuts[:-1]]), blobs.cast(pa.binary())],
+                    ["doc_key", "text_key", "places"])
 
 
 def _remover(width: int):
@@ -244,6 +263,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, group_suffixes: i
     first, ways = plan_groups(counts, group_suffixes)
     repeated = (texts.mapInArrow(_sender(width, first, ways), _SENT)
                 .groupBy("part").applyInArrow(_repeated_in, _FOUND)
+                .groupBy("slice").applyInArrow(_by_document, "doc_key long, text_key int, places binary")
                 .groupBy("doc_key", "text_key").agg(F.collect_list("places").alias("places")))
     return (texts.join(repeated, ["doc_key", "text_key"], "left").select("doc_id", "text", "places")
             .mapInArrow(_remover(width), "doc_id long, text string, n_words long, n_removed long"))
