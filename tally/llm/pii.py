@@ -74,8 +74,10 @@ def _fixed(text: Column) -> dict[str, Column]:
 
 
 def _places(found: Column, kind: int) -> Column:
-    """Matches as (``kind``, ``start``, ``end``)."""
-    return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    """Matches as (``kind``, ``start``, ``end``), with the pattern in front and the value."""
+    return F.transform(found, lambda m: F.struct(
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+        _context(m["before"]).alias("pattern"), m["value"].alias("value")))
 
 
 def _context(before: Column) -> Column:
@@ -126,11 +128,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def free(candidate: Column) -> Column:
         return ~F.exists("spans", lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
 
-    def seed(candidate: Column) -> Column:
-        return F.exists("spans", lambda s: s["start"] == candidate["start"])
-
-    finds = (found.select(F.explode(F.transform(F.filter("candidates", lambda c: free(c) | seed(c)), lambda c: F.struct(
-        _context(c["before"]).alias("pattern"), c["value"].alias("value"), seed(c).alias("seed")))).alias("find")).select("find.*"))
+    finds = found.select(F.inline("spans")).select("pattern", "value", F.lit(True).alias("seed")).unionByName(
+        found.select(F.inline(_places(F.filter("candidates", free), len(fixed)))).select(
+            "pattern", "value", F.lit(False).alias("seed")))
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
     trusted = trusted_patterns(finds, words).agg(F.sort_array(F.collect_set("pattern")).alias("trusted"))
     learned = _places(F.filter("candidates", lambda c: free(c) & F.array_contains("trusted", _context(c["before"]))),
