@@ -9,7 +9,7 @@ from tally.functions.text import col_of
 
 # An integer as the log and export formats write it: optional sign, then ASCII digits.
 # No padding, no decimal point, no exponent.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 INT64_MAX = 9223372036854775807
 INT32_MAX = 2147483647
@@ -25,10 +25,6 @@ def parse_int64(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
-def is_int64(c: Column | str) -> Column:
-    return parse_int64(c).isNotNull()
-
-
 def floor_div(c: Column | str, d: int) -> Column:
     """``c`` divided by the positive integer ``d``, rounded down, as BIGINT.
 
@@ -42,17 +38,21 @@ def floor_div(c: Column | str, d: int) -> Column:
     return F.floor(col_of(c).cast("decimal(20,0)") / F.lit(d).cast("decimal(20,0)")).cast("bigint")
 
 
-def checked_sum(c: Column | str, ansi: bool = True) -> Column:
+def fit_int64(wide: Column) -> Column:
+    """A whole decimal as BIGINT; the job fails if it does not fit, in any arithmetic mode."""
+    return F.when(wide.between(-INT64_MAX - 1, INT64_MAX), wide.cast("bigint")).when(
+        wide.isNotNull(), F.raise_error(F.lit("overflow: sum exceeds the signed 64-bit range")).cast("bigint"))
+
+
+def checked_sum(c: Column | str) -> Column:
     """Sum of a BIGINT column that fails the job instead of wrapping past 64 bits.
 
-    Under ANSI mode Spark's ``sum`` already raises on overflow and stays a plain long
-    addition inside generated code. Without it, the sum is taken as a wide decimal and
-    the job raises when it does not fit back into 64 bits.
+    It is taken as a wide decimal and checked once at the end, so the order of large
+    addends of both signs does not matter.
     """
-    c = col_of(c)
-    if ansi:
-        return F.sum(c)
-    wide = F.sum(c.cast("decimal(38,0)"))
-    return F.when(wide.between(-INT64_MAX - 1, INT64_MAX), wide.cast("bigint")).otherwise(
-        F.when(wide.isNotNull(), F.raise_error(F.lit("sum exceeds the signed 64-bit range")))
-        .cast("bigint"))
+    return fit_int64(F.sum(col_of(c).cast("decimal(38,0)")))
+
+
+def checked_total(a: str, b: str) -> Column:
+    """Two BIGINT columns added, under the same check."""
+    return fit_int64(F.col(a).cast("decimal(20,0)") + F.col(b).cast("decimal(20,0)"))

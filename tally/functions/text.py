@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 # The 18 punctuation characters the frequency ranking strips:
 # ! " # $ % & ' ( ) * + , - . : ; ? ]
-PUNCTUATION = "!\"#$%&'()*+,-.:;?]"
 
 # Java regex class of those characters: the range ! to . covers the first fourteen.
 PUNCT_CLASS = r"!-.:;?\]"

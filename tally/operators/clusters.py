@@ -74,6 +74,8 @@ def spherical_kmeans(weights: DataFrame, k: int = 4, iterations: int = 6, seed:
     checkpoint_root(spark)
     x = unit_rows(weights, doc, word, weight).checkpoint()
     docs = x.select("doc").distinct()
+    if x.isEmpty():
+        return x.select("doc", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
     chosen = _farthest_first_seeds(x, docs, k, seed)
     seeds = spark.createDataFrame([(d, i) for i, d in enumerate(chosen)], "doc string, cluster int")
     centroids = x.join(seeds, "doc").select("cluster", "word", F.col("x").alias("c")).checkpoint()

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import checked_sum, parse_int64
+from tally.functions.numbers import checked_sum, checked_total, parse_int64
 from tally.operators.corpus import distinct_places
 
 FIELD_EVENT_TIME, FIELD_PHONE, FIELD_MAC, FIELD_IP, FIELD_HOST, FIELD_CATEGORY = 0, 1, 2, 3, 4, 5
@@ -42,8 +42,12 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, F.lit(index))
 
 
+def fits_timestamp(ms: Column) -> Column:
+    return ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS)
+
+
 def millis_to_timestamp(ms: Column) -> Column:
-    return F.when(ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
+    return F.when(fits_timestamp(ms), F.timestamp_millis(ms))
 
 
 def parse_flow(df: DataFrame, keep_empty: bool = False, line_col: str = "line",
@@ -81,13 +85,13 @@ def reject_reason(n_fields: Column, up: Column, down: Column) -> Column:
             .when(up.isNull() | down.isNull(), F.lit("bad_number")))
 
 
-def sum_traffic(df: DataFrame, keys: list[str], ansi: bool = True,
+def sum_traffic(df: DataFrame, keys: list[str],
                 extra: list[Column] | None = None) -> DataFrame:
     """Upstream, downstream and total traffic per key; a sum past 64 bits fails."""
-    agg = df.groupBy(*keys).agg(checked_sum("up_flow", ansi).alias("up_flow"),
-                                checked_sum("down_flow", ansi).alias("down_flow"),
+    agg = df.groupBy(*keys).agg(checked_sum("up_flow").alias("up_flow"),
+                                checked_sum("down_flow").alias("down_flow"),
                                 *(extra or []))
-    return agg.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
+    return agg.withColumn("total_flow", checked_total("up_flow", "down_flow"))
 
 
 def valid_lines(raw: DataFrame, keep_empty: bool = False, dedupe: bool = True,
@@ -99,10 +103,10 @@ def valid_lines(raw: DataFrame, keep_empty: bool = False, dedupe: bool = True,
     return distinct_places(slim, PLACE) if dedupe else slim
 
 
-def flow_totals(raw: DataFrame, keep_empty: bool = False, ansi: bool = True) -> DataFrame:
+def flow_totals(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Traffic per phone: ``(phone, up_flow, down_flow, total_flow)``; invalid lines skipped."""
     lines = valid_lines(raw, keep_empty=keep_empty)
-    return sum_traffic(lines, ["phone"], ansi)
+    return sum_traffic(lines, ["phone"])
 
 
 def flow_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -9,8 +9,7 @@ from tally.functions.numbers import checked_sum, floor_div
 
 
 def gap_sessions(events: DataFrame, key: str = "key", time_ms: str = "event_ms",
-                 measure: str = "measure", gap_ms: int = 30 * 60 * 1000,
-                 ansi: bool = True) -> DataFrame:
+                 measure: str = "measure", gap_ms: int = 30 * 60 * 1000) -> DataFrame:
     """``(key, start_ms, end_ms, lines, total)``: a session ends where the next event of
     the same key is more than ``gap_ms`` later.
 
@@ -22,7 +21,7 @@ def gap_sessions(events: DataFrame, key: str = "key", time_ms: str = "event_ms",
     """
     slots = events.groupBy(key, floor_div(time_ms, gap_ms).alias("_slot")).agg(
         F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"),
-        F.count(F.lit(1)).alias("_lines"), checked_sum(measure, ansi).alias("_total"))
+        F.count(F.lit(1)).alias("_lines"), checked_sum(measure).alias("_total"))
     by_key = Window.partitionBy(key).orderBy("_slot")
     starts = slots.withColumn(
         "_new", F.when((F.col("_first") - F.lag("_last").over(by_key)) <= gap_ms, 0).otherwise(1))
@@ -30,4 +29,4 @@ def gap_sessions(events: DataFrame, key: str = "key", time_ms: str = "event_ms",
         "_session", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "_session").agg(
         F.min("_first").alias("start_ms"), F.max("_last").alias("end_ms"),
-        F.sum("_lines").alias("lines"), checked_sum("_total", ansi).alias("total")).drop("_session")
+        F.sum("_lines").alias("lines"), checked_sum("_total").alias("total")).drop("_session")

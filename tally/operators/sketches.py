@@ -9,22 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the HyperLogLog++ distinct counts. 1% needs
-# 2^14 registers (16 KiB) per group; a 5% error bound is then five deviations away.
-DISTINCT_RSD = 0.01
+# Distinct counts keep 2^14 registers per group, an error of about 1%. Small groups are
+# kept as plain lists by the sketch and counted exactly.
+DISTINCT_LOG_REGISTERS = 14
 
 # Rank accuracy of the quantile summaries: rank errors stay below 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, group: list[str], col: str, out: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, group: list[str], col: str, out: str) -> DataFrame:
     """Estimated distinct values of ``col`` per group, as DOUBLE.
 
     Sketches merge by register-wise maximum, so the estimate does not depend on how
     the input is split into tasks.
     """
-    return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(DISTINCT_LOG_REGISTERS))).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: list[float],

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tally.functions.numbers import checked_sum, floor_div
 from tally.operators import counts, flow, sessions, sketches
 from tally.operators.corpus import distinct_places
-from tally.session import ansi_enabled
 from tally.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -38,11 +37,13 @@ def _used(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
 
 
 def _hour_start(ms: F.Column) -> F.Column:
-    return F.timestamp_seconds(floor_div(ms, HOUR_MS) * 3600)
+    """The hour of an event time; NULL if it does not fit a timestamp."""
+    return F.when(flow.fits_timestamp(ms), F.timestamp_seconds(floor_div(ms, HOUR_MS) * 3600))
 
 
 def _utc_day_of_millis(ms: F.Column) -> F.Column:
-    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+    """The UTC day of an event time; NULL if it does not fit a timestamp."""
+    return F.when(flow.fits_timestamp(ms), F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int")))
 
 
 # --- totals per phone --------------------------------------------------------------------
@@ -50,12 +51,12 @@ def _utc_day_of_millis(ms: F.Column) -> F.Column:
 def flow_sum(spark: SparkSession, root: str) -> DataFrame:
     """``(phone, up_flow, down_flow, total_flow)`` with empty fields dropped before
     the fields are counted; unparsable lines skipped."""
-    return flow.flow_totals(raw_log(spark, root), ansi=ansi_enabled(spark))
+    return flow.flow_totals(raw_log(spark, root))
 
 
 def flow_sum_positional(spark: SparkSession, root: str) -> DataFrame:
     """Traffic per phone reading every field at its true position."""
-    return flow.flow_totals(raw_log(spark, root), keep_empty=True, ansi=ansi_enabled(spark))
+    return flow.flow_totals(raw_log(spark, root), keep_empty=True)
 
 
 class InvalidLogLine(ValueError):
@@ -76,7 +77,7 @@ def flow_sum_fail_fast(spark: SparkSession, root: str) -> DataFrame:
     bad = first_invalid_line(raw)
     if bad is not None:
         raise InvalidLogLine(f"invalid log line at {bad[0]} offset {bad[1]}")
-    return flow.flow_totals(raw, ansi=ansi_enabled(spark))
+    return flow.flow_totals(raw)
 
 
 def flow_log_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +98,7 @@ def flow_sum_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """
     texts = raw_log(spark, root).select("line").distinct()
     parsed = flow.parse_flow(texts).where("valid")
-    return flow.sum_traffic(parsed, ["phone"], ansi_enabled(spark))
+    return flow.sum_traffic(parsed, ["phone"])
 
 
 def flow_top_talkers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -112,7 +113,7 @@ def flow_top_talkers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def flow_by_host(spark: SparkSession, root: str) -> DataFrame:
     """``(host, lines, up_flow, down_flow, total_flow)`` by true field position."""
     lines_ = _valid(spark, root, keep_empty=True, columns=["host", "up_flow", "down_flow"])
-    return flow.sum_traffic(lines_, ["host"], ansi_enabled(spark),
+    return flow.sum_traffic(lines_, ["host"],
                             [F.count(F.lit(1)).alias("lines")]).select(
         "host", "lines", "up_flow", "down_flow", "total_flow")
 
@@ -125,7 +126,7 @@ def flow_category_totals(spark: SparkSession, root: str) -> DataFrame:
                                                  flow.FIELD_CATEGORY).alias("category"),
                          "up_flow", "down_flow")
     lines_ = distinct_places(slim, flow.PLACE)
-    return flow.sum_traffic(lines_, ["category"], ansi_enabled(spark),
+    return flow.sum_traffic(lines_, ["category"],
                             [F.count(F.lit(1)).alias("lines")]).select(
         "category", "lines", "up_flow", "down_flow", "total_flow")
 
@@ -134,10 +135,9 @@ def flow_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """``(status, lines, up_flow, down_flow, phones)`` over lines with all ten fields."""
     lines_ = _valid(spark, root, keep_empty=True,
                     columns=["status", "phone", "up_flow", "down_flow"], min_fields=10)
-    ansi = ansi_enabled(spark)
     return lines_.groupBy("status").agg(
-        F.count(F.lit(1)).alias("lines"), checked_sum("up_flow", ansi).alias("up_flow"),
-        checked_sum("down_flow", ansi).alias("down_flow"),
+        F.count(F.lit(1)).alias("lines"), checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"),
         F.count_distinct("phone").alias("phones"))
 
 
@@ -145,7 +145,7 @@ def flow_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """``(phone, day, lines, up_flow, down_flow, total_flow)`` by UTC day of event time."""
     used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"])
     daily = used.withColumn("day", _utc_day_of_millis(F.col("event_ms")))
-    return flow.sum_traffic(daily, ["phone", "day"], ansi_enabled(spark),
+    return flow.sum_traffic(daily, ["phone", "day"],
                             [F.count(F.lit(1)).alias("lines")]).select(
         "phone", "day", "lines", "up_flow", "down_flow", "total_flow")
 
@@ -154,7 +154,7 @@ def flow_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     """``(window_start, lines, phones, up_flow, down_flow, total_flow)`` per UTC hour."""
     used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"])
     hourly = used.withColumn("window_start", _hour_start(F.col("event_ms")))
-    return flow.sum_traffic(hourly, ["window_start"], ansi_enabled(spark),
+    return flow.sum_traffic(hourly, ["window_start"],
                             [F.count(F.lit(1)).alias("lines"),
                              F.count_distinct("phone").alias("phones")]).select(
         "window_start", "lines", "phones", "up_flow", "down_flow", "total_flow")
@@ -171,8 +171,7 @@ def flow_phone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"])
     hour = floor_div(F.pmod(F.col("event_ms"), F.lit(DAY_MS)), HOUR_MS).cast("int")
-    ansi = ansi_enabled(spark)
-    per_hour = flow.sum_traffic(used.withColumn("hour", hour), ["phone", "hour"], ansi,
+    per_hour = flow.sum_traffic(used.withColumn("hour", hour), ["phone", "hour"],
                                 [F.count(F.lit(1)).alias("lines")])
     # At most 24 BIGINT addends: exact as a decimal in any arithmetic mode.
     phone_total = F.sum(F.col("total_flow").cast("decimal(38,0)")).over(Window.partitionBy("phone"))
@@ -183,10 +182,12 @@ def flow_phone_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def late_flow_lines(spark: SparkSession, root: str, max_lag_seconds: int = 7200) -> DataFrame:
     """``(log_file, offset, phone, event_time, arrived, lag_seconds)`` for lines that
-    landed more than ``max_lag_seconds`` after their event time."""
-    used = _used(spark, root, ["phone", "event_ms", "arrived"]).where(
-        F.col("event_ms").between(-flow.MAX_TIMESTAMP_MILLIS, flow.MAX_TIMESTAMP_MILLIS))
-    lag_ms = floor_div(F.unix_micros("arrived"), 1000) - F.col("event_ms")
+    landed more than ``max_lag_seconds`` after their event time, which is NULL where it does
+    not fit a timestamp."""
+    used = _used(spark, root, ["phone", "event_ms", "arrived"])
+    # As decimals: the difference to an extreme event time need not fit 64 bits.
+    lag_ms = (floor_div(F.unix_micros("arrived"), 1000).cast("decimal(19,0)")
+              - F.col("event_ms").cast("decimal(19,0)"))
     lagged = used.withColumn("lag_seconds", floor_div(lag_ms, 1000))
     return lagged.where(F.col("lag_seconds") > max_lag_seconds).select(
         *flow.PLACE, "phone", flow.millis_to_timestamp(F.col("event_ms")).alias("event_time"),
@@ -218,8 +219,7 @@ def flow_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def flow_phone_top_hosts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """``(phone, rank, host, total_flow)``: each phone's ``k`` hosts with most traffic."""
     lines_ = _valid(spark, root, keep_empty=True, columns=["phone", "host", "up_flow", "down_flow"])
-    per_host = flow.sum_traffic(lines_.where(F.col("host") != ""), ["phone", "host"],
-                                ansi_enabled(spark))
+    per_host = flow.sum_traffic(lines_.where(F.col("host") != ""), ["phone", "host"])
     best = counts.top_k_per_group(per_host, ["phone"],
                                   [F.col("total_flow").desc(), F.col("host").asc()], k,
                                   salt_col="host")
@@ -231,8 +231,7 @@ def flow_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Data
     phone is silent for more than ``gap_minutes``."""
     used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"]).withColumn(
         "measure", F.col("up_flow") + F.col("down_flow"))
-    sess = sessions.gap_sessions(used, key="phone", gap_ms=gap_minutes * 60_000,
-                                 ansi=ansi_enabled(spark))
+    sess = sessions.gap_sessions(used, key="phone", gap_ms=gap_minutes * 60_000)
     return sess.select("phone", flow.millis_to_timestamp(F.col("start_ms")).alias("session_start"),
                        flow.millis_to_timestamp(F.col("end_ms")).alias("session_end"),
                        "lines", F.col("total").alias("total_flow"))

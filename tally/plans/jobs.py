@@ -15,7 +15,6 @@ from tally.functions.paths import segment
 from tally.operators import counts, flow, index
 from tally.operators.stopwords import remove_stopwords
 from tally.operators.tokenize import tokenize
-from tally.session import ansi_enabled
 from tally.sources import fs
 from tally.sources.tables import SCHEMAS
 from tally.sources.text import (read_lines, read_lines_with_file, read_stopwords,
@@ -32,6 +31,22 @@ def _check_paths(spark: SparkSession, output: str, inputs: list[str], must_be_ne
         raise FileExistsError(f"output folder {output} already exists")
 
 
+def _quarantine_dir(spark: SparkSession, quarantine: str | None, output: str, inputs: list[str],
+                    on_error: str) -> str | None:
+    """Where invalid lines go, refused if it overlaps the input or the output.
+
+    A job that skips invalid lines always keeps them: without a folder of their own they go
+    beside the output, to ``<output>-rejects``.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    if quarantine is None and on_error == "skip":
+        quarantine = f"{output.rstrip('/')}-rejects"
+    if quarantine is not None:
+        refuse_overlap(spark, quarantine, [output, *inputs])
+    return quarantine
+
+
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Count space-separated tokens of every visible text file under ``input_dir``;
     write ``word<TAB>cnt`` lines in byte order of word. Fails if the output exists."""
@@ -95,6 +110,7 @@ def postings_from_counts_job(spark: SparkSession, input_dir: str, output_dir: st
     ``quarantine_dir`` (``on_error="skip"``) or fail the job before anything is written
     (``on_error="fail"``)."""
     refuse_overlap(spark, output_dir, [input_dir])
+    quarantine_dir = _quarantine_dir(spark, quarantine_dir, output_dir, [input_dir], on_error)
     raw = read_lines_with_file(spark, input_dir).select(F.col("path").alias("export_file"), "line")
     parsed = index.parse_term_count_lines(raw)
     if on_error == "fail":
@@ -102,8 +118,6 @@ def postings_from_counts_job(spark: SparkSession, input_dir: str, output_dir: st
         if bad:
             raise InvalidInputLine(f"invalid term-count line in {bad[0]['export_file']}: "
                                    f"{bad[0]['line']!r}")
-    elif on_error != "skip":
-        raise ValueError("on_error must be 'skip' or 'fail'")
     idx = index.postings_from_counts(parsed)
     write_lines(index.index_lines(idx), output_dir, "line", mode="overwrite",
                 order=[F.col("word").asc()])
@@ -121,15 +135,14 @@ def flow_sum_job(spark: SparkSession, input_dir: str, output_dir: str,
     ``quarantine_dir`` with their reason, or with ``on_error="fail"`` the first one
     fails the job before any output folder is created."""
     _check_paths(spark, output_dir, [input_dir], must_be_new=True)
+    quarantine_dir = _quarantine_dir(spark, quarantine_dir, output_dir, [input_dir], on_error)
     raw = read_lines_with_file(spark, input_dir).select(F.col("path").alias("log_file"), "line")
     parsed = flow.parse_flow(raw, keep_empty=keep_empty)
     if on_error == "fail":
         bad = parsed.where("NOT valid").select("log_file", "line").limit(1).collect()
         if bad:
             raise InvalidInputLine(f"invalid log line in {bad[0]['log_file']}: {bad[0]['line']!r}")
-    elif on_error != "skip":
-        raise ValueError("on_error must be 'skip' or 'fail'")
-    totals = flow.sum_traffic(parsed.where("valid"), ["phone"], ansi_enabled(spark))
+    totals = flow.sum_traffic(parsed.where("valid"), ["phone"])
     write_lines(totals, output_dir, tab_joined("phone", "up_flow", "down_flow", "total_flow"),
                 mode="error", order=[F.col("phone").asc()])
     if quarantine_dir is not None:

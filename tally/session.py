@@ -69,7 +69,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root, for one run's files."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ansi_enabled(spark: SparkSession) -> bool:
-    return str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"

@@ -1,4 +1,4 @@
-"""File-system calls through Hadoop's FileSystem, so that paths on any cluster store work."""
+"""File-system calls through the file-system client that Spark uses, so that paths on any cluster store work."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def replace_pointer(spark: SparkSession, path: str, text: str) -> None:
     fs = _fs(spark, path)
     target = _path(spark, path)
     if fs.exists(target):
-        # Hadoop's rename does not overwrite; FileContext's rename with OVERWRITE does.
+        # A plain rename does not overwrite; FileContext's rename with OVERWRITE does.
         jvm = spark.sparkContext._jvm
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
             target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.numbers import checked_sum, floor_div
+from tally.functions.numbers import checked_sum, checked_total, floor_div
 from tally.operators import corpus, flow, index
 from tally.operators.counts import count_by
 from tally.operators.stopwords import remove_stopwords
@@ -109,20 +109,22 @@ def day_totals_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_dir, DAY_TOTALS_SCHEMA, ["phone", "day"], partition_col="day")
 
 
-def merge_flow_days(spark: SparkSession, table_dir: str, raw: DataFrame, ansi: bool = True) -> None:
+def merge_flow_days(spark: SparkSession, table_dir: str, raw: DataFrame) -> None:
     """Merge log rows ``(log_file, offset, arrived, line)`` of whole landing days.
 
     Each day (UTC date of ``arrived``) present in ``raw`` replaces that day's stored
-    per-phone totals, so re-running a day never adds it twice.
+    per-phone totals, so re-running a day never adds it twice, and a day that comes back
+    without a valid line loses its totals.
     """
     day_ms = floor_div(F.unix_micros("arrived"), 86_400_000_000)
-    lines = flow.valid_lines(raw.withColumn("day", F.date_from_unix_date(day_ms.cast("int"))),
+    raw = raw.withColumn("day", F.date_from_unix_date(day_ms.cast("int")))
+    lines = flow.valid_lines(raw,
                              columns=["phone", "day", "up_flow", "down_flow"])
-    sums = lines.groupBy("phone", "day").agg(checked_sum("up_flow", ansi).alias("up_flow"),
-                                             checked_sum("down_flow", ansi).alias("down_flow"))
+    sums = lines.groupBy("phone", "day").agg(checked_sum("up_flow").alias("up_flow"),
+                                             checked_sum("down_flow").alias("down_flow"))
     day_totals_table(spark, table_dir).merge(
-        sums.withColumn("total_flow", F.col("up_flow") + F.col("down_flow")),
-        replace_partitions=True)
+        sums.withColumn("total_flow", checked_total("up_flow", "down_flow")), replace_partitions=True,
+        replaced_keys=raw.select(F.lit(None).cast("string").alias("phone"), "day").distinct())
 
 
 def read_day_totals(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str,
     # Since Spark 3.4 a stateful operator drops late rows by the previous batch's
     # watermark, so that chained stateful operators agree. This job has one, and its
     # rule is the current batch's watermark, which this setting restores.
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    # A stream keeps the settings it was started with, so the session gets its own back.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
     parsed = flow.parse_flow(log_stream(spark, log_dir, max_files_per_trigger)).where("used")
     events = parsed.select(flow.millis_to_timestamp(F.col("event_ms")).alias("event_time"),
                            "phone", "up_flow", "down_flow").where(F.col("event_time").isNotNull())
@@ -101,7 +103,11 @@ def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str,
                           "lines")
     writer = (rows.writeStream.format("parquet").outputMode("append").option("path", output_dir)
               .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now).start()
+    spark.conf.set(setting, "false")
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:

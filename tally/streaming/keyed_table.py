@@ -68,8 +68,8 @@ class KeyedTable:
         By default each key of ``updates`` replaces every current row with that key
         (all rows of a key are swapped together, so a key may hold several rows);
         ``replaced_keys`` names further keys whose rows go even if ``updates`` has none
-        for them. With ``replace_partitions`` every partition that ``updates`` touches
-        is replaced wholesale by its rows in ``updates``.
+        for them. With ``replace_partitions`` every partition that ``updates`` or
+        ``replaced_keys`` touches is replaced wholesale by its rows in ``updates``.
         """
         updates = updates.select(*[F.col(c) for c in self._columns()])
         staged = self._with_partition(updates)
@@ -98,7 +98,11 @@ class KeyedTable:
         new_rows.write.mode("error").partitionBy(part).parquet(target)
         parts = dict(old_parts)
         for p in touched:
-            parts[p] = f"{folder}/{part}={p}"
+            # Spark writes no folder for a partition that has lost all its rows.
+            if fs.exists(self.spark, f"{target}/{part}={p}"):
+                parts[p] = f"{folder}/{part}={p}"
+            else:
+                parts.pop(p, None)
         fs.mkdirs(self.spark, self.path)
         fs.replace_pointer(self.spark, f"{self.path}/{MANIFEST}",
                            json.dumps({"version": version, "parts": parts}, sort_keys=True))
