@@ -58,14 +58,18 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _above_255(number: Column) -> Column:
+    digits = F.ltrim(number, F.lit("0"))
+    return (F.length(digits) > 3) | (F.lpad(digits, 3, "0") > "255")
+
+
 def _fixed(text: Column) -> dict[str, Column]:
     """The valid matches of each fixed pattern; a cheap test spares most texts the search."""
     none = F.array().cast(_SPAN)
     return {
         "email": F.when(text.contains("@"), matches(text, EMAIL)).otherwise(none),
-        "ip": F.when(text.rlike(r"[0-9]\.[0-9]"), F.filter(matches(text, IP), lambda m: ~F.exists(
-            F.split(m["value"], r"\."), lambda part: F.length(F.ltrim(F.lit("0"), part)).__gt__(3)
-            | (F.lpad(F.ltrim(F.lit("0"), part), 3, "0") > "255")))).otherwise(none),
+        "ip": F.when(text.rlike(r"[0-9]\.[0-9]"), F.filter(
+            matches(text, IP), lambda m: ~F.exists(F.split(m["value"], r"\."), _above_255))).otherwise(none),
         "card": F.when(text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}"), F.filter(
             matches(text, CARD), lambda m: F.call_function("luhn_check", _digits(m["value"])))).otherwise(none),
         "phone": F.when(text.contains("+"), F.filter(
