@@ -33,8 +33,8 @@ PREFIXES = (1, 3)
 SLOTS = 1 << 12
 """Prefixes are counted in this many slots per length."""
 
-GROUP_SUFFIXES = 750_000
-"""Suffixes that one group may hold: below 60 MB while its tree is built."""
+GROUP_SUFFIXES = 1_500_000
+"""Suffixes that one group may hold: below 110 MB while its tree is built."""
 
 def _suffixes(texts: pa.Array, width: int):
     """All suffixes of at least ``width`` words: path hash, prefix slots, text, word number."""
