@@ -9,11 +9,12 @@ are candidates, and a link counts only after both full sets have been compared.
 Inputs that may be skewed stay distributed:
 
 * Copies with equal sets become one class before any pair is formed.
-* Inside a band, documents are compared with one of them, then with another. What these
-  links have joined is never compared again, so a large group of near copies costs a few
-  comparisons per copy. After a few rounds, the documents outside a band's main component
-  are compared with all others of the band. Every pair of a band is then either compared or
-  in one component; no band is cut off.
+* Inside a band, documents are compared with one of them, which then leaves the band, then
+  with another. What these links have joined is never compared again, so a large group of near
+  copies costs a few comparisons per copy.
+* After a few rounds, the documents outside a band's main component are compared with all
+  others that are left, in blocks of bounded size inside a task, which returns at most one row
+  a document. Every pair of a band is then either compared or in one component; no band is cut off.
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ ROWS_PER_BAND = 4
 BANDS = 32
 """A pair at a similarity of 0.75 shares no band with a probability of about 5 in a million."""
 
-STAR_ROUNDS = 5
+STAR_ROUNDS = 3
 """Rounds in which a band's documents are compared with a single one."""
 
+BLOCK_DOCUMENTS = 2048
+BLOCK_SHINGLES = 1 << 21
+"""What one side of a block holds at most on average: 16 MB of shingles."""
+
 ESTIMATE_MARGIN = 0.17
 """Candidates whose 128 coordinates agree this far below the threshold are not compared in
 full: a true link is more than 4.4 standard deviations above that."""
@@ -176,6 +181,77 @@ def _compare(pairs: DataFrame, reps: DataFrame, sets: DataFrame, percent: int) -
             .select("a", "b", "set_a", "set_b").mapInArrow(_linked(percent), "a long, b long"))
 
 
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right`` (positions in ``sets``)."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = uses > 1
+    number = np.cumsum(common) - 1
+    keep = common[column]
+    owner, column = owner[keep], number[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(left), len(right)))
+    step = max(1, (1 << 22) // len(sets))
+    for first in range(0, int(common.sum()), step):
+        a, b = np.searchsorted(column, [first, first + step])
+        holds = np.zeros((len(sets), step), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        both += holds[left] @ holds[right].T
+    return both
+
+
+def _joined(percent: int):
+    """Compares the outsiders of a block with its other side, on full sets.
+
+    Returns (a, b) for each document that a link has brought to a smaller component b.
+    """
+    def join(block: pa.Table) -> pa.Table:
+        outside = block.column("outside").to_numpy()
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        ids, component = (block.column(c).to_numpy() for c in ("id", "component"))
+        label = component.copy()
+        if len(left) and len(right):
+            sets = [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            both = _shared(sets, left, right)
+            linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+            a, b = np.nonzero(linked)
+            a, b = left[a], right[b]
+            while (label[a] != label[b]).any():
+                np.minimum.at(label, a, label[b])
+                np.minimum.at(label, b, label[a])
+        moved = label != component
+        return pa.table({"a": ids[moved], "b": label[moved]})
+    return join
+
+
+def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents outside each band's main component and all of the band.
+
+    ``members`` holds (band, id, component, main). Outsiders and members are dealt into parts,
+    and every part of the one meets every part of the other in a group of its own.
+    """
+    sized = members.join(sets, "id").withColumn("outsider", F.expr("component <> main"))
+
+    def parts(which) -> F.Column:
+        shingles = F.sum(F.when(which, F.length("shingles") / 8))
+        return F.greatest(F.lit(1), F.ceil(F.count_if(which) / BLOCK_DOCUMENTS), F.ceil(shingles / BLOCK_SHINGLES))
+
+    plan = sized.groupBy("band").agg(parts(F.col("outsider")).alias("left_parts"), parts(F.lit(True)).alias("right_parts"))
+    dealt = sized.join(plan, "band")
+
+    def side(outside: bool) -> DataFrame:
+        own, other = ("left", "right") if outside else ("right", "left")
+        return (dealt.where("outsider" if outside else "true")
+                .withColumn(own, F.expr(f"pmod(xxhash64(id), {own}_parts)"))
+                .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}_parts - 1L)")))
+                .select("band", "left", "right", F.lit(outside).alias("outside"), "id", "component", "shingles"))
+
+    return (side(True).unionByName(side(False)).groupBy("band", "left", "right")
+            .applyInArrow(_joined(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Groups of documents linked by 100 * intersection >= ``percent`` * union.
 
@@ -207,20 +283,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     for turn in range(STAR_ROUNDS + 1):
         placed = active.select("band", "id").join(labels, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        main = F.mode("component") if turn == STAR_ROUNDS else F.lit(None).cast("long")
         still_open = placed.groupBy("band").agg(
-            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("star"), main.alias("main"),
+            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("star"), F.mode("component").alias("main"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").drop("low", "high")
         active = saved(placed.join(still_open, "band"), "bands")
         if active.isEmpty():
             break
-        chosen = F.col("id") == F.col("star") if turn < STAR_ROUNDS else F.col("component") != F.col("main")
-        pivots = active.where(chosen).select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
-        pairs = (active.join(pivots, "band").where("component <> component_a")
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        links = _compare(pairs, reps, sets, percent).unionByName(
-            labels.select(F.col("component").alias("a"), F.col("id").alias("b")))
-        labels = components(links)
+        if turn < STAR_ROUNDS:
+            stars = active.where("id = star").select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
+            pairs = (active.join(stars, "band").where("component <> component_a")
+                     .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+            links = _compare(pairs, reps, sets, percent)
+            active = active.where("id <> star")
+        else:
+            links = _compare_blocks(active, sets, percent)
+        labels = components(links.unionByName(labels.select(F.col("component").alias("a"), F.col("id").alias("b"))))
 
     groups = classes.join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return (sketches.select("doc_id", *key).join(groups, key, "left")
