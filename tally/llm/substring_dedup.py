@@ -163,9 +163,10 @@ def _sender(width: int, first: np.ndarray, ways: np.ndarray):
                             _pack(np.diff(cuts)[:len(who)].astype(np.uint32)), _pack(place[chosen].astype(np.uint32))]
 
                 out = []
-                for g in np.union1d(group[single], group[known]):
-                    a, b = np.searchsorted(group[single], [g, g + 1])
-                    c, d = np.searchsorted(group[known], [g, g + 1])
+                single_groups, known_groups = group[single], group[known]
+                for g in np.union1d(single_groups, known_groups):
+                    a, b = np.searchsorted(single_groups, [g, g + 1])
+                    c, d = np.searchsorted(known_groups, [g, g + 1])
                     sent = (_pack(paths[x], steps=False, width=PATH_BYTES) for x in (single[a:b], known[c:d]))
                     out.append([int(g), number, *sent, *packed(single[a:b])])
                 marked = np.flatnonzero(repeated)
