@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import scratch_path
+
 
 def count_by(df: DataFrame, keys: list[str], out: str = "cnt") -> DataFrame:
     """Occurrences of each key combination, as BIGINT."""
@@ -22,28 +24,26 @@ def at_least(df: DataFrame, min_count: int, col: str = "cnt") -> DataFrame:
 
 
 def rank_by_count(counts: DataFrame, count_col: str = "cnt", key_col: str = "word",
-                  rank_col: str = "rank", prefix_chars: int = 2) -> DataFrame:
+                  rank_col: str = "rank") -> DataFrame:
     """Dense 1-based position of each row ordered by count descending, then key ascending.
 
-    A window with no partition would put the whole vocabulary into one task. Instead
-    rows are grouped by (count, first characters of the key): a group's start is the
-    number of rows in groups ordered before it, taken from a small table with one row
-    per group, and each row adds its position inside its group. Truncating the key
-    keeps its order, so the groups follow the total order. The largest group is the
-    share of words of one count that begin with the same characters, not the whole
-    vocabulary.
+    A window with no partition would put the whole vocabulary into one task. Instead the
+    rows are sorted in ranges and written below the shared checkpoint folder with their
+    range and their place in it. A row's rank is its place plus the sizes of the ranges
+    before its own, which are one small row per range.
     """
-    bucket = F.substring(F.col(key_col), 1, prefix_chars)
-    keyed = counts.withColumn("_bucket", bucket)
-    groups = keyed.groupBy(count_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy(F.col(count_col).desc(), F.col("_bucket").asc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = groups.select(count_col, "_bucket",
-                           F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_start"))
-    inner = Window.partitionBy(count_col, "_bucket").orderBy(F.col(key_col).asc())
-    return (keyed.join(starts, [count_col, "_bucket"])
-            .withColumn(rank_col, (F.col("_start") + F.row_number().over(inner)).cast("bigint"))
-            .drop("_bucket", "_start"))
+    spark = counts.sparkSession
+    path = scratch_path(spark, "ranking")
+    in_order = counts.orderBy(F.col(count_col).desc(), F.col(key_col).asc())
+    in_order.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    placed = (spark.read.parquet(path).withColumn("_range", F.shiftright("_id", 33))
+              .withColumn("_place", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    return (placed.join(F.broadcast(starts), "_range")
+            .withColumn(rank_col, (F.col("_start") + F.col("_place") + 1).cast("bigint"))
+            .drop("_id", "_range", "_place", "_start"))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -57,21 +57,12 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    salt_col: str | None = None, salt_buckets: int = 16,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1; exact.
 
-    A hot group (one document with a large vocabulary, one phone with many hosts)
-    would otherwise be ranked in one task. The rows of a group are first split into
-    ``salt_buckets`` parts by a hash of ``salt_col``; each part keeps only its own top
-    ``k``, and the final ranking runs over at most ``k * salt_buckets`` candidates per
-    group. The group's true top ``k`` is always among the candidates.
+    Spark cuts each group to its first ``k`` rows within every task before the shuffle
+    (``WindowGroupLimit``), so a hot group sends at most ``k`` rows a task.
     """
-    if salt_col is not None and salt_buckets > 1:
-        salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets)))
-        first = Window.partitionBy(*group, "_salt").orderBy(*order)
-        df = (salted.withColumn("_r", F.row_number().over(first))
-              .where(F.col("_r") <= k).drop("_r", "_salt"))
     final = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(final).cast("bigint"))
             .where(F.col(rank_col) <= k))

@@ -60,7 +60,8 @@ def parse_flow(df: DataFrame, keep_empty: bool = False, line_col: str = "line",
     time is one too).
     """
     fields = split_fields(line_col, keep_empty)
-    staged = df.withColumn("_f", fields)
+    # A filter on the fields is not moved below an explode, where it would split the line anew.
+    staged = df.select("*", F.explode(F.array(fields)).alias("_f"))
     f = F.col("_f")
     parsed = staged.select(
         *df.columns,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.counts import top_k
@@ -29,12 +29,13 @@ def document_count(counts: DataFrame) -> Column:
 def tf_idf(counts: DataFrame) -> DataFrame:
     """``(word, doc, cnt, df, tfidf)`` with tfidf = cnt * ln(N / df).
 
-    df is a count over a window partitioned by word, so the term counts are shuffled
-    once more by word rather than aggregated and joined back.
+    df is aggregated by word and joined back, so that a word found in most documents is
+    counted in every task and its join can be broadcast or split by adaptive execution.
+    Like ``document_count`` it reads ``cnt``, which lets Spark reuse the term counts.
     """
     n_docs = document_count(counts)
-    with_df = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
-    return with_df.withColumn("tfidf", F.col("cnt") * F.ln(n_docs / F.col("df")))
+    df = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("df"))
+    return counts.join(df, "word").withColumn("tfidf", F.col("cnt") * F.ln(n_docs / F.col("df")))
 
 
 def query_terms(spark: SparkSession, query: str, stop_words: DataFrame | None,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,61 +32,19 @@ def approx_quantiles(df: DataFrame, col: str, qs: list[float],
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"), col)
 
 
-def frequent_items(tokens: DataFrame, token_col: str, capacity: int) -> DataFrame:
-    """Misra-Gries summaries: ``(item, count, total)`` with at most ``capacity`` items per task.
-
-    Each task folds its token batches into one summary (counts per batch are taken by
-    pandas, vectorized) and emits it with the number of tokens it saw. A counter
-    underestimates its item by at most (tokens seen) / (capacity + 1), and summaries
-    merge by adding counters and cutting again, which keeps that bound.
-    """
-
-    def cut_to_capacity(counts: pd.Series) -> pd.Series:
-        """Keep at most ``capacity`` counters: subtract the next-largest count from all."""
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            col = batch.column(0).to_pandas()
-            total += len(col)
-            summary = cut_to_capacity(
-                summary.add(col.value_counts(), fill_value=0).astype("int64"))
-        items = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values})
-        marker = pd.DataFrame({"item": [None], "count": [0]})
-        out = pd.concat([items, marker], ignore_index=True)
-        out["total"] = [0] * len(items) + [total]
-        yield pa.RecordBatch.from_pandas(out, schema=pa.schema(
-            [("item", pa.string()), ("count", pa.int64()), ("total", pa.int64())]),
-            preserve_index=False)
-
-    return tokens.select(token_col).mapInArrow(summarize, "item string, count bigint, total bigint")
-
-
 def heavy_hitters(tokens: DataFrame, token_col: str = "token", share: float = 0.01,
                   error: float = 0.0005) -> DataFrame:
     """``(word, est_cnt)`` for items holding at least ``share`` of all tokens.
 
-    Per-task Misra-Gries summaries with capacity ``1 / error`` are merged by adding
-    counters and subtracting the (capacity + 1)-th largest sum. The estimates are then
-    at most ``error * T`` below the exact counts (T the number of tokens) and never
-    above, so reporting estimates of at least ``(share - error) * T`` finds every item
+    One pass: every task keeps a frequent-items sketch of bounded size, and the sketches
+    are merged. Estimates are within ``error * T`` of the exact counts (T the number of
+    tokens), so reporting estimates of at least ``(share - error) * T`` finds every item
     with ``share * T`` occurrences and none below ``(share - 2 * error) * T``.
     """
-    capacity = int(1 / error)
-    summaries = frequent_items(tokens, token_col, capacity)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"),
-                                           F.sum("total").alias("total"))
-    total = merged.agg(F.sum("total")).scalar()
-    counters = merged.where(F.col("item").isNotNull())
-    cut = F.coalesce(
-        counters.orderBy(F.col("count").desc()).offset(capacity).limit(1).select("count").scalar(),
-        F.lit(0))
-    est = F.col("count") - cut
-    return counters.where(est >= F.lit(share - error) * total).select(
-        F.col("item").alias("word"), est.cast("double").alias("est_cnt"))
+    tracked = math.ceil(3.5 / error)  # the sketch's error is at most 3.5 * T over its size
+    reported = math.ceil(1 / (share - 2 * error))
+    found = tokens.agg(F.expr(f"approx_top_k({token_col}, {reported}, {tracked})").alias("top"),
+                       F.count(token_col).alias("total"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("count") >= F.lit(share - error) * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_cnt")))

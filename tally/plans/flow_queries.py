@@ -221,8 +221,7 @@ def flow_phone_top_hosts(spark: SparkSession, root: str, k: int = 3) -> DataFram
     lines_ = _valid(spark, root, keep_empty=True, columns=["phone", "host", "up_flow", "down_flow"])
     per_host = flow.sum_traffic(lines_.where(F.col("host") != ""), ["phone", "host"])
     best = counts.top_k_per_group(per_host, ["phone"],
-                                  [F.col("total_flow").desc(), F.col("host").asc()], k,
-                                  salt_col="host")
+                                  [F.col("total_flow").desc(), F.col("host").asc()], k)
     return best.select("phone", "rank", "host", "total_flow")
 
 
@@ -241,7 +240,7 @@ def flow_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Data
 
 def approx_distinct_hosts_per_phone(spark: SparkSession, root: str) -> DataFrame:
     """``(phone, hosts)``: estimated number of different non-empty hosts per phone."""
-    lines_ = _valid(spark, root, keep_empty=True, columns=["phone", "host"])
+    lines_ = flow.valid_lines(raw_log(spark, root), keep_empty=True, dedupe=False, columns=["phone", "host"])
     return sketches.approx_distinct(lines_.where(F.col("host") != ""), ["phone"], "host", "hosts")
 
 

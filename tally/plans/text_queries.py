@@ -158,7 +158,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
 def top_words_per_document(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(doc, rank, word, cnt)``: each document's ``k`` most frequent words."""
     best = counts.top_k_per_group(term_counts(spark, root), ["doc"],
-                                  [F.col("cnt").desc(), F.col("word").asc()], k, salt_col="word")
+                                  [F.col("cnt").desc(), F.col("word").asc()], k)
     return best.select("doc", "rank", "word", "cnt")
 
 
@@ -286,7 +286,9 @@ def word_count_by_collection(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """``(doc, distinct_words)``: estimated vocabulary size per document."""
-    toks = kept_tokens(spark, root, drop_stop_words=False, keep=["doc"])
+    # Copies of a line cannot change a distinct count, so they are not removed first.
+    every = corpus.with_doc(corpus.corpus_lines(read_table(spark, root, "corpus_lines"), dedupe=False))
+    toks = explode_tokens(every, mode="punct", keep=["doc"], out="token")
     return sketches.approx_distinct(toks, ["doc"], "token", "distinct_words")
 
 
@@ -303,9 +305,14 @@ def zipf_exponent(spark: SparkSession, root: str, max_words: int = 1000) -> Data
 
 def sampled_word_frequency(spark: SparkSession, root: str, fraction: float = 0.01,
                            seed: int = 7) -> DataFrame:
-    """``(word, sample_cnt, est_cnt)``: counts over a Bernoulli sample of about
-    ``fraction`` of the lines, scaled up by ``1 / fraction``."""
-    sample = lines(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """``(word, sample_cnt, est_cnt)``: counts over a random sample of about ``fraction``
+    of the lines, scaled up by ``1 / fraction``.
+
+    A seeded hash of a line's place chooses it before the lines are shuffled. All copies
+    of a line are chosen alike, and the sample does not depend on partitioning."""
+    draw = F.pmod(F.xxhash64("path", "offset", F.lit(seed)), F.lit(1_000_000))
+    chosen = read_table(spark, root, "corpus_lines").where(draw < F.lit(fraction * 1_000_000))
+    sample = corpus.corpus_lines(chosen)
     toks = remove_stopwords(explode_tokens(sample, mode="punct", keep=[], out="token"),
                             stop_words(spark, root))
     cnt = counts.count_by(toks, ["token"], "sample_cnt").withColumnRenamed("token", "word")

@@ -35,12 +35,14 @@ def test_distinct_hosts_within_five_percent(spark, root):
     assert all(abs(est[p] - exact[p]) <= 0.05 * exact[p] for p in exact)
 
 
-def test_heavy_hitters_against_exact_counts(spark, root):
+@pytest.mark.parametrize("share", [0.01, 0.002])
+def test_heavy_hitters_against_exact_counts(spark, root, share):
     exact = {r["word"]: r["cnt"] for r in text_queries.word_frequency_counts(spark, root).collect()}
     total = sum(exact.values())
-    got = {r["word"]: r["est_cnt"] for r in text_queries.approx_heavy_hitters(spark, root).collect()}
-    assert {w for w, c in exact.items() if c >= 0.01 * total} <= set(got)
-    assert all(exact[w] >= 0.009 * total for w in got)
+    got = {r["word"]: r["est_cnt"] for r in text_queries.approx_heavy_hitters(spark, root, share).collect()}
+    assert got or share == 0.01
+    assert {w for w, c in exact.items() if c >= share * total} <= set(got)
+    assert all(exact[w] >= (share - 0.001) * total for w in got)
     assert all(abs(got[w] - exact[w]) <= 0.001 * total for w in got)
 
 

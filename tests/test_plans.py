@@ -24,7 +24,7 @@ def root(data_root):
 
 CORE = {
     "word_count": text_queries.word_count,
-    "word_frequency": text_queries.word_frequency,
+    "word_frequency": text_queries.word_frequency_counts,  # the ranking reads these counts back
     "term_doc_counts": text_queries.term_doc_counts,
     "inverted_index": text_queries.inverted_index,
     "postings_from_counts": saved_count_queries.postings_from_counts,
@@ -84,3 +84,26 @@ def test_phrase_matching_splits_each_line_once(spark, root):
     # over token positions.
     plan = plan_text(text_queries.phrase_search(spark, root))
     assert "lambdafunction" not in plan and "regexp_extract_all" in plan, plan
+
+
+def test_log_lines_are_split_once(spark, root):
+    plan = plan_text(flow_queries.flow_sum(spark, root))
+    assert plan.count("split(line") == 1, plan
+
+
+@pytest.mark.parametrize("query", [text_queries.top_words_per_document, flow_queries.flow_phone_top_hosts])
+def test_groups_are_cut_before_the_shuffle(spark, root, query):
+    plan = plan_text(query(spark, root))
+    assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+@pytest.mark.parametrize("query", [text_queries.tf_idf, text_queries.word_frequency])
+def test_no_window_over_words(spark, root, query):
+    plan = plan_text(query(spark, root))
+    windows = [line for line in plan.splitlines() if "Window " in line]
+    assert all("_range" in line for line in windows), plan
+
+
+def test_heavy_hitters_take_one_pass_without_python(spark, root):
+    plan = plan_text(text_queries.approx_heavy_hitters(spark, root))
+    assert plan.count("corpus_lines.parquet") <= 1 and not any(node in plan for node in PYTHON_NODES), plan

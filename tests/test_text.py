@@ -129,7 +129,7 @@ def test_rank_by_count_matches_a_full_sort(spark):
              for _ in range(400)]
     data = {w: c for w, c in words}
     df = spark.createDataFrame(list(data.items()), "word string, cnt bigint").repartition(5)
-    got = rows(counts.rank_by_count(df, prefix_chars=1).orderBy("rank"), "rank", "word")
+    got = rows(counts.rank_by_count(df).orderBy("rank"), "rank", "word")
     expected = sorted(data.items(), key=lambda kv: (-kv[1], kv[0].encode()))
     assert got == [(i + 1, w) for i, (w, _) in enumerate(expected)]
 
@@ -142,8 +142,7 @@ def test_top_k_per_group_matches_brute_force(spark):
     data = [("hot", f"w{i}", rnd.randint(1, 30)) for i in range(500)]
     data += [(f"g{g}", f"w{i}", rnd.randint(1, 3)) for g in range(20) for i in range(rnd.randint(1, 5))]
     df = spark.createDataFrame(data, "doc string, word string, cnt bigint")
-    got = rows(counts.top_k_per_group(df, ["doc"], [F.col("cnt").desc(), F.col("word").asc()], 10,
-                                      salt_col="word", salt_buckets=8), "doc", "rank", "word")
+    got = rows(counts.top_k_per_group(df, ["doc"], [F.col("cnt").desc(), F.col("word").asc()], 10), "doc", "rank", "word")
     expected = []
     for doc in sorted({d for d, _, _ in data}):
         items = sorted([(w, c) for d, w, c in data if d == doc], key=lambda x: (-x[1], x[0]))
