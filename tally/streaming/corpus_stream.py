@@ -79,7 +79,7 @@ def read_word_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 
 
 def index_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, table_dir, INDEX_SCHEMA, ["path"], buckets=32)
+    return KeyedTable(spark, table_dir, INDEX_SCHEMA, ["path"])
 
 
 def merge_index_batch(spark: SparkSession, table_dir: str, delivery: DataFrame,
@@ -106,7 +106,7 @@ def read_index(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def day_totals_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, table_dir, DAY_TOTALS_SCHEMA, ["phone", "day"], partition_col="day")
+    return KeyedTable(spark, table_dir, DAY_TOTALS_SCHEMA, ["day"])
 
 
 def merge_flow_days(spark: SparkSession, table_dir: str, raw: DataFrame) -> None:
@@ -123,8 +123,8 @@ def merge_flow_days(spark: SparkSession, table_dir: str, raw: DataFrame) -> None
     sums = lines.groupBy("phone", "day").agg(checked_sum("up_flow").alias("up_flow"),
                                              checked_sum("down_flow").alias("down_flow"))
     day_totals_table(spark, table_dir).merge(
-        sums.withColumn("total_flow", checked_total("up_flow", "down_flow")), replace_partitions=True,
-        replaced_keys=raw.select(F.lit(None).cast("string").alias("phone"), "day").distinct())
+        sums.withColumn("total_flow", checked_total("up_flow", "down_flow")),
+        replaced_keys=raw.select("day"))
 
 
 def read_day_totals(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """A keyed Parquet table that takes atomic, idempotent merges.
 
-Rows live in Parquet folders, one per partition value (a day, or a hash bucket of the
-key). A small manifest names the folder that holds each partition's current rows; a
-merge writes the new rows of the partitions it touches into fresh folders and then
-replaces the manifest in one rename. A merge that stops half-way leaves the manifest,
-and so the table, as it was; running the same merge again gives the same table.
+Every merge adds one layer: a folder with the new rows and one with the keys they replace.
+A key's rows are those of the newest layer that names the key, so a merge writes in
+proportion to what it delivers, not to what is stored. A small manifest lists the layers
+and is replaced in one rename. A merge that stops half-way leaves the manifest, and so the
+table, as it was; running the same merge again gives the same table.
 """
 
 from __future__ import annotations
@@ -19,93 +19,74 @@ from tally.sources import fs
 
 MANIFEST = "_manifest.json"
 
+MAX_LAYERS = 16
+"""A merge that would leave more layers than this writes all current rows as a single one."""
+
 
 class KeyedTable:
-    """A table keyed by ``keys`` and stored by ``partition_col``.
+    """Rows of ``schema`` under ``path``, replaced together by their values of ``keys``.
 
-    ``partition_col`` is either a column of the rows (``day``) or, with ``buckets``, a
-    hash bucket of the keys computed here, so that a merge rewrites only the buckets
-    its rows fall into.
+    A key may hold several rows: with the day as key, a merge replaces whole days. Rows
+    whose key is null are not kept. Folders of layers that a later merge has combined stay,
+    because a reader may still be using them; those that the manifest no longer names can be
+    deleted once no such reader is left.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str],
-                 partition_col: str | None = None, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
-        self.partition_col = partition_col or "_bucket"
-        self.bucketed = partition_col is None
-        self.buckets = buckets
-
-    # --- reading -------------------------------------------------------------------------
 
     def _manifest(self) -> dict:
         text = fs.read_small_text(self.spark, f"{self.path}/{MANIFEST}")
-        return json.loads(text) if text else {"version": 0, "parts": {}}
+        return json.loads(text) if text else {"version": 0, "layers": []}
 
     def read(self) -> DataFrame:
-        """The current rows (without the bucket column)."""
-        parts = self._manifest()["parts"]
-        folders = [f"{self.path}/{folder}" for folder in parts.values()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(*folders)
-        return df
-
-    # --- merging -------------------------------------------------------------------------
+        """The current rows."""
+        return self._rows(self._manifest()["layers"])
 
-    def _with_partition(self, df: DataFrame) -> DataFrame:
-        if self.bucketed:
-            return df.withColumn(self.partition_col,
-                                 F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string"))
-        return df.withColumn("_part", F.col(self.partition_col).cast("string"))
+    def _columns(self) -> list[str]:
+        return [f.split()[0] for f in self.schema.split(",")]
 
-    def _part_name(self) -> str:
-        return self.partition_col if self.bucketed else "_part"
+    def _rows(self, layers: list[str]) -> DataFrame:
+        if not layers:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, _layer bigint").parquet(
+            *[f"{self.path}/{layer}/rows" for layer in layers])
+        if len(layers) > 1:
+            newest = (self.spark.read.parquet(*[f"{self.path}/{layer}/keys" for layer in layers])
+                      .groupBy(*self.keys).agg(F.max("_layer").alias("_layer")))
+            stored = stored.join(newest, [*self.keys, "_layer"], "left_semi")
+        return stored.select(*self._columns())
+
+    def _write_layer(self, rows: DataFrame, replaced_keys: DataFrame | None, version: int) -> str | None:
+        """The folder of a new layer, or None if it names no key."""
+        layer = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/{layer}"
+        number = F.lit(version).cast("bigint").alias("_layer")
+        present = F.lit(True)
+        for key in self.keys:
+            present = present & F.col(key).isNotNull()
+        rows.where(present).select(*self._columns(), number).write.parquet(f"{target}/rows")
+        written = self.spark.read.schema(self.schema).parquet(f"{target}/rows")
+        keys = written.select(*self.keys)
+        if replaced_keys is not None:
+            keys = keys.unionByName(replaced_keys.where(present).select(*self.keys))
+        keys.distinct().select(*self.keys, number).write.parquet(f"{target}/keys")
+        return None if self.spark.read.parquet(f"{target}/keys").isEmpty() else layer
 
-    def merge(self, updates: DataFrame, replace_partitions: bool = False,
-              replaced_keys: DataFrame | None = None) -> None:
-        """Merge ``updates`` atomically.
+    def merge(self, updates: DataFrame, replaced_keys: DataFrame | None = None) -> None:
+        """Merge ``updates`` atomically: each of their keys replaces all current rows with it.
 
-        By default each key of ``updates`` replaces every current row with that key
-        (all rows of a key are swapped together, so a key may hold several rows);
-        ``replaced_keys`` names further keys whose rows go even if ``updates`` has none
-        for them. With ``replace_partitions`` every partition that ``updates`` or
-        ``replaced_keys`` touches is replaced wholesale by its rows in ``updates``.
+        ``replaced_keys`` names further keys whose rows go even if ``updates`` has none for them.
         """
-        updates = updates.select(*[F.col(c) for c in self._columns()])
-        staged = self._with_partition(updates)
-        part = self._part_name()
-        gone = staged.select(*self.keys)
-        if replaced_keys is not None:
-            gone = gone.unionByName(replaced_keys.select(*self.keys))
-        gone = self._with_partition(gone.distinct())
-        # The touched partitions: at most the number of buckets or of distinct days.
-        touched = [r[0] for r in gone.select(part).distinct().collect()]
-        if not touched:
-            return
         manifest = self._manifest()
-        old_parts = manifest["parts"]
-        new_rows = staged
-        if not replace_partitions:
-            kept_folders = [f"{self.path}/{old_parts[p]}" for p in touched if p in old_parts]
-            if kept_folders:
-                old = self._with_partition(
-                    self.spark.read.schema(self.schema).parquet(*kept_folders))
-                survivors = old.join(gone.select(*self.keys), self.keys, "left_anti")
-                new_rows = survivors.unionByName(staged)
         version = int(manifest["version"]) + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/{folder}"
-        new_rows.write.mode("error").partitionBy(part).parquet(target)
-        parts = dict(old_parts)
-        for p in touched:
-            # Spark writes no folder for a partition that has lost all its rows.
-            if fs.exists(self.spark, f"{target}/{part}={p}"):
-                parts[p] = f"{folder}/{part}={p}"
-            else:
-                parts.pop(p, None)
-        fs.mkdirs(self.spark, self.path)
+        layer = self._write_layer(updates, replaced_keys, version)
+        if layer is None:
+            return
+        layers = [*manifest["layers"], layer]
+        if len(layers) > MAX_LAYERS:
+            version += 1
+            combined = self._write_layer(self._rows(layers), None, version)
+            layers = [combined] if combined else []
         fs.replace_pointer(self.spark, f"{self.path}/{MANIFEST}",
-                           json.dumps({"version": version, "parts": parts}, sort_keys=True))
-
-    def _columns(self) -> list[str]:
-        return [f.split()[0] for f in self.schema.split(",")]
+                           json.dumps({"version": version, "layers": layers}, sort_keys=True))

@@ -10,7 +10,7 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from tally.streaming import corpus_stream, flow_stream
-from tally.streaming.keyed_table import KeyedTable
+from tally.streaming.keyed_table import MAX_LAYERS, KeyedTable
 
 T = "\t"
 
@@ -35,7 +35,7 @@ BASE = 1772323200000  # 2026-03-01 00:00 UTC
 
 def test_keyed_table_merge_is_idempotent_and_atomic(spark, tmp_path):
     path = str(tmp_path / "table")
-    table = KeyedTable(spark, path, "k string, v bigint", ["k"], buckets=4)
+    table = KeyedTable(spark, path, "k string, v bigint", ["k"])
     table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"))
     update = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v bigint")
     table.merge(update)
@@ -63,11 +63,10 @@ def test_keyed_table_merge_is_idempotent_and_atomic(spark, tmp_path):
 
 def test_replacing_partitions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "days"), "k string, day string, v bigint",
-                       ["k", "day"], partition_col="day")
+                       ["day"])
     table.merge(spark.createDataFrame([("a", "d1", 1), ("b", "d1", 2), ("a", "d2", 3)],
-                                      "k string, day string, v bigint"), replace_partitions=True)
-    table.merge(spark.createDataFrame([("a", "d1", 10)], "k string, day string, v bigint"),
-                replace_partitions=True)
+                                      "k string, day string, v bigint"))
+    table.merge(spark.createDataFrame([("a", "d1", 10)], "k string, day string, v bigint"))
     assert sorted(rows(table.read())) == [("a", "d1", 10), ("a", "d2", 3)]
 
 
@@ -136,3 +135,25 @@ def test_day_merges_replace_a_day(spark, tmp_path):
     corpus_stream.merge_flow_days(spark, table, day1)
     assert rows(corpus_stream.read_day_totals(spark, table), "phone", "up_flow", "total_flow") == [
         ("p", 1, 2)]
+
+
+def test_keyed_table_combines_many_layers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "k string, v bigint", ["k"])
+    schema = "k string, v bigint"
+    expected = {}
+    for turn in range(MAX_LAYERS + 2):
+        table.merge(spark.createDataFrame([("every", turn), (f"k{turn % 5}", turn)], schema),
+                    replaced_keys=spark.createDataFrame([(f"k{(turn + 1) % 5}",)], "k string"))
+        expected |= {"every": turn, f"k{turn % 5}": turn}
+        expected.pop(f"k{(turn + 1) % 5}", None)
+    assert dict(rows(table.read())) == expected
+    assert len(table._manifest()["layers"]) == 2
+
+
+def test_keyed_table_merge_writes_only_its_delivery(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "k string, v bigint", ["k"])
+    table.merge(spark.range(5000).selectExpr("cast(id as string) k", "id v"))
+    table.merge(spark.createDataFrame([("7", -7)], "k string, v bigint"))
+    newest = table._manifest()["layers"][-1]
+    assert spark.read.parquet(f"{table.path}/{newest}/rows").count() == 1
+    assert table.read().count() == 5000 and rows(table.read().where("k = '7'")) == [("7", -7)]
