@@ -10,7 +10,7 @@ the placeholders correspond: one value in the item is always the same one in the
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +36,9 @@ FILTER_HASHES = 2_000_000
 """Up to this many benchmark windows (16 MB), documents drop all other windows before the
 join; beyond it, all windows are joined."""
 
+PLACES_AT_ONCE = 1 << 20
+"""Values compared at a time when the places of a document are tried, which bounds memory."""
+
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
          "meters metres kilometers kilometres miles feet inches grams kilograms pounds liters litres dollars euros "
          "cents percent degrees mph kmh kg/m w kw v a hz").split()
@@ -105,28 +108,58 @@ def _hasher(key: str, wanted: np.ndarray | None):
 
 def correspondence(document: str, item: str) -> tuple[int, int]:
     """Placeholders of the item that matching windows cover, and how many of them follow
-    one correspondence of values in both directions."""
+    one correspondence: equal values in the item are equal in the document.
+
+    A document can hold the same windows in many places. Every place is tried: a placeholder
+    takes its value from the match nearest to where it would stand in an unbroken copy there,
+    and the place with the best correspondence counts.
+    """
     low, counts, hashes, kind = templates(pa.array([document, item]))
-    values = low.to_pylist()
+    values = low.dictionary_encode().indices.to_numpy()
     found, starts = _windows(hashes, counts, kind)
-    places = defaultdict(list)
-    for window, start in zip(found.tolist(), starts.tolist()):
-        if start < counts[0]:
-            places[window].append(start)
-    votes: dict[int, Counter] = defaultdict(Counter)
-    for window, start in zip(found.tolist(), starts.tolist()):
-        if start >= counts[0]:
-            for there in places.get(window, ()):
-                for k in range(WIDTH):
-                    if kind[start + k]:
-                        votes[start + k][values[there + k]] += 1
-    seen = {slot: (values[slot], found_here.most_common(1)[0][0]) for slot, found_here in votes.items()}
-    forward, backward = defaultdict(Counter), defaultdict(Counter)
-    for a, b in seen.values():
-        forward[a][b] += 1
-        backward[b][a] += 1
-    agree = sum(forward[a].most_common(1)[0][0] == b and backward[b].most_common(1)[0][0] == a for a, b in seen.values())
-    return len(seen), agree
+    inside = starts < counts[0]
+    order = np.argsort(found[inside], kind="stable")
+    held, places = found[inside][order], starts[inside][order]
+    offsets = defaultdict(list)
+    for window, start in zip(found[~inside], starts[~inside].tolist()):
+        there = places[np.searchsorted(held, window):np.searchsorted(held, window, side="right")]
+        if len(there):
+            for slot in start + np.flatnonzero(kind[start:start + WIDTH]):
+                offsets[int(slot)].append(there - start)
+    if not offsets:
+        return 0, 0
+    near = {slot: np.unique(np.concatenate(found_here)) for slot, found_here in offsets.items()}
+    same = defaultdict(list)
+    for slot in near:
+        same[values[slot]].append(slot)
+    copies, best = np.unique(np.concatenate(list(near.values()))), 0
+    step = max(1, PLACES_AT_ONCE // len(near))
+    for at in range(0, len(copies), step):
+        if best == len(near):
+            break
+        block = copies[at:at + step]
+        agree = np.zeros(len(block), np.int64)
+        for slots in same.values():
+            agree += _most_common(np.sort([values[slot + _nearest(near[slot], block)] for slot in slots], axis=0))
+        best = max(best, int(agree.max()))
+    return len(near), best
+
+
+def _nearest(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each wanted number the nearest one in a sorted array."""
+    after = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+    before = (after - 1).clip(min=0)
+    return np.where(np.abs(known[before] - wanted) < np.abs(known[after] - wanted), known[before], known[after])
+
+
+def _most_common(ordered: np.ndarray) -> np.ndarray:
+    """How often the most common value of each column occurs; columns are sorted."""
+    run = np.ones(ordered.shape[1], np.int64)
+    longest = run
+    for above, row in zip(ordered, ordered[1:]):
+        run = np.where(row == above, run + 1, 1)
+        longest = np.maximum(longest, run)
+    return longest
 
 
 def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
