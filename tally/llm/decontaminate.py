@@ -5,6 +5,8 @@ typed placeholders, everything else is lower-cased without outer punctuation. Wi
 five template words are hashed and joined between documents and benchmark items. A document
 that holds half of an item's windows is a candidate, and counts as a leak if the values in
 the placeholders correspond: one value in the item is always the same one in the document.
+An item with fewer than two telling windows, such as a short sum, is also looked up by its
+whole wording, and a document with exactly these words is a leak.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours min
          "meters metres kilometers kilometres miles feet inches grams kilograms pounds liters litres dollars euros "
          "cents percent degrees mph kmh kg/m w kw v a hz").split()
 
+_ENDS = ".,:;!?()[]{}'\"«»“”‘’…¿¡"
+_FACTOR = 0x9E3779B97F4A7C15
 _TRIM = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»“”‘’…–—¿¡"
 _NUMBER = r"^[0-9][0-9.,:/]*(st|nd|rd|th)?$"
 _QUANTITY = rf"^[0-9][0-9.,]*({'|'.join(map(re.escape, UNITS))})$"
@@ -89,30 +93,105 @@ def _windows(hashes: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> tuple[
     return found[telling], starts[telling]
 
 
-def _hasher(key: str, wanted: np.ndarray | None):
-    """Distinct (key, window) rows; with ``wanted`` only the windows in that sorted array."""
+def _wording(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in lower case, each sign a word of its own, and their number."""
+    return words.split(pc.replace_substring_regex(pc.utf8_lower(texts), r"([^\p{L}\p{M}\p{N}\s])", r" \1 "))
+
+
+def _item_wording(texts: pa.Array) -> pa.Array:
+    """The wording of each item as a list, without punctuation at its ends."""
+    flat, counts = _wording(texts)
+    out, at, all_words = [], 0, flat.to_pylist()
+    for count in counts.tolist():
+        own = all_words[at:at + count]
+        at += count
+        telling = [k for k, w in enumerate(own) if w not in _ENDS]
+        own = own[telling[0]:telling[-1] + 1] if telling else []
+        out.append(own if any(w[0].isalnum() for w in own) else [])
+    return pa.array(out, pa.list_(pa.string()))
+
+
+def _runs(flat: pa.Array, counts: np.ndarray, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashes and first words of all runs of so many words in one text.
+
+    A run's hash is a difference of running sums, so its cost does not grow with the length.
+    """
+    n = len(flat)
+    ends = np.repeat(np.cumsum(counts), counts)
+    with np.errstate(over="ignore"):
+        def powers(factor: int) -> np.ndarray:
+            return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, factor, np.uint64)]))
+
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.codes(flat) * powers(_FACTOR)[:n])])
+        back = powers(pow(_FACTOR, -1, 1 << 64))
+        for length in lengths:
+            starts = np.flatnonzero(np.arange(n) + length <= ends)
+            yield words.mix((sums[starts + length] - sums[starts]) * back[starts] + np.uint64(length)), starts
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(item, window, length) rows; ``length`` is 0 but for hashes of a whole wording."""
+    for batch in batches:
+        for part in words.slices(batch):
+            _, counts, hashes, kind = templates(part.column("text"))
+            found, starts = _windows(hashes, counts, kind)
+            owner = np.repeat(np.arange(len(counts)), counts)[starts]
+            distinct = np.bincount(np.unique(np.stack([owner.astype(np.uint64), found]), axis=1)[0].astype(np.int64),
+                                   minlength=len(counts))
+            few = np.flatnonzero(distinct < 2)
+            wording = _item_wording(part.column("text").take(pa.array(few)))
+            sizes = pc.list_value_length(wording).to_numpy(zero_copy_only=False)
+            owners, windows, lengths = [owner], [found], [np.zeros(len(found), np.int64)]
+            wanted = np.unique(sizes[sizes > 0])
+            for length, (whole, at) in zip(wanted, _runs(wording.flatten(), sizes, wanted.tolist())):
+                own = np.repeat(np.arange(len(sizes)), sizes)[at]
+                exact = sizes[own] == length
+                owners.append(few[own[exact]])
+                windows.append(whole[exact])
+                lengths.append(np.full(exact.sum(), length))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("item_id").take(pa.array(np.concatenate(owners))),
+                 pa.array(np.concatenate(windows).view(np.int64)), pa.array(np.concatenate(lengths), pa.int64())],
+                ["item_id", "window", "length"])
+
+
+def _document_windows(wanted: np.ndarray | None, lengths: list[int]):
+    """(document, window) rows, also for runs of ``lengths`` words; with ``wanted`` only the
+    windows in that sorted array."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(part: pa.RecordBatch, found: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            if wanted is not None:
+                near = np.searchsorted(wanted, found).clip(max=max(len(wanted) - 1, 0))
+                hit = wanted[near] == found if len(wanted) else np.zeros(len(found), bool)
+                found, starts = found[hit], starts[hit]
+            owner = np.searchsorted(np.cumsum(counts), starts, side="right")
+            return pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner)), pa.array(found.view(np.int64))],
+                                              ["doc_id", "window"])
+
         for batch in batches:
             for part in words.slices(batch):
                 _, counts, hashes, kind = templates(part.column("text"))
-                found, starts = _windows(hashes, counts, kind)
-                owner = np.repeat(np.arange(len(counts)), counts)[starts]
-                if wanted is not None:
-                    near = np.searchsorted(wanted, found).clip(max=max(len(wanted) - 1, 0))
-                    hit = wanted[near] == found if len(wanted) else np.zeros(len(found), bool)
-                    found, owner = found[hit], owner[hit]
-                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(owner)), pa.array(found.view(np.int64))],
-                                                 [key, "window"])
+                yield rows(part, *_windows(hashes, counts, kind), counts)
+                if lengths:
+                    flat, counts = _wording(part.column("text"))
+                    for found, starts in _runs(flat, counts, lengths):
+                        yield rows(part, found, starts, counts)
     return hashed
 
 
+def holds_wording(document: str, item: str) -> bool:
+    """Whether the item's words and signs stand in the document one after another."""
+    own = _item_wording(pa.array([item]))[0].as_py()
+    return bool(own) and f" {' '.join(own)} " in f" {' '.join(_wording(pa.array([document]))[0].to_pylist())} "
+
+
 def correspondence(document: str, item: str) -> tuple[int, int]:
     """Placeholders of the item that matching windows cover, and how many of them follow
     one correspondence: equal values in the item are equal in the document.
 
     A document can hold the same windows in many places. Every place is tried: a placeholder
     takes its value from the match nearest to where it would stand in an unbroken copy there,
-    and the place with the best correspondence counts.
+    and the place with the best correspondence counts. In an exact copy all of them follow.
     """
     low, counts, hashes, kind = templates(pa.array([document, item]))
     values = low.dictionary_encode().indices.to_numpy()
@@ -142,7 +221,7 @@ def correspondence(document: str, item: str) -> tuple[int, int]:
         for slots in same.values():
             agree += _most_common(np.sort([values[slot + _nearest(near[slot], block)] for slot in slots], axis=0))
         best = max(best, int(agree.max()))
-    return len(near), best
+    return len(near), len(near) if best < len(near) and holds_wording(document, item) else best
 
 
 def _nearest(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -176,21 +255,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``
     (other columns are ignored). Returns ``doc_id``, ``item_id``, ``n_windows`` (distinct
-    windows of the item), ``n_matched`` (those in the document), ``n_slots`` (placeholders
+    windows of the item, and its whole wording if they are fewer than two), ``n_matched`` (those in the document), ``n_slots`` (placeholders
     they cover) and ``n_consistent``, one row per pair.
 
-    Null, empty and blank texts hold nothing and are held by nothing, like items with fewer
-    than five words. Rows without an id are ignored; rows that share one count as one text.
+    Null, empty and blank texts hold nothing and are held by nothing, like items without a
+    letter or digit. Rows without an id are ignored; rows that share one count as one text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
-    asked = saved(items.mapInArrow(_hasher("item_id", None), "item_id long, window long").distinct(), "benchmark")
+    asked = saved(items.mapInArrow(_item_windows, "item_id long, window long, length long").distinct(), "benchmark")
     sizes = asked.groupBy("item_id").agg(F.count("*").alias("n_windows"))
     known = asked.select("window").distinct()
     wanted = None
     if known.count() <= FILTER_HASHES:
         wanted = np.sort(known.toPandas()["window"].to_numpy(np.int64).view(np.uint64))
-    held = (texts.mapInArrow(_hasher("doc_id", wanted), "doc_id long, window long").distinct()
+    lengths = sorted(r.length for r in asked.where("length > 0").select("length").distinct().collect())
+    held = (texts.mapInArrow(_document_windows(wanted, lengths), "doc_id long, window long").distinct()
             .join(asked, "window").groupBy("doc_id", "item_id").agg(F.count("*").alias("n_matched"))
             .join(sizes, "item_id").where(F.col("n_matched") >= LEAST_SHARE * F.col("n_windows")))
     held = saved(held, "candidates")
