@@ -53,12 +53,13 @@ class WordIds:
     def __call__(self, names: list[str]) -> list[bytes]:
         """The ids of each word as packed 32-bit integers.
 
-        A stop or comma behind a letter is a token of its own, so ``word`` serves ``word,``.
+        A stop or comma behind an ASCII letter is a token of its own, so ``word`` serves
+        ``word,``. Other letters can end in a combining mark once normalised, which joins it.
         """
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        stems = [w[:-1] if w[-1] in ",." and w[-2:-1].isalpha() else w for w in names]
+        stems = [w[:-1] if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalpha() else w for w in names]
         fresh = list({w for w in [*stems, ",", "."] if w not in known})
         for w, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             known[w] = array("I", e.ids).tobytes()
