@@ -38,9 +38,10 @@ SENSITIVE_NAMES = {
 LEAST_SCORE = 0.6
 LEAST_LENGTH = 8
 
-_ASSIGNMENT = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*"""
-    r"""(?:"((?:[^"\\\n]|\\.){1,4000})"|'((?:[^'\\\n]|\\.){1,4000})'|([^\s"',;(){}\[\]]{1,4000}))""", re.ASCII)
+_TARGET = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?+[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+""", re.ASCII)
+_QUOTED = re.compile(r""""([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'""")
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]++""", re.ASCII)
+_NAME = re.compile(r"[A-Za-z_][\w.-]*+", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 _MAY_ASSIGN = r"""(?i)(pass|pwd|secret|token|key|credential|private|auth|bearer|signing|encryption)[\w.-]*["']?[ \t]*(:|=)"""
 _MAY_HOLD = rf"{_MAY_ASSIGN}|AKIA|[0-9a-f]{{32}}"
@@ -59,28 +60,51 @@ def name_sensitivity(name: str) -> float:
     return max((SENSITIVE_NAMES.get(p, 0.0) for p in parts + joined), default=0.0)
 
 
-def randomness(literal: str) -> float:
-    """From 0 for one repeated character to 1 for 4 bits a character or more."""
-    n = len(literal)
-    return min(1.0, -sum(c / n * math.log2(c / n) for c in Counter(literal).values()) / 4)
+def randomness(counts: Counter, n: int) -> float:
+    """From 0 for one repeated character to 1 for 4 bits a character or more, by the counts
+    of ``n`` characters."""
+    return min(1.0, -sum(c / n * math.log2(c / n) for c in counts.values()) / 4)
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """Start, end and score of every literal that an assignment gives to some name.
 
-    A bare value that is itself a name assigned earlier passes that literal on.
+    A bare value that is itself a name assigned earlier passes that literal on. Assignments
+    inside a bare value, as in ``config: DB_PWD=...``, count as well; their literals end
+    where that value ends, and of those that score enough only the longest is returned.
     """
     holds: dict[str, tuple[int, int]] = {}
     scores: dict[tuple[int, int], float] = {}
-    for m in _ASSIGNMENT.finditer(text):
-        name = m[1]
-        which = next(k for k in (2, 3, 4) if m[k] is not None)
-        span = m.span(which)
-        if which == 4:
-            span = holds.get(m[4].rstrip("."), span)
+    at = bare_end = 0
+    while m := _TARGET.search(text, at):
+        name, at = m[1], m.end()
+        if quoted := _QUOTED.match(text, at):
+            span, at = quoted.span(quoted.lastindex), quoted.end()
+            if span[0] == span[1]:
+                continue
+        else:
+            if at >= bare_end:
+                bare = _BARE.match(text, at)
+                if not bare:
+                    continue
+                bare_end = bare.end()
+            span = (at, bare_end)
+            if named := _NAME.fullmatch(text, at, bare_end):
+                span = holds.get(named[0].rstrip("."), span)
         holds[name] = span
         scores[span] = max(scores.get(span, 0.0), name_sensitivity(name))
-    return [(a, b, s * randomness(text[a:b])) for (a, b), s in scores.items() if b - a >= LEAST_LENGTH and s]
+    # Literals with one end are counted from the shortest on, each character once.
+    found: dict[int, tuple[int, int, float]] = {}
+    counts, start, last = Counter(), 0, -1
+    for a, b in sorted((k for k, s in scores.items() if s and k[1] - k[0] >= LEAST_LENGTH), key=lambda k: (k[1], -k[0])):
+        if b != last:
+            counts, start, last = Counter(), b, b
+        counts.update(text[a:start])
+        start = a
+        score = scores[a, b] * randomness(counts, b - a)
+        if score >= LEAST_SCORE:
+            found[b] = (a, b, score)
+    return list(found.values())
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -92,8 +116,8 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = list(found)
-    found += [Span(a, 3, b) for a, b, score in assigned_literals(text)
-              if score >= LEAST_SCORE and not any(f.start <= a and b <= f.end for f in fixed)]
+    found += [Span(a, 3, b) for a, b, _ in assigned_literals(text)
+              if not any(f.start <= a and b <= f.end for f in fixed)]
     return sorted(found)
 
 
