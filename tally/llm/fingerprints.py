@@ -15,7 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 64
+"""The standard error of an estimated similarity is at most 1/16 with so many."""
+
 SAMPLES_PER_ROW = 8
 """A pair is repeated for every so many samples: the compiled code of more would be too long
 for the Java runtime to optimise, and twice as slow."""
