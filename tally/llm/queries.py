@@ -1,4 +1,4 @@
-"""The text operators over a folder of tables (``documents``, ``labels``, ``benchmark``).
+"""The operators over a folder of tables (``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings``).
 
 Each query runs one operator over all rows and reduces its output to counts and digests,
 which are small to keep and easy to compare between runs. Tokenizer files are read on the
@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import chat, decontaminate, near_dedup, packing, pii, secrets, substring_dedup, token_count, toxicity
+from tally.llm import (chat, decontaminate, near_dedup, packing, page_text, pii, secrets, substring_dedup, token_count, toxicity,
+                       whitening)
 from tally.sources.tables import read_table
 
 
@@ -104,3 +105,14 @@ def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages of 35 words that repeat anywhere."""
     left = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read_table(spark, tables, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding, on a grid of 1/64 whose numbers are all positive."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors)
