@@ -98,7 +98,10 @@ def _is_side(tag: str, marks: list[str], in_article: bool) -> bool:
 
 
 def read_page(page: str) -> Part:
-    """The expression of one page, its repeats folded and its texts in their slots."""
+    """The expression of one page, its repeats folded and its texts in their slots.
+
+    Menus, adverts and the like are parts without slots.
+    """
     root = Part("page")
     stack: list[tuple[str, Part, bool, bool]] = [("", root, False, False)]
     words: list[str] = []
@@ -106,7 +109,7 @@ def read_page(page: str) -> Part:
 
     def end_block() -> None:
         nonlocal linked, place
-        if words:
+        if words and not stack[-1][2]:
             text = " ".join(html.unescape("".join(words)).split())
             if text:
                 mark = zlib.crc32(text.encode("utf-8", "replace"))
@@ -114,8 +117,8 @@ def read_page(page: str) -> Part:
                 slot.texts.append((place, text))
                 stack[-1][1].parts.append(slot)
                 place += 1
-            words.clear()
-            linked = 0
+        words.clear()
+        linked = 0
 
     def close(depth: int) -> None:
         end_block()
@@ -193,7 +196,7 @@ def _loose(parts: list[Part]) -> list[Part]:
 
 def fold(parts: list[Part]) -> list[Part]:
     """The neighbours with every run of equal ones, or of equal groups, as a repeated part."""
-    for width in range(1, WIDEST_GROUP + 1):
+    for width in range(1, min(WIDEST_GROUP, len(parts) // 2) + 1):
         names, out, i = [p.name for p in parts], [], 0
         while i < len(parts):
             following = i + width
