@@ -1,12 +1,45 @@
-"""Connected components of a link table, by alternating star contractions."""
+"""Connected components of a link table, by alternating star contractions.
+
+Links that fit in one block are joined inside a single task, which spares many short jobs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.tables import saved
 
+BLOCK_LINKS = 1 << 20
+"""Links that one task joins at most: 16 MB."""
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the links (a, b), and the smallest node that each can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    least = np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[a], least[b])
+        before = least.copy()
+        for end in (least[a], least[b], a, b):
+            np.minimum.at(least, end, low)
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+        if np.array_equal(before, least):
+            return nodes, nodes[least]
+
+
+def _join_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [(b.column("node").to_numpy(), b.column("other").to_numpy()) for b in batches]
+    if links:
+        ids, least = smallest_reachable(*map(np.concatenate, zip(*links)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least)], ["id", "component"])
+
 
 def _contract(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Links every node's neighbours to the smallest node among them.
@@ -31,7 +64,7 @@ def _contract(edges: DataFrame, both_ways: bool) -> DataFrame:
     return moved.distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, block: int = BLOCK_LINKS) -> DataFrame:
     """(id, component) for every node of the links (a, b); the component is its smallest id.
 
     Each round only ever replaces a link by one to a smaller node, and the number of
@@ -40,6 +73,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("node"),
                                                F.least("a", "b").alias("other")).distinct(), "links")
+    if edges.count() <= block:
+        return edges.coalesce(1).mapInArrow(_join_block, "id long, component long")
     mark = None
     while True:
         edges = saved(_contract(_contract(edges, True), False), "links")

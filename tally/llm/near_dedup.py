@@ -248,7 +248,8 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
                 .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}_parts - 1L)")))
                 .select("band", "left", "right", F.lit(outside).alias("outside"), "id", "component", "shingles"))
 
-    return (side(True).unionByName(side(False)).groupBy("band", "left", "right")
+    # Grouping alone would leave all blocks of a band in the task that its rows were joined in.
+    return (side(True).unionByName(side(False)).repartition("band", "left", "right").groupBy("band", "left", "right")
             .applyInArrow(_joined(percent), "a long, b long"))
 
 
@@ -283,9 +284,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     for turn in range(STAR_ROUNDS + 1):
         placed = active.select("band", "id").join(labels, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        still_open = placed.groupBy("band").agg(
-            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("star"), F.mode("component").alias("main"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").drop("low", "high")
+        still_open = placed.groupBy("band", "component").agg(
+            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("star")).groupBy("band").agg(
+            F.min("star")["id"].alias("star"), F.max_by("component", F.struct("size", "component")).alias("main"),
+            F.count("*").alias("parts")).where("parts > 1").drop("parts")
         active = saved(placed.join(still_open, "band"), "bands")
         if active.isEmpty():
             break
