@@ -50,7 +50,7 @@ class WordIds:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, names: list[str]) -> list[bytes]:
+    def __call__(self, names: pa.StringArray) -> list[bytes]:
         """The ids of each word as packed 32-bit integers.
 
         A stop or comma behind an ASCII letter is a token of its own, so ``word`` serves
@@ -59,11 +59,14 @@ class WordIds:
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        stems = [w[:-1] if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalpha() else w for w in names]
-        fresh = list({w for w in [*stems, ",", "."] if w not in known})
+        cut = pc.match_substring_regex(names, "[A-Za-z][.,]$")
+        stems = pc.if_else(cut, pc.utf8_slice_codeunits(names, 0, -1), names).to_pylist()
+        fresh = list({*stems, ",", "."} - known.keys())
         for w, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             known[w] = array("I", e.ids).tobytes()
-        return [known[s] if s is w or s == w else known[s] + known[w[-1]] for s, w in zip(stems, names)]
+        endings = (b"", known[","], known["."])
+        ending = cut.to_numpy(zero_copy_only=False) * (1 + pc.ends_with(names, ".").to_numpy(zero_copy_only=False))
+        return [known[stem] + endings[e] for stem, e in zip(stems, ending.tolist())]
 
 
 @functools.lru_cache(maxsize=1)
@@ -76,7 +79,7 @@ def _tokenize(texts: pa.Array, word_ids: WordIds) -> tuple[np.ndarray, np.ndarra
     # The tokenizer ignores case, but for its special strings.
     flat, counts = words.split(pc.if_else(pc.match_substring(pc.fill_null(texts, ""), "<|"), texts, pc.ascii_lower(texts)))
     coded = flat.dictionary_encode()
-    packed = word_ids(coded.dictionary.to_pylist())
+    packed = word_ids(coded.dictionary)
     table = np.frombuffer(b"".join(packed), np.uint32)
     sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     at = coded.indices.to_numpy()
