@@ -27,6 +27,10 @@ CELLS = 1 << 9
 every plan, so long ones fill the driver's memory."""
 
 
+_LEVEL_STEP = 0x1E3779B1
+"""An odd number; levels of one pair are told apart by multiples of it."""
+
+
 def weighted_pairs(text: Column) -> Column:
     """The distinct adjacent word pairs of a text as (``pair``, ``weight``): hash and count.
 
@@ -79,7 +83,7 @@ def _sample(term: Column, log_weight: Column, number: Column, gamma: Column, log
     level = F.floor(log_weight / r + uniform)
     rank = log_c - r * (level - uniform + 1.0)
     place = F.least(F.greatest(rank + 112.0, F.lit(0.0)), F.lit(127.0)) * float(1 << 24)
-    identity = F.xxhash64(bits, level).bitwiseAND(F.lit((1 << 31) - 1))
+    identity = (F.shiftrightunsigned(bits, 20) + level * _LEVEL_STEP).bitwiseAND(F.lit((1 << 31) - 1))
     return F.shiftleft(place.cast("long"), 31).bitwiseOR(identity)
 
 
