@@ -12,6 +12,7 @@ window, a toxic one at least one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -174,8 +175,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     for label in (0, 1):
         part = known.where(F.col("toxic") == label).orderBy(mark, "doc_id").limit(rows)
         picked = part if picked is None else picked.unionByName(part)
-    sample = texts.join(F.broadcast(picked), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.float32))
+    sample = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    fitted = sample.repartition(1).mapInArrow(_fit_sample, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], np.empty(0))
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of a whole sample, which is bounded, fitted in one task."""
+    rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    model = fit([text for _, text, _ in rows], np.array([toxic for *_, toxic in rows], np.float32))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
