@@ -23,8 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
     name = args.job
+    if name == "flow_log_load" and not args.quarantine:
+        parser.error("flow_log_load needs --quarantine")
+    spark = build_session(args.master)
     if name == "word_frequency":
         jobs.word_frequency_job(spark, args.input, args.output, tuple(args.stop), args.min_count)
     elif name in ("term_doc_counts", "inverted_index"):
@@ -34,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     elif name == "flow_sum":
         jobs.flow_sum_job(spark, args.input, args.output, args.quarantine, args.keep_empty,
                           args.on_error)
+    elif name == "flow_log_load":
+        jobs.flow_log_load_job(spark, args.input, args.output, args.quarantine).show(1000)
     else:
         jobs.JOBS[name](spark, args.input, args.output)
     spark.stop()

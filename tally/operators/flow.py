@@ -150,3 +150,15 @@ def parsed_log(raw: DataFrame) -> DataFrame:
     payload = [c for c in typed.columns if c not in (*PLACE, "arrived", "ok")]
     return typed.select(*PLACE, "arrived", "ok",
                         *[F.when(F.col("ok"), F.col(c)).alias(c) for c in payload])
+
+
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """Each distinct text among valid parsed lines once, with the place it first arrived at.
+
+    ``(arrived, log_file, offset, phone, up_flow, down_flow, total_flow)``. Places are ordered by arrival,
+    file and offset. Equal texts have equal measures, and re-ingested rows one place, so a single
+    aggregate with a partial step finds them without de-duplication.
+    """
+    first = parsed.where("valid").groupBy("line", "phone", "up_flow", "down_flow").agg(
+        F.min(F.struct("arrived", *PLACE)).alias("first"))
+    return first.select("first.*", "phone", "up_flow", "down_flow", checked_total("up_flow", "down_flow").alias("total_flow"))

@@ -1,4 +1,4 @@
-"""Pairs of nearby words within one line."""
+"""Pairs of nearby words, and phrases, within one line."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tally.functions.text import token_array
 from tally.operators.counts import count_by
 from tally.operators.stopwords import remove_stopwords
 from tally.operators.tokenize import tokenize
+from tally.sources.tables import stored
 
 
 def bigram_counts(lines: DataFrame, mode: str = "punct", text_col: str = "line") -> DataFrame:
@@ -48,3 +49,27 @@ def cooccurrence_counts(lines: DataFrame, stop_words: DataFrame | None, window:
     pairs = pairs.where(F.col("v").isNotNull() & (F.col("v") != F.col("w")))
     ordered = pairs.select(F.least("w", "v").alias("word_a"), F.greatest("w", "v").alias("word_b"))
     return count_by(ordered, ["word_a", "word_b"])
+
+
+def frequent_phrases(lines: DataFrame, min_count: int, longest: int = 6, mode: str = "punct",
+                     keys: tuple[str, ...] = ("path", "offset"), text_col: str = "line") -> DataFrame:
+    """``(phrase, words, cnt)``: phrases of 2 to ``longest`` tokens that occur at least ``min_count`` times.
+
+    A phrase can only be frequent if both of its parts that are one word shorter are. So each level keeps the
+    places of frequent phrases, and the next one counts only what two neighbouring places make up.
+    Overlapping occurrences count.
+    """
+    places = tokenize(lines, mode=mode, text_col=text_col, keep=list(keys), out="phrase", with_pos=True).withColumn("last", F.col("phrase"))
+    in_line = Window.partitionBy(*keys).orderBy("pos")
+    found = None
+    for words in range(1, longest + 1):
+        if words > 1:
+            places = places.select(*keys, "pos", "phrase", F.lead("pos").over(in_line).alias("next"), F.lead("last").over(in_line).alias("last")
+                                   ).where("next = pos + 1").select(*keys, "pos", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last")
+            places = stored(places, "phrase-places")
+        frequent = stored(count_by(places, ["phrase"]).where(F.col("cnt") >= min_count), "phrases")
+        places = places.join(frequent, "phrase", "left_semi")
+        if words > 1:
+            level = frequent.select("phrase", F.lit(words).cast("bigint").alias("words"), "cnt")
+            found = level if found is None else found.unionByName(level)
+    return found

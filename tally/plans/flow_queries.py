@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import checked_sum, floor_div
+from tally.functions.numbers import checked_sum, fit_int64, floor_div
 from tally.operators import counts, flow, sessions, sketches
 from tally.operators.corpus import distinct_places
-from tally.sources.tables import read_table
+from tally.plans.jobs import flow_log_load_job
+from tally.session import scratch_path
+from tally.sources.tables import read_table, table_path
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -225,17 +227,61 @@ def flow_phone_top_hosts(spark: SparkSession, root: str, k: int = 3) -> DataFram
     return best.select("phone", "rank", "host", "total_flow")
 
 
+def _sessions(spark: SparkSession, root: str, gap_minutes: int, only: F.Column | None = None) -> DataFrame:
+    used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"]).withColumn("measure", _traffic())
+    return sessions.gap_sessions(used if only is None else used.where(only), key="phone", gap_ms=gap_minutes * 60_000)
+
+
+def _traffic() -> F.Column:
+    """A line's traffic both ways, wide enough for any two 64-bit numbers."""
+    return F.col("up_flow").cast("decimal(20,0)") + F.col("down_flow").cast("decimal(20,0)")
+
+
+def _calendar_time() -> F.Column:
+    """Whether an event time lies in the years 1 to 9999, which have dates."""
+    return F.col("event_ms").between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def flow_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """``(phone, session_start, session_end, lines, total_flow)``: sessions end where a
     phone is silent for more than ``gap_minutes``."""
-    used = _used(spark, root, ["phone", "event_ms", "up_flow", "down_flow"]).withColumn(
-        "measure", F.col("up_flow") + F.col("down_flow"))
-    sess = sessions.gap_sessions(used, key="phone", gap_ms=gap_minutes * 60_000)
+    sess = _sessions(spark, root, gap_minutes)
     return sess.select("phone", flow.millis_to_timestamp(F.col("start_ms")).alias("session_start"),
                        flow.millis_to_timestamp(F.col("end_ms")).alias("session_end"),
                        "lines", F.col("total").alias("total_flow"))
 
 
+def flow_peak_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """``(day, sessions, peak_sessions, peak_at)``: phone sessions open on each UTC day, and the most
+    at one instant. A session running past midnight counts on both days."""
+    peaks = sessions.most_open(_sessions(spark, root, gap_minutes, _calendar_time()))
+    return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "sessions",
+                        F.col("peak").alias("peak_sessions"), F.timestamp_millis("peak_ms").alias("peak_at"))
+
+
+def flow_day_against_usual(spark: SparkSession, root: str) -> DataFrame:
+    """``(phone, day, total_flow, earlier_days, usual_flow, times_usual)``: each phone's traffic on a day
+    beside the median of all its days before, to find sudden jumps.
+
+    Lines are reduced to one row per phone and day before any phone's days are ordered.
+    """
+    parsed = flow.parse_flow(raw_log(spark, root), keep_empty=True).where(F.col("used") & _calendar_time())
+    lines_ = distinct_places(parsed.select(*flow.PLACE, "phone", "event_ms", "up_flow", "down_flow"), flow.PLACE)
+    days = lines_.groupBy("phone", _utc_day_of_millis(F.col("event_ms")).alias("day")).agg(
+        fit_int64(F.sum(_traffic())).alias("total_flow"))
+    earlier = Window.partitionBy("phone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("phone", "day", "total_flow", F.count("day").over(earlier).alias("earlier_days"),
+                       F.percentile("total_flow", 0.5).over(earlier).alias("usual_flow")).withColumn(
+        "times_usual", F.when(F.col("usual_flow") > 0, F.col("total_flow") / F.col("usual_flow")))
+
+
+def flow_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """``(day, lines, rejected, resent, loaded, up_flow, down_flow, total_flow)``: the balance of loading the log
+    into a table below ``spark.checkpoint.dir``, per UTC day of arrival."""
+    return flow_log_load_job(spark, table_path(root, "flow_log"), scratch_path(spark, "flow-loaded"),
+                             scratch_path(spark, "flow-quarantine"))
+
+
 # --- estimates -----------------------------------------------------------------------------
 
 def approx_distinct_hosts_per_phone(spark: SparkSession, root: str) -> DataFrame:

@@ -174,7 +174,47 @@ SELECT log_file, "offset", arrived, ok,
        CASE WHEN ok THEN CAST(len(f) - 10 AS INTEGER) END AS extra
 FROM p"""
 
+FLOW_LOG_LOAD_SQL = f"""WITH {_PLACES},
+{_fields(_SHIFTED)},
+{_valid()},
+kinds AS (
+  SELECT p.arrived, v.up, v.down, v."offset" IS NULL AS rejected,
+         v."offset" IS NOT NULL AND row_number() OVER (PARTITION BY p.line ORDER BY p.arrived, p.log_file, p."offset") = 1 AS loaded
+  FROM places p LEFT JOIN valid v USING (log_file, "offset"))
+SELECT CAST(arrived AS DATE) AS day, count(*) AS lines, count_if(rejected)::BIGINT AS rejected,
+       count_if(NOT rejected AND NOT loaded)::BIGINT AS resent, count_if(loaded)::BIGINT AS loaded,
+       coalesce(sum(up) FILTER (loaded), 0)::BIGINT AS up_flow, coalesce(sum(down) FILTER (loaded), 0)::BIGINT AS down_flow,
+       coalesce(sum(up + down) FILTER (loaded), 0)::BIGINT AS total_flow
+FROM kinds GROUP BY 1"""
+
+FLOW_PEAK_SESSIONS_SQL = f"""{_USED},
+o AS (SELECT phone, ms, CASE WHEN ms - lag(ms) OVER (PARTITION BY phone ORDER BY ms) <= 1800000 THEN 0 ELSE 1 END AS new FROM used),
+s AS (SELECT *, sum(new) OVER (PARTITION BY phone ORDER BY ms ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+sess AS (SELECT min(ms) AS a, max(ms) AS b FROM s GROUP BY phone, sid),
+days AS (SELECT a, b, unnest(range(floor(a / 86400000.0)::BIGINT, floor(b / 86400000.0)::BIGINT + 1)) AS d FROM sess),
+cut AS (SELECT d, greatest(a, d * 86400000) AS a, least(b, d * 86400000 + 86399999) AS b FROM days),
+e AS (SELECT d, a AS moment, 1 AS x FROM cut UNION ALL SELECT d, b + 1, -1 FROM cut),
+g AS (SELECT d, moment, sum(x) AS x FROM e GROUP BY d, moment),
+r AS (SELECT d, moment, sum(x) OVER (PARTITION BY d ORDER BY moment) AS n FROM g),
+top AS (SELECT d, max(n) AS peak FROM r GROUP BY d),
+first_top AS (SELECT r.d, peak, min(moment) AS moment FROM r JOIN top ON r.d = top.d AND n = peak GROUP BY r.d, peak)
+SELECT DATE '1970-01-01' + d::INTEGER AS day, (SELECT count(*) FROM cut WHERE cut.d = f.d) AS sessions,
+       peak::BIGINT AS peak_sessions, make_timestamp(moment * 1000) AS peak_at FROM first_top f"""
+
+FLOW_DAY_AGAINST_USUAL_SQL = f"""WITH {_PLACES},
+{_fields(_POSITIONAL)},
+{_valid()},
+days AS (SELECT phone, CAST(make_timestamp(ms * 1000) AS DATE) AS day, sum(up + down)::BIGINT AS total_flow
+         FROM valid WHERE ms BETWEEN -62135596800000 AND 253402300799999 GROUP BY ALL),
+u AS (SELECT a.phone, a.day, any_value(a.total_flow) AS total_flow, count(b.day) AS earlier_days, median(b.total_flow) AS usual_flow
+      FROM days a LEFT JOIN days b ON a.phone = b.phone AND b.day < a.day GROUP BY a.phone, a.day)
+SELECT *, CASE WHEN usual_flow > 0 THEN total_flow / usual_flow END AS times_usual FROM u"""
+
+
 SQL = {
+    "flow_log_load": FLOW_LOG_LOAD_SQL,
+    "flow_peak_sessions": FLOW_PEAK_SESSIONS_SQL,
+    "flow_day_against_usual": FLOW_DAY_AGAINST_USUAL_SQL,
     "flow_sum": FLOW_SUM_SQL,
     "flow_sum_positional": FLOW_SUM_POSITIONAL_SQL,
     "flow_sum_deduplicated": FLOW_SUM_DEDUPLICATED_SQL,

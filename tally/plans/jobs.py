@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.format import tab_joined, term_key
+from tally.functions.numbers import checked_sum, checked_total, floor_div
 from tally.functions.paths import segment
 from tally.operators import counts, flow, index
+from tally.operators.corpus import distinct_places
 from tally.operators.stopwords import remove_stopwords
 from tally.operators.tokenize import tokenize
 from tally.sources import fs
@@ -42,6 +44,8 @@ def _quarantine_dir(spark: SparkSession, quarantine: str | None, output: str, in
         raise ValueError("on_error must be 'skip' or 'fail'")
     if quarantine is None and on_error == "skip":
         quarantine = f"{output.rstrip('/')}-rejects"
+        if fs.exists(spark, quarantine):
+            raise FileExistsError(f"{quarantine} already exists; name a quarantine folder to replace")
     if quarantine is not None:
         refuse_overlap(spark, quarantine, [output, *inputs])
     return quarantine
@@ -162,6 +166,31 @@ def flow_log_parsed_job(spark: SparkSession, log_table: str, output_dir: str) ->
     return spark.read.parquet(output_dir)
 
 
+def flow_log_load_job(spark: SparkSession, log_table: str, output_dir: str, quarantine_dir: str) -> DataFrame:
+    """Load raw log rows ``(log_file, offset, arrived, line)``, each re-sent text only once.
+
+    Writes the loaded lines as a table of phone, upstream, downstream and total traffic with the place of
+    each, and the unusable lines with place, text and reason to ``quarantine_dir``. Returns the balance of
+    each UTC day of arrival: all ``lines`` are ``rejected``, ``resent`` or ``loaded``. Folders that overlap
+    each other or the input are refused before anything is written; existing ones are replaced.
+    """
+    refuse_overlap(spark, output_dir, [log_table])
+    refuse_overlap(spark, quarantine_dir, [log_table, output_dir])
+    raw = spark.read.schema(SCHEMAS["flow_log"]).parquet(log_table)
+    parsed = flow.parse_flow(raw)
+    flow.first_deliveries(parsed).write.mode("overwrite").parquet(output_dir)
+    flow.flow_rejects(raw).write.mode("overwrite").parquet(quarantine_dir)
+
+    day = F.date_from_unix_date(floor_div(F.unix_micros("arrived"), 86_400_000_000).cast("int")).alias("day")
+    places = distinct_places(parsed.select(*flow.PLACE, "arrived", "valid"), flow.PLACE)
+    lines = places.groupBy(day).agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("rejected"))
+    loaded = spark.read.parquet(output_dir).groupBy(day).agg(
+        F.count(F.lit(1)).alias("loaded"), checked_sum("up_flow").alias("up_flow"), checked_sum("down_flow").alias("down_flow"))
+    balance = lines.join(loaded, "day", "left").fillna(0)
+    return balance.select("day", "lines", "rejected", (F.col("lines") - F.col("rejected") - F.col("loaded")).alias("resent"),
+                          "loaded", "up_flow", "down_flow", checked_total("up_flow", "down_flow").alias("total_flow"))
+
+
 def word_count_by_collection_job(spark: SparkSession, input_dir: str,
                                  output_dir: str) -> DataFrame:
     """Space-separated word counts per collection (the first folder below ``input_dir``),
@@ -187,4 +216,5 @@ JOBS = {
     "flow_sum": flow_sum_job,
     "word_count_by_collection": word_count_by_collection_job,
     "flow_log_parsed": flow_log_parsed_job,
+    "flow_log_load": flow_log_load_job,
 }

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from tally.functions import text as tx
 from tally.functions.paths import base_name, is_hidden_name
-from tally.operators import clusters, corpus, counts, index, ngrams, search, sketches, stats
+from tally.operators import clusters, corpus, counts, index, ngrams, search, sketches, stats, vocabulary
 from tally.operators.joins import semi_join_small
 from tally.operators.stopwords import remove_stopwords, stop_set
+from tally.operators.stored_index import search_batch, store_index
 from tally.operators.tokenize import tokenize as explode_tokens
-from tally.sources.tables import read_table
+from tally.session import scratch_path
+from tally.sources.tables import read_table, stored
+from tally.sources.text import write_lines
 
 DEFAULT_BOOLEAN_QUERY = "People, little"
 DEFAULT_RANKED_QUERY = "little way back"
 DEFAULT_PHRASE = "of the"
+DEFAULT_PATTERNS = ("*lor*", "KEL*", "*dun", "m*r*th", "little")
 
 
 def lines(spark: SparkSession, root: str, keep_null: bool = False) -> DataFrame:
@@ -326,3 +330,48 @@ def document_clusters(spark: SparkSession, root: str, k: int = 4, iterations: in
     weights = search.tf_idf(term_counts(spark, root)).select("doc", "word",
                                                             F.col("tfidf").alias("weight"))
     return clusters.spherical_kmeans(weights, k=k, iterations=iterations, seed=seed)
+
+
+# --- the stored index and the vocabulary ---------------------------------------------------
+
+def stored_index_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """``(query, rank, doc, score)``: the names of all listed files as searches, answered from a stored index."""
+    queries = read_table(spark, root, "corpus_files").select(F.col("name").alias("query"))
+    return search_batch(store_index(term_counts(spark, root)), queries, stop_words(spark, root), k)
+
+
+def wildcard_search(spark: SparkSession, root: str, patterns: tuple[str, ...] = DEFAULT_PATTERNS) -> DataFrame:
+    """``(pattern, word, df, cnt)``: indexed words that fit each pattern, with their documents and occurrences."""
+    return vocabulary.fit_patterns(search.document_frequency(store_index(term_counts(spark, root))), list(patterns))
+
+
+def near_words(spark: SparkSession, root: str) -> DataFrame:
+    """``(word_a, word_b, edits, cnt_a, cnt_b)``: corpus words within two edits of each other."""
+    tokens = kept_tokens(spark, root, mode="alpha")
+    words = stored(counts.count_by(tokens, ["token"]).withColumnRenamed("token", "word"), "vocabulary")
+    pairs = vocabulary.near_pairs(words)
+    for side in ("a", "b"):
+        pairs = pairs.join(words.select(F.col("word").alias(f"word_{side}"), F.col("cnt").alias(f"cnt_{side}")), f"word_{side}")
+    return pairs.select("word_a", "word_b", "edits", "cnt_a", "cnt_b")
+
+
+def corpus_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """``(word, corpus_cnt, saved_cnt, keyness)``: words that set this corpus apart from the one behind
+    the saved term counts. Repeated saved pairs add up."""
+    own = counts.count_by(kept_tokens(spark, root, mode="alpha"), ["token"]).withColumnRenamed("token", "word")
+    saved = index.parse_term_count_lines(read_table(spark, root, "term_count_lines")).where("valid and cnt > 0").select("word", "cnt")
+    found = vocabulary.keyness(own, remove_stopwords(saved, stop_words(spark, root), token_col="word"))
+    return found.select("word", F.col("own_cnt").alias("corpus_cnt"), F.col("other_cnt").alias("saved_cnt"), "keyness")
+
+
+def inverted_index_by_path(spark: SparkSession, root: str) -> DataFrame:
+    """``(word, postings)`` with the full path of each file in ``path``, so that files sharing a name stay apart.
+    The index is also written as text lines below ``spark.checkpoint.dir``."""
+    found = stored(index.inverted_index(lines(spark, root), stop_words(spark, root), doc_col="path"), "index-by-path")
+    write_lines(index.index_lines(found), scratch_path(spark, "index-by-path-text"), "line", mode="overwrite", order=[F.col("word").asc()])
+    return found.select("word", F.transform("postings", lambda p: F.struct(p["doc"].alias("path"), p["cnt"].alias("cnt"))).alias("postings"))
+
+
+def recurring_phrases(spark: SparkSession, root: str, min_count: int = 10) -> DataFrame:
+    """``(phrase, words, cnt)``: phrases of two to six words of one line that occur at least ``min_count`` times."""
+    return ngrams.frequent_phrases(lines(spark, root), min_count)

@@ -228,7 +228,57 @@ m AS (SELECT doc, len(list_filter(range(1, len(toks)), lambda i: toks[i:i + 1] =
         AS occ FROM t)
 SELECT doc, count(*) AS lines, sum(occ)::BIGINT AS occurrences FROM m WHERE occ > 0 GROUP BY doc"""
 
+STORED_INDEX_SEARCH_SQL = f"""WITH {_TERM_COUNTS},
+n AS (SELECT count(DISTINCT doc) AS n FROM counts),
+w AS (SELECT word, doc, cnt * ln((SELECT n FROM n) / count(*) OVER (PARTITION BY word)) AS weight FROM counts),
+q AS (SELECT DISTINCT name AS query, unnest({_ALPHA.replace("line", "name")}) AS word FROM corpus_files),
+scored AS (SELECT query, doc, round(sum(weight), 6) AS score FROM q JOIN w USING (word) GROUP BY query, doc),
+ranked AS (SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc) AS rank, doc, score FROM scored)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+WILDCARD_SEARCH_SQL = f"""WITH {_TERM_COUNTS},
+words AS (SELECT word, count(*) AS df, sum(cnt)::BIGINT AS cnt FROM counts GROUP BY word),
+patterns AS (SELECT unnest(['*lor*', 'KEL*', '*dun', 'm*r*th', 'little']) AS pattern)
+SELECT pattern, word, df, cnt FROM patterns JOIN words
+  ON regexp_full_match(word, replace(lower(pattern), '*', '.*'))"""
+
+INVERTED_INDEX_BY_PATH_SQL = f"""WITH {_LINES},
+{_STOPS},
+toks AS (SELECT path, unnest({_ALPHA}) AS word FROM lines),
+counts AS (SELECT word, path, count(*) AS cnt FROM toks
+           WHERE NOT EXISTS (SELECT 1 FROM stops s WHERE s.word = toks.word) GROUP BY word, path)
+SELECT word, list({{'path': path, 'cnt': cnt}} ORDER BY path) AS postings FROM counts GROUP BY word"""
+
+CORPUS_KEYWORDS_SQL = f"""WITH {_TERM_COUNTS},
+own AS (SELECT word, sum(cnt) AS a FROM counts GROUP BY word),
+saved AS (
+  SELECT regexp_extract(line, '(?s)^(.+?)-->(.+)\t[+]?[0-9]+$', 1) AS word,
+         TRY_CAST(regexp_extract(line, '\t([+]?[0-9]+)$', 1) AS BIGINT) AS cnt
+  FROM term_count_lines WHERE regexp_full_match(line, '(?s)(.+?)-->(.+)\t[+]?[0-9]+') AND NOT starts_with(line, '-->')),
+other AS (SELECT word, sum(cnt) AS b FROM saved
+          WHERE cnt > 0 AND NOT EXISTS (SELECT 1 FROM stops s WHERE s.word = saved.word) GROUP BY word),
+both_sides AS (SELECT word, coalesce(a, 0)::DOUBLE AS a, coalesce(b, 0)::DOUBLE AS b FROM own FULL JOIN other USING (word)),
+t AS (SELECT *, sum(a) OVER () AS ta, sum(b) OVER () AS tb FROM both_sides),
+k AS (SELECT *, 2 * (CASE WHEN a > 0 THEN a * ln(a / (ta * (a + b) / (ta + tb))) ELSE 0 END
+                   + CASE WHEN b > 0 THEN b * ln(b / (tb * (a + b) / (ta + tb))) ELSE 0 END) AS g FROM t)
+SELECT word, a::BIGINT AS corpus_cnt, b::BIGINT AS saved_cnt,
+       round(CASE WHEN a * tb < b * ta THEN -g ELSE g END, 4) + 0.0 AS keyness FROM k"""
+
+_PHRASE_LEVELS = " UNION ALL ".join(
+    f"SELECT array_to_string(t[i:i + {n - 1}], ' ') AS phrase, {n}::BIGINT AS words "
+    f"FROM (SELECT t, unnest(range(1, len(t) - {n - 2})) AS i FROM toks)" for n in range(2, 7))
+
+RECURRING_PHRASES_SQL = f"""WITH {_LINES},
+toks AS (SELECT {_PUNCT} AS t FROM lines)
+SELECT phrase, words, count(*) AS cnt FROM ({_PHRASE_LEVELS}) GROUP BY phrase, words HAVING count(*) >= 10"""
+
+
 SQL = {
+    "stored_index_search": STORED_INDEX_SEARCH_SQL,
+    "wildcard_search": WILDCARD_SEARCH_SQL,
+    "inverted_index_by_path": INVERTED_INDEX_BY_PATH_SQL,
+    "corpus_keywords": CORPUS_KEYWORDS_SQL,
+    "recurring_phrases": RECURRING_PHRASES_SQL,
     "word_count": WORD_COUNT_SQL,
     "word_frequency": WORD_FREQUENCY_SQL,
     "word_frequency_top": WORD_FREQUENCY_TOP_SQL,

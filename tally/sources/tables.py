@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tally.session import scratch_path
+
 # The layouts of the input tables. Reading with a declared schema skips inference and
 # fails early if a folder does not hold what the jobs expect.
 SCHEMAS = {
@@ -26,3 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` written below ``spark.checkpoint.dir`` and read back, so that they are computed
+    once, a lost executor costs only running tasks, and Spark knows their size."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
