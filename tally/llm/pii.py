@@ -162,7 +162,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     places = finds.join(followers.select("a", "b").distinct(), ["a", "b"], "left_semi").select(
         "a", "b", "start", "end", "pattern", "value", F.lit(True).alias("seed")).distinct().unionByName(followers.withColumn("seed", F.lit(False)))
     before = Window.partitionBy("a", "b").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    behind = Window.partitionBy("a", "b").orderBy("start").rangeBetween(0, Window.unboundedFollowing)
+    # Read backwards: a frame that ends with the partition would be gone over again for each row.
+    behind = Window.partitionBy("a", "b").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     free = saved(places.select("*", F.max(F.when(F.col("seed"), F.col("end"))).over(before).alias("ended"),
                                F.min(F.when(F.col("seed"), F.col("start"))).over(behind).alias("next")).where(
         F.col("seed") | (F.coalesce(F.col("ended") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("next") >= F.col("end"), F.lit(True)))
