@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,12 +40,16 @@ SENSITIVE_NAMES = {
 LEAST_SCORE = 0.6
 LEAST_LENGTH = 8
 
-_TARGET = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?+[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+""", re.ASCII)
-_QUOTED = re.compile(r""""([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'""")
+_TARGET = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)(?:\[[0-9]*+\])?+["']?+\]?+[\x20\t]*+(:=|=>|=(?!=)|:(?![:/]))[\x20\t(]*+""", re.ASCII)
+_QUOTED = re.compile(r"""[bBfFrRuU@$]{0,2}(?:"([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)')""")
 _BARE = re.compile(r"""[^\s"',;(){}\[\]]++""", re.ASCII)
 _NAME = re.compile(r"[A-Za-z_][\w.-]*+", re.ASCII)
+_JOINED = re.compile(r"[\s)]*+\+[\s(]*+")
+_GENERIC = re.compile(r"[\w.]*+\[?")
+_BETWEEN = re.compile(r"[\s,]*+")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
-_MAY_ASSIGN = r"""(?i)(pass|pwd|secret|token|key|credential|private|auth|bearer|signing|encryption)[\w.-]*["']?[ \t]*(:|=)"""
+_MAY_ASSIGN = (r"""(?i)(pass|pwd|secret|token|key|credential|private|auth|bearer|signing|encryption)[\w.-]*(\[[0-9]*\])?["']?"""
+               r"""[\s,\]]*(["']?value["']?[ \t]*)?(:|=)""")
 _MAY_HOLD = rf"{_MAY_ASSIGN}|AKIA|[0-9a-f]{{32}}"
 
 
@@ -66,37 +72,113 @@ def randomness(counts: Counter, n: int) -> float:
     return min(1.0, -sum(c / n * math.log2(c / n) for c in counts.values()) / 4)
 
 
+class Assignment:
+    """One ``name = value``: the literals in the value and the names that it refers to."""
+
+    def __init__(self, name: str, constant: bool):
+        self.name, self.constant = name, constant
+        self.literals: list[tuple[int, int]] = []
+        self.names: list[tuple[str, tuple[int, int] | None]] = []
+        self.shares_next = False
+
+
+def read_assignments(text: str) -> list[Assignment]:
+    """All assignments of a text in order.
+
+    Read are ``name = "value"`` with ``:``, ``:=`` or ``=>`` as well, subscripts
+    (``env["NAME"] = ...``), type annotations (``name: str = ...``), brackets around the value,
+    parts joined with ``+``, and pairs such as ``key="NAME" value="..."``. An assignment as the
+    value of another (``a = b = ...``) shares its value. Assignments inside a bare value, as in
+    ``config: DB_PWD=...``, count as well; their literals end where that value ends.
+    """
+    found: list[Assignment] = []
+    at = bare_end = 0
+    open_at, after_colon = -1, False  # a bare value that may turn out to be an assignment
+    label, label_end = "", -1  # the name in key="NAME", for the value that follows
+    while m := _TARGET.search(text, at):
+        shared = open_at >= 0 and _GENERIC.fullmatch(text, open_at, m.start()) is not None
+        name = m[1]
+        if label and name.lower() == "value" and _BETWEEN.fullmatch(text, label_end, m.start()):
+            name = label
+        if shared:
+            found[-1].shares_next = True
+        # What stands behind a colon may be a type, whose name holds nothing.
+        new = Assignment(name, constant=not (shared and after_colon))
+        found.append(new)
+        at, open_at, label, after_colon = m.end(), -1, "", m[2] == ":"
+        span, joined = (at, at), None
+        while True:
+            if quoted := _QUOTED.match(text, at):
+                span, at = quoted.span(quoted.lastindex), quoted.end()
+                if span[0] < span[1]:
+                    new.literals.append(span)
+                joined = _JOINED.match(text, at)
+            else:
+                if at >= bare_end:
+                    bare = _BARE.match(text, at)
+                    if not bare:
+                        break
+                    bare_end = bare.end()
+                span, alone = (at, bare_end), not joined
+                named = _NAME.fullmatch(text, *span)
+                joined = _JOINED.match(text, bare_end) if named else None
+                if named:
+                    new.names.append((named[0].rstrip("."), span if alone and not joined else None))
+                elif alone:
+                    new.literals.append(span)
+                if not joined:
+                    open_at = at
+            if not joined:
+                break
+            at = joined.end()
+        if name.lower() in ("key", "name", "id") and _NAME.fullmatch(text, *span):
+            label, label_end = text[span[0]:span[1]], text.startswith(("'", '"'), span[1]) + span[1]
+    return found
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """Start, end and score of every literal that an assignment gives to some name.
 
-    A bare value that is itself a name assigned earlier passes that literal on. Assignments
-    inside a bare value, as in ``config: DB_PWD=...``, count as well; their literals end
-    where that value ends, and of those that score enough only the longest is returned.
+    A name in a value stands for what it was last assigned before, or else for what it is
+    assigned first afterwards; a name that is never assigned is a literal itself, unless it is
+    joined to others. Each literal takes the most sensitive name that it reaches. Of literals
+    with one end that score enough, only the longest is returned.
     """
-    holds: dict[str, tuple[int, int]] = {}
+    found = read_assignments(text)
+    holders: dict[str, list[int]] = defaultdict(list)
+    for k, one in enumerate(found):
+        if one.constant:
+            holders[one.name].append(k)
+    sensitivity = [name_sensitivity(one.name) for one in found]
     scores: dict[tuple[int, int], float] = {}
-    at = bare_end = 0
-    while m := _TARGET.search(text, at):
-        name, at = m[1], m.end()
-        if quoted := _QUOTED.match(text, at):
-            span, at = quoted.span(quoted.lastindex), quoted.end()
-            if span[0] == span[1]:
+    seen = [False] * len(found)
+    # From the most sensitive name on, so that the first to reach a literal gives its score.
+    for first in sorted((k for k, s in enumerate(sensitivity) if s), key=lambda k: -sensitivity[k]):
+        reached = [first]
+        while reached:
+            k = reached.pop()
+            if seen[k]:
                 continue
-        else:
-            if at >= bare_end:
-                bare = _BARE.match(text, at)
-                if not bare:
-                    continue
-                bare_end = bare.end()
-            span = (at, bare_end)
-            if named := _NAME.fullmatch(text, at, bare_end):
-                span = holds.get(named[0].rstrip("."), span)
-        holds[name] = span
-        scores[span] = max(scores.get(span, 0.0), name_sensitivity(name))
+            seen[k] = True
+            literals = list(found[k].literals)
+            if found[k].shares_next:
+                reached.append(k + 1)
+            else:
+                for name, span in found[k].names:
+                    known = holders.get(name, ())
+                    before, after = bisect_left(known, k), bisect_right(known, k)
+                    if before:
+                        reached.append(known[before - 1])
+                    elif after < len(known):
+                        reached.append(known[after])
+                    elif span:
+                        literals.append(span)
+            for span in literals:
+                scores.setdefault(span, sensitivity[first])
     # Literals with one end are counted from the shortest on, each character once.
     found: dict[int, tuple[int, int, float]] = {}
     counts, start, last = Counter(), 0, -1
-    for a, b in sorted((k for k, s in scores.items() if s and k[1] - k[0] >= LEAST_LENGTH), key=lambda k: (k[1], -k[0])):
+    for a, b in sorted((k for k in scores if k[1] - k[0] >= LEAST_LENGTH), key=lambda k: (k[1], -k[0])):
         if b != last:
             counts, start, last = Counter(), b, b
         counts.update(text[a:start])
@@ -115,9 +197,12 @@ def find_secrets(text: str) -> list[Span]:
     found = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    fixed = list(found)
-    found += [Span(a, 3, b) for a, b, _ in assigned_literals(text)
-              if not any(f.start <= a and b <= f.end for f in fixed)]
+    found.sort()
+    starts, reach = [f.start for f in found], list(accumulate((f.end for f in found), max))
+    for a, b, _ in assigned_literals(text):
+        before = bisect_right(starts, a)
+        if not before or reach[before - 1] < b:
+            found.append(Span(a, 3, b))
     return sorted(found)
 
 
