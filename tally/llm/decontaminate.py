@@ -6,7 +6,8 @@ five template words are hashed and joined between documents and benchmark items.
 that holds half of an item's windows is a candidate, and counts as a leak if the values in
 the placeholders correspond: one value in the item is always the same one in the document.
 An item with fewer than two telling windows, such as a short sum, is also looked up by its
-whole wording, and a document with exactly these words is a leak.
+whole wording, signs included. If that has two placeholders and three other words or signs, the
+placeholders may hold other values; a shorter or plainer item must stand there word for word.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm import words
@@ -38,6 +40,12 @@ FILTER_HASHES = 2_000_000
 """Up to this many benchmark windows (16 MB), documents drop all other windows before the
 join; beyond it, all windows are joined."""
 
+ITEMS_AT_ONCE = 1000
+"""Items compared with a document in one go; the document is split into words once for them."""
+
+LEAST_SLOTS = 2
+"""Placeholders of a short item whose values may differ; with fewer, plain sentences would match."""
+
 PLACES_AT_ONCE = 1 << 20
 """Values compared at a time when the places of a document are tried, which bounds memory."""
 
@@ -93,36 +101,65 @@ def _windows(hashes: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> tuple[
     return found[telling], starts[telling]
 
 
-def _wording(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in lower case, each sign a word of its own, and their number."""
-    return words.split(pc.replace_substring_regex(pc.utf8_lower(texts), r"([^\p{L}\p{M}\p{N}\s])", r" \1 "))
+class Wording(NamedTuple):
+    """The words of all texts in lower case, with each number and sign a word of its own."""
+
+    words: pa.Array
+    counts: np.ndarray
+    exact: np.ndarray
+    """A hash for each word."""
+    template: np.ndarray
+    """The same, but with one value for all placeholders of a type."""
+    kind: np.ndarray
 
 
-def _item_wording(texts: pa.Array) -> pa.Array:
-    """The wording of each item as a list, without punctuation at its ends."""
-    flat, counts = _wording(texts)
-    out, at, all_words = [], 0, flat.to_pylist()
-    for count in counts.tolist():
-        own = all_words[at:at + count]
+def _wording(texts: pa.Array) -> Wording:
+    flat, counts = words.split(pc.replace_substring_regex(
+        texts, r"([0-9]+(?:[.,][0-9]+)*|[^\p{L}\p{M}\p{N}\s])", r" \1 "))
+    coded = flat.dictionary_encode()
+    at, raw = coded.indices.to_numpy(), coded.dictionary
+    low = pc.utf8_lower(raw)
+
+    def flags(values) -> np.ndarray:
+        return values.to_numpy(zero_copy_only=False)[at]
+
+    number = flags(pc.match_substring_regex(raw, "^[0-9]"))
+    owner = np.repeat(np.arange(len(counts)), counts)
+    inner = np.zeros(len(at), bool)
+    inner[1:] = owner[1:] == owner[:-1]
+    after_number, after_end = np.roll(number, 1) & inner, np.roll(flags(pc.match_substring_regex(raw, r'^[.!?:;|"”»]')), 1) | ~inner
+    kind = np.zeros(len(at), np.int8)
+    kind[flags(pc.match_substring_regex(raw, r"^\p{Lu}\p{Ll}+$")) & ~after_end] = _PLACEHOLDERS["name"]
+    kind[flags(pc.is_in(low, value_set=pa.array(UNITS))) & after_number] = _PLACEHOLDERS["unit"]
+    kind[number] = _PLACEHOLDERS["number"]
+    exact = words.codes(low)[at]
+    return Wording(low.take(pa.array(at)), counts, exact, np.where(kind > 0, kind.astype(np.uint64), exact), kind)
+
+
+def _short_items(wording: Wording) -> Iterator[tuple[int, int, bool]]:
+    """First and last word (exclusive) of each item without punctuation at its ends, and
+    whether its placeholders may hold other values. Items without a letter or digit are empty."""
+    flat, at = wording.words.to_pylist(), 0
+    for count in wording.counts.tolist():
+        telling = [k for k in range(at, at + count) if flat[k] not in _ENDS]
+        start, end = (telling[0], telling[-1] + 1) if any(flat[k][0].isalnum() for k in telling) else (at, at)
+        slots = int((wording.kind[start:end] > 0).sum())
+        yield start, end, slots >= LEAST_SLOTS and end - start - slots >= LEAST_LITERAL
         at += count
-        telling = [k for k, w in enumerate(own) if w not in _ENDS]
-        own = own[telling[0]:telling[-1] + 1] if telling else []
-        out.append(own if any(w[0].isalnum() for w in own) else [])
-    return pa.array(out, pa.list_(pa.string()))
 
 
-def _runs(flat: pa.Array, counts: np.ndarray, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(codes: np.ndarray, counts: np.ndarray, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the hashes and first words of all runs of so many words in one text.
 
     A run's hash is a difference of running sums, so its cost does not grow with the length.
     """
-    n = len(flat)
+    n = len(codes)
     ends = np.repeat(np.cumsum(counts), counts)
     with np.errstate(over="ignore"):
         def powers(factor: int) -> np.ndarray:
             return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, factor, np.uint64)]))
 
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.codes(flat) * powers(_FACTOR)[:n])])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(_FACTOR)[:n])])
         back = powers(pow(_FACTOR, -1, 1 << 64))
         for length in lengths:
             starts = np.flatnonzero(np.arange(n) + length <= ends)
@@ -139,16 +176,14 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             distinct = np.bincount(np.unique(np.stack([owner.astype(np.uint64), found]), axis=1)[0].astype(np.int64),
                                    minlength=len(counts))
             few = np.flatnonzero(distinct < 2)
-            wording = _item_wording(part.column("text").take(pa.array(few)))
-            sizes = pc.list_value_length(wording).to_numpy(zero_copy_only=False)
+            wording = _wording(part.column("text").take(pa.array(few)))
             owners, windows, lengths = [owner], [found], [np.zeros(len(found), np.int64)]
-            wanted = np.unique(sizes[sizes > 0])
-            for length, (whole, at) in zip(wanted, _runs(wording.flatten(), sizes, wanted.tolist())):
-                own = np.repeat(np.arange(len(sizes)), sizes)[at]
-                exact = sizes[own] == length
-                owners.append(few[own[exact]])
-                windows.append(whole[exact])
-                lengths.append(np.full(exact.sum(), length))
+            for item, (start, end, free) in zip(few, _short_items(wording)):
+                if end > start:
+                    codes = (wording.template if free else wording.exact)[start:end]
+                    owners.append([item])
+                    windows.append(next(_runs(codes, np.array([end - start]), [end - start]))[0])
+                    lengths.append([end - start])
             yield pa.RecordBatch.from_arrays(
                 [part.column("item_id").take(pa.array(np.concatenate(owners))),
                  pa.array(np.concatenate(windows).view(np.int64)), pa.array(np.concatenate(lengths), pa.int64())],
@@ -173,40 +208,67 @@ def _document_windows(wanted: np.ndarray | None, lengths: list[int]):
                 _, counts, hashes, kind = templates(part.column("text"))
                 yield rows(part, *_windows(hashes, counts, kind), counts)
                 if lengths:
-                    flat, counts = _wording(part.column("text"))
-                    for found, starts in _runs(flat, counts, lengths):
-                        yield rows(part, found, starts, counts)
+                    wording = _wording(part.column("text"))
+                    for codes in (wording.exact, wording.template):
+                        for found, starts in _runs(codes, wording.counts, lengths):
+                            yield rows(part, found, starts, wording.counts)
     return hashed
 
 
-def holds_wording(document: str, item: str) -> bool:
-    """Whether the item's words and signs stand in the document one after another."""
-    own = _item_wording(pa.array([item]))[0].as_py()
-    return bool(own) and f" {' '.join(own)} " in f" {' '.join(_wording(pa.array([document]))[0].to_pylist())} "
-
-
-def correspondence(document: str, item: str) -> tuple[int, int]:
-    """Placeholders of the item that matching windows cover, and how many of them follow
-    one correspondence: equal values in the item are equal in the document.
+def correspondences(document: str, items: list[str]) -> Iterator[tuple[int, int]]:
+    """For each item, its placeholders that matching windows cover, and how many of them
+    follow one correspondence: equal values in the item are equal in the document.
 
     A document can hold the same windows in many places. Every place is tried: a placeholder
     takes its value from the match nearest to where it would stand in an unbroken copy there,
     and the place with the best correspondence counts. In an exact copy all of them follow.
+    Short items without matching windows are compared where their whole wording stands.
     """
-    low, counts, hashes, kind = templates(pa.array([document, item]))
+    texts = pa.array([document, *items], pa.string())
+    low, counts, hashes, kind = templates(texts)
     values = low.dictionary_encode().indices.to_numpy()
     found, starts = _windows(hashes, counts, kind)
-    inside = starts < counts[0]
-    order = np.argsort(found[inside], kind="stable")
-    held, places = found[inside][order], starts[inside][order]
-    offsets = defaultdict(list)
-    for window, start in zip(found[~inside], starts[~inside].tolist()):
-        there = places[np.searchsorted(held, window):np.searchsorted(held, window, side="right")]
-        if len(there):
-            for slot in start + np.flatnonzero(kind[start:start + WIDTH]):
-                offsets[int(slot)].append(there - start)
-    if not offsets:
-        return 0, 0
+    ends = np.searchsorted(starts, np.cumsum(counts))
+    order = np.argsort(found[:ends[0]], kind="stable")
+    held, places = found[:ends[0]][order], starts[:ends[0]][order]
+
+    wording = _wording(texts)
+    said = wording.words.dictionary_encode().indices.to_numpy()
+    own = slice(0, int(wording.counts[0]))
+    runs: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]] = {}
+
+    def standing(start: int, end: int, free: bool) -> np.ndarray:
+        """Where the document holds these words of an item one after another."""
+        codes, key = wording.template if free else wording.exact, (end - start, free)
+        if key not in runs:
+            runs[key] = next(_runs(codes[own], wording.counts[:1], [end - start]))
+        wanted = next(_runs(codes[start:end], np.array([end - start]), [end - start]))[0]
+        return runs[key][1][runs[key][0] == wanted]
+
+    whole = list(_short_items(wording))[1:]
+    for item, (start, end, free) in enumerate(whole, 1):
+        offsets = defaultdict(list)
+        for k in range(ends[item - 1], ends[item]):
+            there = places[np.searchsorted(held, found[k]):np.searchsorted(held, found[k], side="right")]
+            if len(there):
+                for slot in starts[k] + np.flatnonzero(kind[starts[k]:starts[k] + WIDTH]):
+                    offsets[int(slot)].append(there - starts[k])
+        if offsets:
+            covered, agreeing = _agreement(offsets, values)
+            if agreeing < covered and end > start and len(standing(start, end, False)):
+                agreeing = covered
+            yield covered, agreeing
+        elif free and len(there := standing(start, end, True)):
+            yield _agreement({int(slot): [there - start] for slot in start + np.flatnonzero(wording.kind[start:end])}, said)
+        else:
+            yield 0, 0
+
+
+def _agreement(offsets: dict[int, list[np.ndarray]], values: np.ndarray) -> tuple[int, int]:
+    """Number of placeholders, and how many follow one correspondence at the best place.
+
+    ``offsets`` gives for each placeholder how far before it its matches stand.
+    """
     near = {slot: np.unique(np.concatenate(found_here)) for slot, found_here in offsets.items()}
     same = defaultdict(list)
     for slot in near:
@@ -221,7 +283,7 @@ def correspondence(document: str, item: str) -> tuple[int, int]:
         for slots in same.values():
             agree += _most_common(np.sort([values[slot + _nearest(near[slot], block)] for slot in slots], axis=0))
         best = max(best, int(agree.max()))
-    return len(near), len(near) if best < len(near) and holds_wording(document, item) else best
+    return len(near), best
 
 
 def _nearest(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -243,11 +305,14 @@ def _most_common(ordered: np.ndarray) -> np.ndarray:
 
 def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        checked = [correspondence(d, i) for d, i in zip(batch.column("text").to_pylist(), batch.column("item").to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "item_id", "n_windows", "n_matched")),
-             *(pa.array([c[k] for c in checked], pa.int64()) for k in (0, 1))],
-            ["doc_id", "item_id", "n_windows", "n_matched", "n_slots", "n_consistent"])
+        for doc_id, text, items in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "items"))):
+            checked = zip(items, correspondences(text, [i["item"] for i in items]))
+            yield pa.RecordBatch.from_pylist(
+                [{"doc_id": doc_id, **{c: i[c] for c in ("item_id", "n_windows", "n_matched")}, "n_slots": n, "n_consistent": k}
+                 for i, (n, k) in checked], _CHECKED)
+
+
+_CHECKED = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "n_windows", "n_matched", "n_slots", "n_consistent")])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -255,8 +320,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``
     (other columns are ignored). Returns ``doc_id``, ``item_id``, ``n_windows`` (distinct
-    windows of the item, and its whole wording if they are fewer than two), ``n_matched`` (those in the document), ``n_slots`` (placeholders
-    they cover) and ``n_consistent``, one row per pair.
+    windows of the item, and its whole wording if they are fewer than two), ``n_matched``
+    (those in the document), ``n_slots`` (placeholders they cover) and ``n_consistent``, one row per pair.
 
     Null, empty and blank texts hold nothing and are held by nothing, like items without a
     letter or digit. Rows without an id are ignored; rows that share one count as one text.
@@ -274,8 +339,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .join(asked, "window").groupBy("doc_id", "item_id").agg(F.count("*").alias("n_matched"))
             .join(sizes, "item_id").where(F.col("n_matched") >= LEAST_SHARE * F.col("n_windows")))
     held = saved(held, "candidates")
-    return (texts.where("text is not null").join(held, "doc_id")
-            .join(items.select("item_id", F.col("text").alias("item")), "item_id")
+    # A document comes once for each block of its items, however many it holds.
+    block = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item_id")) / ITEMS_AT_ONCE)
+    wanted_items = (held.join(items.select("item_id", F.col("text").alias("item")).where("item is not null"), "item_id")
+                    .withColumn("block", block).groupBy("doc_id", "block")
+                    .agg(F.collect_list(F.struct("item_id", "n_windows", "n_matched", "item")).alias("items")))
+    return (texts.where("text is not null").join(wanted_items, "doc_id").select("doc_id", "text", "items")
             .mapInArrow(_check_slots, "doc_id long, item_id long, n_windows long, n_matched long, "
                                       "n_slots long, n_consistent long")
             .where(F.col("n_consistent") >= LEAST_CONSISTENT * F.col("n_slots"))
