@@ -54,8 +54,19 @@ class Model(NamedTuple):
     network: GatedNetwork
 
 
-def word_parts(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the parts of each word, one word after another, and where each starts."""
+def word_parts(names: pa.Array, size: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the parts of each word, one word after another, and where each starts.
+
+    ``size`` words are taken apart at a time, which bounds the memory.
+    """
+    found = [_take_apart(names.slice(a, size)) for a in range(0, len(names), size)]
+    if not found:
+        return np.empty(0, np.int32), np.empty(0, np.int64)
+    before = np.cumsum([0, *(len(slots) for slots, _ in found)])
+    return np.concatenate([slots for slots, _ in found]), np.concatenate([n + begin for n, (_, begin) in zip(before, found)])
+
+
+def _take_apart(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     framed = pc.binary_join_element_wise("<", pc.utf8_trim(pc.utf8_lower(names), characters=_TRIM), ">", "")
     framed = framed.cast(pa.binary()).cast(pa.large_binary())
     _, offsets, data = framed.buffers()
@@ -77,12 +88,19 @@ def word_parts(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             owners.append(owner[whole])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    slots = (np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64)[order]
+    slots = (np.concatenate(found) % np.uint64(SLOTS)).astype(np.int32)[order]
     return slots, np.searchsorted(owners[order], np.arange(len(sizes)))
 
 
-def _embed(vectors: np.ndarray, slots: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(vectors[slots], begin, axis=0) if len(begin) else np.empty((0, INPUTS), np.float32)
+def _embed(vectors: np.ndarray, slots: np.ndarray, begin: np.ndarray, size: int = 4096) -> np.ndarray:
+    """The sum of the part vectors of each word, for ``size`` words at a time: the vectors of
+    all parts take many times the memory of the sums."""
+    sums = np.empty((len(begin), INPUTS), np.float32)
+    for a in range(0, len(begin), size):
+        own = begin[a:a + size]
+        end = begin[a + size] if a + size < len(begin) else len(slots)
+        np.add.reduceat(vectors[slots[own[0]:end]], own - own[0], axis=0, out=sums[a:a + size])
+    return sums
 
 
 def cut_windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
