@@ -7,14 +7,16 @@ are done, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.functions.numbers import fit_int64
 from tally.operators import flow
 from tally.streaming.keyed_table import KeyedTable
 
-TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
+# Sums are kept as wide decimals: one that is too large for now may fit again after later lines.
+TOTALS_SCHEMA = "phone string, up_flow decimal(38), down_flow decimal(38)"
 WINDOW_SCHEMA = ("phone string, window_start timestamp, up_flow bigint, down_flow bigint, "
                  "total_flow bigint, lines bigint")
 
@@ -34,6 +36,16 @@ def _trigger(writer, available_now: bool):
         processingTime="10 seconds")
 
 
+def _wide_sums() -> list[Column]:
+    return [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("up_flow", "down_flow")]
+
+
+def _fitted_sums() -> list[Column]:
+    """Both sums and their total as BIGINT; the job fails if one does not fit."""
+    return [fit_int64(F.col("up_flow")).alias("up_flow"), fit_int64(F.col("down_flow")).alias("down_flow"),
+            fit_int64(F.col("up_flow") + F.col("down_flow")).alias("total_flow")]
+
+
 def start_flow_totals(spark: SparkSession, log_dir: str, checkpoint_dir: str, totals_dir: str,
                       quarantine_dir: str, keep_empty: bool = False,
                       max_files_per_trigger: int | None = None,
@@ -48,14 +60,13 @@ def start_flow_totals(spark: SparkSession, log_dir: str, checkpoint_dir: str, to
     """
     parsed = flow.parse_flow(log_stream(spark, log_dir, max_files_per_trigger),
                              keep_empty=keep_empty)
-    sums = parsed.where("valid").groupBy("phone").agg(F.sum("up_flow").alias("up_flow"),
-                                                      F.sum("down_flow").alias("down_flow"))
+    sums = parsed.where("valid").groupBy("phone").agg(*_wide_sums())
     table = KeyedTable(spark, totals_dir, TOTALS_SCHEMA, ["phone"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            table.merge(batch.withColumn("total_flow", F.col("up_flow") + F.col("down_flow")))
+            table.merge(batch)
         finally:
             batch.unpersist()
 
@@ -72,7 +83,8 @@ def start_flow_totals(spark: SparkSession, log_dir: str, checkpoint_dir: str, to
 
 
 def read_flow_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    return KeyedTable(spark, totals_dir, TOTALS_SCHEMA, ["phone"]).read()
+    """``(phone, up_flow, down_flow, total_flow)``; a sum beyond signed 64 bits fails the read."""
+    return KeyedTable(spark, totals_dir, TOTALS_SCHEMA, ["phone"]).read().select("phone", *_fitted_sums())
 
 
 def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str, output_dir: str,
@@ -96,11 +108,8 @@ def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str,
                            "phone", "up_flow", "down_flow").where(F.col("event_time").isNotNull())
     windows = (events.withWatermark("event_time", delay)
                .groupBy("phone", F.window("event_time", "1 hour"))
-               .agg(F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"),
-                    F.count(F.lit(1)).alias("lines")))
-    rows = windows.select("phone", F.col("window.start").alias("window_start"), "up_flow",
-                          "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow"),
-                          "lines")
+               .agg(*_wide_sums(), F.count(F.lit(1)).alias("lines")))
+    rows = windows.select("phone", F.col("window.start").alias("window_start"), *_fitted_sums(), "lines")
     writer = (rows.writeStream.format("parquet").outputMode("append").option("path", output_dir)
               .option("checkpointLocation", checkpoint_dir))
     spark.conf.set(setting, "false")
@@ -113,16 +122,16 @@ def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str,
 def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Windows still open in the checkpoint's state, in the emitted rows' layout.
 
-    Read with Spark's state data source; the aggregation buffers are the two sums and
-    the line count, in that order.
+    Read with Spark's state data source; the aggregation buffers are the two sums, each
+    with a mark for having seen no value, and the line count, in that order.
     """
     state = spark.read.format("statestore").load(checkpoint_dir)
-    # Both sum buffers are named "sum"; a struct cast renames the fields by position.
-    value = F.col("value").cast("struct<up_flow:bigint,down_flow:bigint,lines:bigint>")
+    # Both sum buffers have the same names; a struct cast renames the fields by position.
+    value = F.col("value").cast("struct<up_flow:decimal(38,0),no_up:boolean,down_flow:decimal(38,0),"
+                                "no_down:boolean,lines:bigint>")
     named = state.select("key.phone", F.col("key.window.start").alias("window_start"),
                          value.alias("v")).select("phone", "window_start", "v.*")
-    return named.select("phone", "window_start", "up_flow", "down_flow",
-                        (F.col("up_flow") + F.col("down_flow")).alias("total_flow"), "lines")
+    return named.select("phone", "window_start", *_fitted_sums(), "lines")
 
 
 def hourly_windows_snapshot(spark: SparkSession, output_dir: str, checkpoint_dir: str,

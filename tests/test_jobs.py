@@ -165,6 +165,16 @@ def test_file_listing_ingest_and_export(spark, corpus_dir, tmp_path):
         ("x", "tab\there "), ("y", "ünï")]
 
 
+def test_ingest_reaches_folders_with_hidden_names(spark, tmp_path):
+    kept = ["a.txt", "_old/x.txt", "_old/.deep/_er/y.txt", "_a=b/z.txt", ".w[1]/v.txt"]
+    for name in [*kept, "_SUCCESS", "_old/.hidden", "b/_tmp.txt"]:
+        path = tmp_path / "tree" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(name)
+    loaded = files.ingest_files(spark, str(tmp_path / "tree"))
+    assert sorted((r.path, bytes(r.content).decode()) for r in loaded.collect()) == sorted((f"/{k}", k) for k in kept)
+
+
 def test_listing_table_roll_up(spark):
     listing = spark.createDataFrame([
         ("/corpus/a/x.txt", "x.txt", False, 10), ("/corpus/a/_SUCCESS", "_SUCCESS", False, 0),

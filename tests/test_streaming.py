@@ -87,6 +87,24 @@ def test_flow_totals_stream_survives_a_restart(spark, tmp_path):
     assert rows(spark.read.parquet(quarantine), "reason") == [("short",)]
 
 
+def test_stream_sums_near_64_bits(spark, tmp_path):
+    logs, ck, top = str(tmp_path / "logs"), str(tmp_path / "ck"), 2**63 - 1
+
+    def totals():
+        for q in flow_stream.start_flow_totals(spark, logs, f"{ck}/t", str(tmp_path / "totals"), str(tmp_path / "q")):
+            q.awaitTermination()
+        return rows(flow_stream.read_flow_totals(spark, str(tmp_path / "totals")))
+
+    land(logs, "a.log", [event(BASE, "p", top, 0), event(BASE, "p", 5, 0)], 1)
+    with pytest.raises(Exception, match="overflow"):
+        totals()
+    land(logs, "b.log", [event(BASE, "p", -10, 0)], 2)
+    assert totals() == [("p", top - 5, 0, top - 5)]
+    flow_stream.start_hourly_windows(spark, logs, f"{ck}/h", str(tmp_path / "out")).awaitTermination()
+    snap = flow_stream.hourly_windows_snapshot(spark, str(tmp_path / "out"), f"{ck}/h")
+    assert rows(snap, "up_flow", "total_flow", "lines") == [(top - 5, top - 5, 3)]
+
+
 def test_hourly_windows_follow_the_watermark(spark, tmp_path):
     logs, ck, out = str(tmp_path / "logs"), str(tmp_path / "ck"), str(tmp_path / "out")
     land(logs, "a.log", [event(BASE + 10, "p", 1, 0)], 1)                 # window 00:00
