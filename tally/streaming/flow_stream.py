@@ -7,28 +7,38 @@ are done, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.numbers import fit_int64
+from tally.functions.numbers import fit_int64, floor_div
 from tally.operators import flow
+from tally.sources import fs
 from tally.streaming.keyed_table import KeyedTable
 
 # Sums are kept as wide decimals: one that is too large for now may fit again after later lines.
 TOTALS_SCHEMA = "phone string, up_flow decimal(38), down_flow decimal(38)"
 WINDOW_SCHEMA = ("phone string, window_start timestamp, up_flow bigint, down_flow bigint, "
                  "total_flow bigint, lines bigint")
+OPEN_SCHEMA = "phone string, start_ms bigint, up_flow decimal(38), down_flow decimal(38), lines bigint, closed boolean"
+WINDOW_STATE = "_windows.json"
+HOUR_MS = 3_600_000
+
+MAX_FILES = 1000
+"""Log files in one batch of the hourly windows."""
 
 
-def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None
-               ) -> DataFrame:
-    """``(log_file, line)`` rows of the log files landing under ``log_dir``."""
+def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None,
+               *more: Column) -> DataFrame:
+    """``(log_file, line)`` rows of the log files landing under ``log_dir``, with ``more`` columns."""
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(log_dir).select(F.col("_metadata.file_path").alias("log_file"),
-                                       F.col("value").alias("line"))
+                                       F.col("value").alias("line"), *more)
 
 
 def _trigger(writer, available_now: bool):
@@ -87,55 +97,91 @@ def read_flow_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     return KeyedTable(spark, totals_dir, TOTALS_SCHEMA, ["phone"]).read().select("phone", *_fitted_sums())
 
 
+def _delay_millis(spark: SparkSession, delay: str) -> int:
+    return spark.range(1).select(F.unix_millis(F.timestamp_millis(F.lit(0)) + F.expr(f"INTERVAL {delay}"))).first()[0]
+
+
+def _newest_before(events: DataFrame, newest: int | None) -> DataFrame:
+    """``(log_file, before)``: the largest event time of all files that landed before each file of a batch.
+
+    ``newest`` is that of earlier batches. The window meets one row per file, and a batch has a bounded number of files.
+    """
+    files = events.groupBy("log_file", "landed").agg(F.max("event_ms").alias("largest"))
+    earlier = Window.orderBy("landed", "log_file").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("log_file", F.greatest(F.max("largest").over(earlier), F.lit(newest).cast("bigint")).alias("before"))
+
+
 def start_hourly_windows(spark: SparkSession, log_dir: str, checkpoint_dir: str, output_dir: str,
-                         delay: str = "2 hours", max_files_per_trigger: int | None = 1,
+                         delay: str = "2 hours", max_files_per_trigger: int | None = MAX_FILES,
                          available_now: bool = True) -> StreamingQuery:
     """Per-phone traffic in hourly event-time windows, emitted once per window.
 
-    The watermark trails the largest event time seen in earlier batches by ``delay``;
-    a window is written to the Parquet folder ``output_dir`` once the watermark passes
-    its end, and lines of windows already closed are dropped. Open windows and the
-    watermark live in the checkpoint, so a restart continues with both.
+    The watermark of a log file trails the largest event time of all files before it by ``delay``;
+    lines of windows that it has closed are dropped. The result does not depend on how many files a
+    batch takes. A window is written below ``output_dir`` once the watermark passes its end. Open
+    windows and the largest event time live in the checkpoint, so a restart continues with both.
     """
-    # Since Spark 3.4 a stateful operator drops late rows by the previous batch's
-    # watermark, so that chained stateful operators agree. This job has one, and its
-    # rule is the current batch's watermark, which this setting restores.
-    # A stream keeps the settings it was started with, so the session gets its own back.
-    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(setting)
-    parsed = flow.parse_flow(log_stream(spark, log_dir, max_files_per_trigger)).where("used")
-    events = parsed.select(flow.millis_to_timestamp(F.col("event_ms")).alias("event_time"),
-                           "phone", "up_flow", "down_flow").where(F.col("event_time").isNotNull())
-    windows = (events.withWatermark("event_time", delay)
-               .groupBy("phone", F.window("event_time", "1 hour"))
-               .agg(*_wide_sums(), F.count(F.lit(1)).alias("lines")))
-    rows = windows.select("phone", F.col("window.start").alias("window_start"), *_fitted_sums(), "lines")
-    writer = (rows.writeStream.format("parquet").outputMode("append").option("path", output_dir)
-              .option("checkpointLocation", checkpoint_dir))
-    spark.conf.set(setting, "false")
-    try:
-        return _trigger(writer, available_now).start()
-    finally:
-        spark.conf.set(setting, before)
+    lag = _delay_millis(spark, delay)
+    landed = F.col("_metadata.file_modification_time")
+    parsed = flow.parse_flow(log_stream(spark, log_dir, max_files_per_trigger, landed.alias("landed"))).where("used")
+    events = parsed.where(flow.fits_timestamp(F.col("event_ms"))).select(
+        "log_file", "landed", "phone", "event_ms", "up_flow", "down_flow",
+        (floor_div("event_ms", HOUR_MS) * HOUR_MS).alias("start_ms"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        state = _window_state(session, checkpoint_dir)
+        if state["batch"] >= batch_id:  # stored before a stop that came ahead of Spark's own commit
+            return
+        batch.persist()
+        try:
+            end = F.col("start_ms") + HOUR_MS
+            kept = batch.join(F.broadcast(_newest_before(batch, state["newest"])), "log_file").where(
+                F.col("before").isNull() | (end > F.col("before") - lag))
+            sums = kept.groupBy("phone", "start_ms").agg(*_wide_sums(), F.count(F.lit(1)).alias("lines"))
+            if state["open"]:
+                sums = sums.unionByName(_open_sums(session, state)).groupBy("phone", "start_ms").agg(
+                    *_wide_sums(), F.sum("lines").alias("lines"))
+            times = [t for t in (state["newest"], batch.agg(F.max("event_ms")).first()[0]) if t is not None]
+            newest = max(times, default=None)
+            current = f"{checkpoint_dir}/windows/{batch_id}-{uuid.uuid4().hex[:8]}"
+            sums.withColumn("closed", end <= newest - lag if times else F.lit(False)).write.parquet(current)
+            emitted = f"{output_dir}/batch={batch_id}"
+            if not fs.exists(session, emitted):
+                # One rename makes the batch's windows visible, so that a repeated batch cannot emit them twice.
+                unfinished = f"{output_dir}/_unfinished-{uuid.uuid4().hex[:8]}"
+                _window_rows(session.read.schema(OPEN_SCHEMA).parquet(current).where("closed")).write.parquet(unfinished)
+                fs.rename(session, unfinished, emitted)
+            fs.replace_pointer(session, f"{checkpoint_dir}/{WINDOW_STATE}", json.dumps(
+                {"batch": batch_id, "newest": newest, "open": current}))
+        finally:
+            batch.unpersist()
 
+    return _trigger(events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir), available_now).start()
 
-def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """Windows still open in the checkpoint's state, in the emitted rows' layout.
 
-    Read with Spark's state data source; the aggregation buffers are the two sums, each
-    with a mark for having seen no value, and the line count, in that order.
-    """
-    state = spark.read.format("statestore").load(checkpoint_dir)
-    # Both sum buffers have the same names; a struct cast renames the fields by position.
-    value = F.col("value").cast("struct<up_flow:decimal(38,0),no_up:boolean,down_flow:decimal(38,0),"
-                                "no_down:boolean,lines:bigint>")
-    named = state.select("key.phone", F.col("key.window.start").alias("window_start"),
-                         value.alias("v")).select("phone", "window_start", "v.*")
-    return named.select("phone", "window_start", *_fitted_sums(), "lines")
+def _window_state(spark: SparkSession, checkpoint_dir: str) -> dict:
+    """The last batch taken in, the largest event time so far and the folder of its windows."""
+    text = fs.read_small_text(spark, f"{checkpoint_dir}/{WINDOW_STATE}")
+    return json.loads(text) if text else {"batch": -1, "newest": None, "open": None}
+
+
+def _open_sums(spark: SparkSession, state: dict) -> DataFrame:
+    return spark.read.schema(OPEN_SCHEMA).parquet(state["open"]).where("not closed").drop("closed")
+
+
+def _window_rows(sums: DataFrame) -> DataFrame:
+    return sums.select("phone", F.timestamp_millis("start_ms").alias("window_start"), *_fitted_sums(), "lines")
+
+
+def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Windows still open in the checkpoint, in the emitted rows' layout."""
+    state = _window_state(spark, checkpoint_dir)
+    return _window_rows(_open_sums(spark, state) if state["open"] else spark.createDataFrame([], OPEN_SCHEMA))
 
 
 def hourly_windows_snapshot(spark: SparkSession, output_dir: str, checkpoint_dir: str,
                             include_open: bool = True) -> DataFrame:
     """Emitted windows, plus (with ``include_open``) those the watermark has not closed."""
-    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(output_dir)
+    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(output_dir).select("phone", "window_start", "up_flow", "down_flow", "total_flow", "lines")
     return emitted.unionByName(open_windows(spark, checkpoint_dir)) if include_open else emitted

@@ -175,3 +175,41 @@ def test_keyed_table_merge_writes_only_its_delivery(spark, tmp_path):
     newest = table._manifest()["layers"][-1]
     assert spark.read.parquet(f"{table.path}/{newest}/rows").count() == 1
     assert table.read().count() == 5000 and rows(table.read().where("k = '7'")) == [("7", -7)]
+
+
+@pytest.mark.parametrize("files_a_batch", [1, 2, 1000])
+def test_hourly_windows_do_not_depend_on_the_batches(spark, tmp_path, files_a_batch):
+    logs, ck, out = str(tmp_path / "logs"), str(tmp_path / "ck"), str(tmp_path / "out")
+    land(logs, "z.log", [event(BASE, "p", 1, 0)], 1)
+    land(logs, "y.log", [event(BASE + 5 * HOUR, "p", 2, 0), event(BASE + 1, "p", 4, 0)], 2)  # 00:00 is open for this file
+    land(logs, "x.log", [event(BASE + 2, "p", 8, 0), event(BASE + 3 * HOUR, "q", 16, 0)], 3)  # closed: dropped
+    batches = []
+    for name, rank in (("w.log", 4), ("v.log", 5)):
+        query = flow_stream.start_hourly_windows(spark, logs, ck, out, max_files_per_trigger=files_a_batch)
+        query.awaitTermination()
+        batches.append(len([p for p in query.recentProgress if p["numInputRows"]]))
+        land(logs, name, [event(BASE + 3, "p", 32, 0), event(BASE + 9 * HOUR, "p", 64, 0)], rank)
+    flow_stream.start_hourly_windows(spark, logs, ck, out, max_files_per_trigger=files_a_batch).awaitTermination()
+    assert batches == [-(-3 // files_a_batch), 1]
+    snap = flow_stream.hourly_windows_snapshot(spark, out, ck)
+    assert sorted((r["phone"], r["window_start"].hour, r["up_flow"], r["lines"]) for r in snap.collect()) == [
+        ("p", 0, 5, 2), ("p", 5, 2, 1), ("p", 9, 128, 2), ("q", 3, 16, 1)]
+    closed = flow_stream.hourly_windows_snapshot(spark, out, ck, include_open=False).collect()
+    assert sorted((r["phone"], r["window_start"].hour) for r in closed) == [("p", 0), ("p", 5), ("q", 3)]
+
+
+def test_a_repeated_batch_emits_its_windows_once(spark, tmp_path, monkeypatch):
+    logs, ck, out = str(tmp_path / "logs"), str(tmp_path / "ck"), str(tmp_path / "out")
+    land(logs, "a.log", [event(BASE, "p", 1, 0), event(BASE + 5 * HOUR, "p", 2, 0)], 1)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(flow_stream.fs, "replace_pointer", stop)
+        with pytest.raises(Exception, match="stopped"):
+            flow_stream.start_hourly_windows(spark, logs, ck, out).awaitTermination()
+    for _ in range(2):
+        flow_stream.start_hourly_windows(spark, logs, ck, out).awaitTermination()
+    snap = flow_stream.hourly_windows_snapshot(spark, out, ck)
+    assert sorted((r["window_start"].hour, r["up_flow"]) for r in snap.collect()) == [(0, 1), (5, 2)]
