@@ -206,3 +206,19 @@ def test_invalid_utf8_is_replaced(spark, tmp_path):
     (folder / "x.txt").write_bytes(b"ok \xff\xfe line\nnext\n")
     got = [r[0] for r in text.read_lines(spark, str(folder)).collect()]
     assert sorted(got) == ["next", "ok �� line"]
+
+
+def test_ingest_asks_for_no_single_file(spark, tmp_path, monkeypatch):
+    from tally.sources import files
+
+    for path in ("a/b/c.txt", "a/_old/.deep/x.txt", ".cache/y.txt", "a/_hidden.txt", "a/[1]/_k=v/z.txt"):
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_text(path)
+
+    def refused(*args):
+        raise AssertionError("lists every file one by one")
+
+    monkeypatch.setattr(files.fs, "list_files", refused)
+    found = files.ingest_files(spark, str(tmp_path / "tree")).collect()
+    assert sorted((r.path, bytes(r.content).decode()) for r in found) == [
+        (f"/{p}", p) for p in (".cache/y.txt", "a/[1]/_k=v/z.txt", "a/_old/.deep/x.txt", "a/b/c.txt")]
