@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tally.functions.paths import base_name, is_hidden_name, segment
 
+BLOCK_BITS = 20
+
 
 def distinct_places(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per place (for example ``(path, offset)``).
@@ -35,16 +37,27 @@ def visible(df: DataFrame, path_col: str = "path") -> DataFrame:
     return df.where(~is_hidden_name(base_name(path_col)))
 
 
-def corpus_lines(raw: DataFrame, keep_null: bool = False, dedupe: bool = True) -> DataFrame:
+def distinct_lines_by_block(df: DataFrame) -> DataFrame:
+    """One row per ``(path, offset)``, with the lines of each megabyte of a file in one task.
+
+    Counts per file then add up almost fully before their shuffle, and a large file is still spread.
+    """
+    block = F.shiftright("offset", BLOCK_BITS)
+    return df.withColumn("_block", block).repartition("path", "_block").distinct().drop("_block")
+
+
+def corpus_lines(raw: DataFrame, keep_null: bool = False, dedupe: bool = True, by_block: bool = False) -> DataFrame:
     """The lines the text jobs read: visible files, one row per ``(path, offset)``.
 
     NULL (unreadable) lines are dropped unless ``keep_null``. Filters run before the
-    de-duplication so that fewer rows cross the shuffle.
+    de-duplication so that fewer rows cross the shuffle. ``by_block`` keeps neighbouring lines together.
     """
     df = visible(raw.select("path", "offset", "line"))
     if not keep_null:
         df = df.where(F.col("line").isNotNull())
-    return distinct_places(df, ("path", "offset")) if dedupe else df
+    if dedupe:
+        return distinct_lines_by_block(df) if by_block else distinct_places(df, ("path", "offset"))
+    return df
 
 
 def with_collection(df: DataFrame, path_col: str = "path", out: str = "collection") -> DataFrame:

@@ -29,10 +29,10 @@ DEFAULT_PHRASE = "of the"
 DEFAULT_PATTERNS = ("*lor*", "KEL*", "*dun", "m*r*th", "little")
 
 
-def lines(spark: SparkSession, root: str, keep_null: bool = False) -> DataFrame:
+def lines(spark: SparkSession, root: str, keep_null: bool = False, by_block: bool = False) -> DataFrame:
     """Visible corpus lines, one per ``(path, offset)``, with ``doc``."""
     return corpus.with_doc(corpus.corpus_lines(read_table(spark, root, "corpus_lines"),
-                                               keep_null=keep_null))
+                                               keep_null=keep_null, by_block=by_block))
 
 
 def stop_words(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def kept_tokens(spark: SparkSession, root: str, mode: str = "punct",
 
 def term_counts(spark: SparkSession, root: str, drop_stop_words: bool = True) -> DataFrame:
     stops = stop_words(spark, root) if drop_stop_words else None
-    return index.term_doc_counts(lines(spark, root), stops)
+    return index.term_doc_counts(lines(spark, root, by_block=True), stops)
 
 
 # --- the classic jobs -------------------------------------------------------------------
@@ -367,7 +367,7 @@ def corpus_keywords(spark: SparkSession, root: str) -> DataFrame:
 def inverted_index_by_path(spark: SparkSession, root: str) -> DataFrame:
     """``(word, postings)`` with the full path of each file in ``path``, so that files sharing a name stay apart.
     The index is also written as text lines below ``spark.checkpoint.dir``."""
-    found = stored(index.inverted_index(lines(spark, root), stop_words(spark, root), doc_col="path"), "index-by-path")
+    found = stored(index.inverted_index(lines(spark, root, by_block=True), stop_words(spark, root), doc_col="path"), "index-by-path")
     write_lines(index.index_lines(found), scratch_path(spark, "index-by-path-text"), "line", mode="overwrite", order=[F.col("word").asc()])
     return found.select("word", F.transform("postings", lambda p: F.struct(p["doc"].alias("path"), p["cnt"].alias("cnt"))).alias("postings"))
 

@@ -148,3 +148,25 @@ def test_top_k_per_group_matches_brute_force(spark):
         items = sorted([(w, c) for d, w, c in data if d == doc], key=lambda x: (-x[1], x[0]))
         expected += [(doc, i + 1, w) for i, (w, _) in enumerate(items[:10])]
     assert sorted(got) == sorted(expected)
+
+
+def test_lines_of_a_file_are_counted_in_one_task(spark):
+    from tally.operators.corpus import BLOCK_BITS, corpus_lines
+
+    rows_ = [(f"/c/{f}.txt", i * 10, f"line {i}") for f in range(3) for i in range(50)] * 2 + [("/c/0.txt", 5 << BLOCK_BITS, "far")]
+    found = corpus_lines(spark.createDataFrame(rows_, "path string, offset long, line string"), by_block=True)
+    tasks = found.withColumn("task", F.spark_partition_id()).where(F.col("offset") < 1 << BLOCK_BITS).groupBy("path").agg(
+        F.count_distinct("task").alias("n"), F.count("*").alias("lines"))
+    assert sorted((r.path, r.n, r.lines) for r in tasks.collect()) == [(f"/c/{f}.txt", 1, 50) for f in range(3)]
+    assert found.columns == ["path", "offset", "line"] and found.count() == 151
+
+
+def test_term_counts_keep_lines_of_a_file_together(spark, tmp_path):
+    from tally.plans import text_queries
+
+    spark.createDataFrame([("/c/a.txt", 0, "b a b")] * 2, "path string, offset long, line string").write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    spark.createDataFrame([("s", 1, "a")], "list_file string, line_no long, word string").write.parquet(str(tmp_path / "stop_words.parquet"))
+    found = text_queries.term_counts(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(path") == 1 and "_block" in plan
+    assert rows(found, "word", "doc", "cnt") == [("b", "a.txt", 2)]
