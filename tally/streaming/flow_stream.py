@@ -25,11 +25,15 @@ WINDOW_SCHEMA = ("phone string, window_start timestamp, up_flow bigint, down_flo
                  "total_flow bigint, lines bigint")
 OPEN_SCHEMA = "phone string, start_ms bigint, up_flow decimal(38), down_flow decimal(38), lines bigint, closed boolean"
 WINDOW_STATE = "_windows.json"
+SUMS_STATE = "_sums.json"
 HOUR_MS = 3_600_000
 
 MAX_FILES = 1000
 """Log files in one batch of the hourly windows."""
 
+MAX_SUMS = 16
+"""A batch that would leave the sums of more batches than this in the checkpoint adds them up."""
+
 
 def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None,
                *more: Column) -> DataFrame:
@@ -56,32 +60,46 @@ def _fitted_sums() -> list[Column]:
             fit_int64(F.col("up_flow") + F.col("down_flow")).alias("total_flow")]
 
 
+def _added_up(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The sums of several batches as one row per phone."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*folders).groupBy("phone").agg(*_wide_sums())
+
+
 def start_flow_totals(spark: SparkSession, log_dir: str, checkpoint_dir: str, totals_dir: str,
                       quarantine_dir: str, keep_empty: bool = False,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> list[StreamingQuery]:
     """Keep per-phone totals up to date as log files land.
 
-    The running sums are streaming state kept in ``checkpoint_dir``; after each batch
-    the phones whose sums changed are merged into the keyed table at ``totals_dir``.
-    The merge writes absolute sums, so a batch replayed after a failure leaves the
-    table as one run would. Unusable lines are appended to a Parquet quarantine by a
-    second query with its own checkpoint.
+    The running sums lie in ``checkpoint_dir``, as the sums of each batch. After each batch the
+    phones that it names are merged into the keyed table at ``totals_dir`` with their sums over
+    all batches, so a batch replayed after a failure leaves the table as one run would. Unusable
+    lines are appended to a Parquet quarantine by a second query with its own checkpoint.
     """
     parsed = flow.parse_flow(log_stream(spark, log_dir, max_files_per_trigger),
                              keep_empty=keep_empty)
-    sums = parsed.where("valid").groupBy("phone").agg(*_wide_sums())
     table = KeyedTable(spark, totals_dir, TOTALS_SCHEMA, ["phone"])
+    pointer = f"{checkpoint_dir}/{SUMS_STATE}"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.merge(batch)
-        finally:
-            batch.unpersist()
-
-    totals_q = _trigger(sums.writeStream.outputMode("update").foreachBatch(merge)
-                        .option("checkpointLocation", f"{checkpoint_dir}/totals"), available_now)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        text = fs.read_small_text(spark, pointer)
+        state = json.loads(text) if text else {"batch": -1, "sums": []}
+        if state["batch"] >= batch_id:  # stored before a stop that came ahead of Spark's own commit
+            return
+        current = f"{checkpoint_dir}/sums/{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.groupBy("phone").agg(*_wide_sums()).write.parquet(current)
+        sums = [*state["sums"], current]
+        named = spark.read.schema(TOTALS_SCHEMA).parquet(current).select("phone")
+        table.merge(_added_up(spark, sums).join(named, "phone", "left_semi"))
+        if len(sums) > MAX_SUMS:
+            combined = f"{checkpoint_dir}/sums/{batch_id}-{uuid.uuid4().hex[:8]}"
+            _added_up(spark, sums).write.parquet(combined)
+            sums = [combined]
+        fs.replace_pointer(spark, pointer, json.dumps({"batch": batch_id, "sums": sums}))
+
+    valid = parsed.where("valid").select("phone", "up_flow", "down_flow")
+    totals_q = _trigger(valid.writeStream.foreachBatch(add)
+                        .option("checkpointLocation", f"{checkpoint_dir}/running-totals"), available_now)
     rejects = parsed.select("log_file", "line", flow.reject_reason(
         F.col("n_fields"), F.col("up_flow"), F.col("down_flow")).alias("reason")).where(
         F.col("reason").isNotNull())

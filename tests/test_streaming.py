@@ -87,6 +87,29 @@ def test_flow_totals_stream_survives_a_restart(spark, tmp_path):
     assert rows(spark.read.parquet(quarantine), "reason") == [("short",)]
 
 
+def test_flow_totals_keep_sums_without_a_state_store_and_survive_a_repeated_batch(spark, tmp_path):
+    logs, ck, totals = str(tmp_path / "logs"), str(tmp_path / "ck"), str(tmp_path / "totals")
+
+    def run():
+        started = flow_stream.start_flow_totals(spark, logs, ck, totals, str(tmp_path / "q"), max_files_per_trigger=1)
+        for q in started:
+            q.awaitTermination()
+        return [p["stateOperators"] for q in started for p in q.recentProgress]
+
+    for n in range(18):  # more batches than the checkpoint keeps apart
+        land(logs, f"{n:02d}.log", [event(BASE, "p1", 1, 2), event(BASE, f"p{n % 3}", 10, 0)], n + 1)
+    # A state store would be opened and saved once for each shuffle partition in every batch.
+    assert not any(run())
+    expected = [("p0", 60, 0, 60), ("p1", 78, 36, 114), ("p2", 60, 0, 60)]
+    assert sorted(rows(flow_stream.read_flow_totals(spark, totals))) == expected
+    commits = tmp_path / "ck" / "running-totals" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for p in (last, commits / f".{last.name}.crc"):
+        p.unlink(missing_ok=True)
+    run()  # as after a stop between the merge and the commit
+    assert sorted(rows(flow_stream.read_flow_totals(spark, totals))) == expected
+
+
 def test_stream_sums_near_64_bits(spark, tmp_path):
     logs, ck, top = str(tmp_path / "logs"), str(tmp_path / "ck"), 2**63 - 1
 
