@@ -9,8 +9,16 @@ from tally.functions.paths import base_name, is_hidden_name, segment
 
 BLOCK_BITS = 20
 
+TASK_CHARS = 4_000_000
+"""Characters of text for one task of the jobs that hold several rows for each word."""
 
-def distinct_places(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+
+def text_tasks(raw: DataFrame, text_col: str = "line") -> int:
+    """Tasks among which to deal the text of ``raw``, so that the memory of one does not grow with the corpus."""
+    return 1 + (raw.agg(F.sum(F.length(text_col))).first()[0] or 0) // TASK_CHARS
+
+
+def distinct_places(df: DataFrame, keys: tuple[str, ...], tasks: int | None = None) -> DataFrame:
     """One row per place (for example ``(path, offset)``).
 
     Re-ingested copies agree in every column, so a distinct over all columns keeps
@@ -19,12 +27,12 @@ def distinct_places(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     this is a hash aggregate. Rows are first hash-partitioned by the place, which
     spreads evenly even when one file holds a large share of the rows; the distinct then
     needs no second shuffle, and later per-line steps (windows over a line's tokens)
-    find their rows already together.
+    find their rows already together. ``tasks`` sets the number of partitions.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"place columns {missing} are not in {df.columns}")
-    return df.repartition(*keys).distinct()
+    return (df.repartition(tasks, *keys) if tasks else df.repartition(*keys)).distinct()
 
 
 def with_doc(df: DataFrame, path_col: str = "path", doc_col: str = "doc") -> DataFrame:
@@ -46,7 +54,8 @@ def distinct_lines_by_block(df: DataFrame) -> DataFrame:
     return df.withColumn("_block", block).repartition("path", "_block").distinct().drop("_block")
 
 
-def corpus_lines(raw: DataFrame, keep_null: bool = False, dedupe: bool = True, by_block: bool = False) -> DataFrame:
+def corpus_lines(raw: DataFrame, keep_null: bool = False, dedupe: bool = True, by_block: bool = False,
+                 tasks: int | None = None) -> DataFrame:
     """The lines the text jobs read: visible files, one row per ``(path, offset)``.
 
     NULL (unreadable) lines are dropped unless ``keep_null``. Filters run before the
@@ -56,7 +65,7 @@ def corpus_lines(raw: DataFrame, keep_null: bool = False, dedupe: bool = True, b
     if not keep_null:
         df = df.where(F.col("line").isNotNull())
     if dedupe:
-        return distinct_lines_by_block(df) if by_block else distinct_places(df, ("path", "offset"))
+        return distinct_lines_by_block(df) if by_block else distinct_places(df, ("path", "offset"), tasks)
     return df
 
 

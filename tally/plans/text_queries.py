@@ -29,10 +29,11 @@ DEFAULT_PHRASE = "of the"
 DEFAULT_PATTERNS = ("*lor*", "KEL*", "*dun", "m*r*th", "little")
 
 
-def lines(spark: SparkSession, root: str, keep_null: bool = False, by_block: bool = False) -> DataFrame:
+def lines(spark: SparkSession, root: str, keep_null: bool = False, by_block: bool = False,
+          tasks: int | None = None) -> DataFrame:
     """Visible corpus lines, one per ``(path, offset)``, with ``doc``."""
     return corpus.with_doc(corpus.corpus_lines(read_table(spark, root, "corpus_lines"),
-                                               keep_null=keep_null, by_block=by_block))
+                                               keep_null=keep_null, by_block=by_block, tasks=tasks))
 
 
 def stop_words(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +217,8 @@ def phrase_search(spark: SparkSession, root: str, phrase: str = DEFAULT_PHRASE)
 
 def word_cooccurrence(spark: SparkSession, root: str, window: int = 2) -> DataFrame:
     """``(word_a, word_b, cnt)``: different kept letters-only words at most ``window`` apart."""
-    return ngrams.cooccurrence_counts(lines(spark, root), stop_words(spark, root), window)
+    tasks = corpus.text_tasks(read_table(spark, root, "corpus_lines"))
+    return ngrams.cooccurrence_counts(lines(spark, root, tasks=tasks), stop_words(spark, root), window)
 
 
 def bigram_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -107,3 +107,14 @@ def test_no_window_over_words(spark, root, query):
 def test_heavy_hitters_take_one_pass_without_python(spark, root):
     plan = plan_text(text_queries.approx_heavy_hitters(spark, root))
     assert plan.count("corpus_lines.parquet") <= 1 and not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_cooccurrence_deals_lines_among_more_tasks_as_the_text_grows(spark, data_root, monkeypatch):
+    from tally.operators import corpus
+    from tally.plans import text_queries
+
+    monkeypatch.setattr(corpus, "TASK_CHARS", 5000)
+    root = f"{data_root}/sf0.001"
+    tasks = corpus.text_tasks(text_queries.read_table(spark, root, "corpus_lines"))
+    plan = text_queries.word_cooccurrence(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
