@@ -9,7 +9,6 @@ from tally.functions.text import token_array
 from tally.operators.counts import count_by
 from tally.operators.stopwords import remove_stopwords
 from tally.operators.tokenize import tokenize
-from tally.sources.tables import stored
 
 
 def bigram_counts(lines: DataFrame, mode: str = "punct", text_col: str = "line") -> DataFrame:
@@ -52,24 +51,22 @@ def cooccurrence_counts(lines: DataFrame, stop_words: DataFrame | None, window:
 
 
 def frequent_phrases(lines: DataFrame, min_count: int, longest: int = 6, mode: str = "punct",
-                     keys: tuple[str, ...] = ("path", "offset"), text_col: str = "line") -> DataFrame:
+                     text_col: str = "line", tasks: int | None = None) -> DataFrame:
     """``(phrase, words, cnt)``: phrases of 2 to ``longest`` tokens that occur at least ``min_count`` times.
 
-    A phrase can only be frequent if both of its parts that are one word shorter are. So each level keeps the
-    places of frequent phrases, and the next one counts only what two neighbouring places make up.
-    Overlapping occurrences count.
+    Each place of a line is sent once, with the ``longest`` words from there on, to the task of its first
+    two words. All phrases that start with these two words are counted there, without another shuffle.
+    ``tasks`` sets the number of these tasks. Overlapping occurrences count.
     """
-    places = tokenize(lines, mode=mode, text_col=text_col, keep=list(keys), out="phrase", with_pos=True).withColumn("last", F.col("phrase"))
-    in_line = Window.partitionBy(*keys).orderBy("pos")
-    found = None
-    for words in range(1, longest + 1):
-        if words > 1:
-            places = places.select(*keys, "pos", "phrase", F.lead("pos").over(in_line).alias("next"), F.lead("last").over(in_line).alias("last")
-                                   ).where("next = pos + 1").select(*keys, "pos", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last")
-            places = stored(places, "phrase-places")
-        frequent = stored(count_by(places, ["phrase"]).where(F.col("cnt") >= min_count), "phrases")
-        places = places.join(frequent, "phrase", "left_semi")
-        if words > 1:
-            level = frequent.select("phrase", F.lit(words).cast("bigint").alias("words"), "cnt")
-            found = level if found is None else found.unionByName(level)
-    return found
+    # explode(array(x)) splits a line once; a plain column would be split again for every place.
+    split = lines.select(F.explode(F.array(token_array(text_col, mode))).alias("t")).where(F.size("t") >= 2)
+    places = split.select(F.explode(F.transform(F.sequence(F.lit(1), F.size("t") - 1), lambda i: F.struct(
+        F.array_join(F.slice("t", i, 2), " ").alias("start"),
+        F.array_join(F.slice("t", i + 2, longest - 2), " ").alias("rest")))).alias("p")).select("p.start", "p.rest")
+    dealt = places.repartition(tasks, "start") if tasks else places.repartition("start")
+    # A place near the end of its line has fewer words left, and then the longer pieces are equal.
+    pieces = F.array_distinct(F.array(F.lit(""), *[F.substring_index("rest", " ", n) for n in range(1, longest - 1)]))
+    cnt = count_by(dealt.select("start", F.explode(pieces).alias("rest")), ["start", "rest"]).where(F.col("cnt") >= min_count)
+    phrase = F.when(F.col("rest") == "", F.col("start")).otherwise(F.concat_ws(" ", "start", "rest"))
+    return cnt.select(phrase.alias("phrase"), "cnt").select(
+        "phrase", F.size(F.split("phrase", " ")).cast("bigint").alias("words"), "cnt")

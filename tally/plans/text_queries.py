@@ -376,4 +376,5 @@ def inverted_index_by_path(spark: SparkSession, root: str) -> DataFrame:
 
 def recurring_phrases(spark: SparkSession, root: str, min_count: int = 10) -> DataFrame:
     """``(phrase, words, cnt)``: phrases of two to six words of one line that occur at least ``min_count`` times."""
-    return ngrams.frequent_phrases(lines(spark, root), min_count)
+    tasks = corpus.text_tasks(read_table(spark, root, "corpus_lines"))
+    return ngrams.frequent_phrases(lines(spark, root), min_count, tasks=tasks)

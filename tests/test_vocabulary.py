@@ -76,3 +76,13 @@ def test_keyness_has_a_sign_and_counts_words_of_one_side(spark):
     assert found["theirs"] == (0, 30, -round(60 * math.log(30 / (60 * 30 / 100)), 4))
     assert found["both"][2] == round(2 * (30 * math.log(30 / 24) + 30 * math.log(30 / 36)), 4)
     assert keyness(own.where("false"), other.where("false")).where(F.lit(True)).count() == 0
+
+
+def test_phrases_of_all_lengths_are_counted_after_one_shuffle(spark):
+    lines = spark.createDataFrame([("a b c d e f g",), ("a b c d e f",), ("b c",), ("c",), (None,)], "line string")
+    found = frequent_phrases(lines, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    words = "a b c d e f".split()
+    expected = {(" ".join(words[i:j]), j - i, 3 if (i, j) == (1, 3) else 2) for i in range(6) for j in range(i + 2, 7)}
+    assert {tuple(r) for r in found.collect()} == expected
