@@ -1,19 +1,24 @@
 """Spherical k-means of documents over sparse word weights, as joins and aggregates.
 
 Documents stay in the long form ``(doc, word, weight)``: no document is gathered into
-one row. Each iteration joins the unit-length document rows with the centroid rows on
-the word (each row meets at most ``k`` centroid rows), sums the products into
-cosine similarities per (doc, cluster), gives each document its most similar cluster,
-and averages the member rows per (cluster, word) into new centroids. The centroids
-are checkpointed after every iteration so that the lineage stays short.
+one row. They are stored once, bucketed by document. Each iteration joins them with the
+centroids, one row per word with a value for each cluster, sums the products into cosine
+similarities per document, and averages the rows of each cluster's documents into new
+centroids. Spark broadcasts the centroids while they are small, and then no document's
+rows are shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.session import checkpoint_root
+from tally.session import checkpoint_root, scratch_path
+from tally.sources.tables import stored
+
+BUCKETS = 64
 
 
 def unit_rows(weights: DataFrame, doc: str = "doc", word: str = "word",
@@ -21,8 +26,15 @@ def unit_rows(weights: DataFrame, doc: str = "doc", word: str = "word",
     """``(doc, word, x)`` with each document's weights scaled to unit length."""
     nonzero = weights.where(F.col(weight) != 0).select(
         F.col(doc).alias("doc"), F.col(word).alias("word"), F.col(weight).cast("double").alias("w"))
-    norms = nonzero.groupBy("doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_n"))
-    return nonzero.join(norms, "doc").select("doc", "word", (F.col("w") / F.col("_n")).alias("x"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
+    return nonzero.repartition(BUCKETS, "doc").select("doc", "word", (F.col("w") / norm).alias("x"))
+
+
+def _by_document(x: DataFrame) -> DataFrame:
+    """The rows stored with all rows of a document in one bucket."""
+    spark, name = x.sparkSession, f"tally_weights_{uuid.uuid4().hex[:12]}"
+    x.write.bucketBy(BUCKETS, "doc").option("path", scratch_path(spark, "weights")).saveAsTable(name)
+    return spark.table(name)
 
 
 def _normalized_centroids(rows: DataFrame) -> DataFrame:
@@ -30,15 +42,27 @@ def _normalized_centroids(rows: DataFrame) -> DataFrame:
     return rows.join(norms, "cluster").select("cluster", "word", (F.col("c") / F.col("_n")).alias("c"))
 
 
-def _assign(x: DataFrame, centroids: DataFrame, docs: DataFrame) -> DataFrame:
-    sims = x.join(centroids, "word").groupBy("doc", "cluster").agg(
-        F.sum(F.col("x") * F.col("c")).alias("similarity"))
-    best = Window.partitionBy("doc").orderBy(F.col("similarity").desc(), F.col("cluster").asc())
-    top = sims.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
-    # A document sharing no word with any centroid is equally far from all of them.
-    return docs.join(top, "doc", "left").select(
-        "doc", F.coalesce("cluster", F.lit(0)).alias("cluster"),
-        F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
+def _by_word(centroids: DataFrame, k: int) -> DataFrame:
+    """One stored row per word, with its value in each of the ``k`` centroids or null."""
+    values = [F.sum(F.when(F.col("cluster") == j, F.col("c"))).alias(f"c{j}") for j in range(k)]
+    return stored(centroids.groupBy("word").agg(*values), "centroids")
+
+
+def _products(k: int) -> list[Column]:
+    """The similarity of a document to each centroid, null where they share no word."""
+    return [F.sum(F.col("x") * F.col(f"c{j}")) for j in range(k)]
+
+
+def _closest(similarities: list[Column]) -> Column:
+    """``(similarity, cluster)`` of the most similar centroid, the first of equal ones.
+
+    A document sharing no word with any centroid is equally far from all of them.
+    """
+    known = [F.when(s.isNotNull(), F.struct(s.alias("similarity"), F.lit(-j).alias("last")))
+             for j, s in enumerate(similarities)]
+    best = F.array_max(F.array(*known))
+    return F.struct(F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+                    F.coalesce(-best["last"], F.lit(0)).alias("cluster"))
 
 
 def _farthest_first_seeds(x: DataFrame, docs: DataFrame, k: int, seed: int) -> list[str]:
@@ -48,8 +72,8 @@ def _farthest_first_seeds(x: DataFrame, docs: DataFrame, k: int, seed: int) -> l
     ranked = docs.withColumn("_h", F.xxhash64("doc", F.lit(seed)))
     chosen = [ranked.orderBy("_h", "doc").first()["doc"]]
     while len(chosen) < k:
-        seeds = x.where(F.col("doc").isin(chosen)).select(
-            F.col("doc").alias("_seed"), "word", F.col("x").alias("c"))
+        seeds = stored(x.where(F.col("doc").isin(chosen)).select(
+            F.col("doc").alias("_seed"), "word", F.col("x").alias("c")), "seeds")
         sims = x.join(seeds, "word").groupBy("doc", "_seed").agg(
             F.sum(F.col("x") * F.col("c")).alias("_s"))
         closest = sims.groupBy("doc").agg(F.max("_s").alias("_s"))
@@ -72,17 +96,21 @@ def spherical_kmeans(weights: DataFrame, k: int = 4, iterations: int = 6, seed:
     """
     spark = weights.sparkSession
     checkpoint_root(spark)
-    x = unit_rows(weights, doc, word, weight).checkpoint()
+    x = _by_document(unit_rows(weights, doc, word, weight))
     docs = x.select("doc").distinct()
     if x.isEmpty():
         return x.select("doc", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
     chosen = _farthest_first_seeds(x, docs, k, seed)
     seeds = spark.createDataFrame([(d, i) for i, d in enumerate(chosen)], "doc string, cluster int")
-    centroids = x.join(seeds, "doc").select("cluster", "word", F.col("x").alias("c")).checkpoint()
-    assigned = _assign(x, centroids, docs)
+    centroids = _by_word(x.join(F.broadcast(seeds), "doc").select("cluster", "word", F.col("x").alias("c")), k)
+    of_doc = Window.partitionBy("doc")
     for _ in range(iterations):
-        members = x.join(assigned.select("doc", "cluster"), "doc")
-        sums = members.groupBy("cluster", "word").agg(F.sum("x").alias("c"))
-        centroids = _normalized_centroids(sums).checkpoint()
-        assigned = _assign(x, centroids, docs).checkpoint()
-    return assigned
+        near = x.join(centroids, "word", "left").select(
+            "doc", "word", "x", *[s.over(of_doc).alias(f"s{j}") for j, s in enumerate(_products(k))])
+        members = near.select("word", "x", _closest([F.col(f"s{j}") for j in range(k)])["cluster"].alias("cluster"))
+        sums = stored(members.groupBy("cluster", "word").agg(F.sum("x").alias("c")), "cluster-sums")
+        centroids = _by_word(_normalized_centroids(sums), k)
+    near = x.join(centroids, "word", "left").groupBy("doc").agg(
+        *[s.alias(f"s{j}") for j, s in enumerate(_products(k))])
+    best = near.select("doc", _closest([F.col(f"s{j}") for j in range(k)]).alias("b"))
+    return best.select("doc", "b.cluster", "b.similarity")

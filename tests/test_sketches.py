@@ -68,3 +68,12 @@ def test_document_clusters_recover_topics(spark):
     for topic in topics:
         assert len({got[f"{topic}-{d}"] for d in range(8)}) == 1
     assert len(set(got.values())) == 3
+
+
+def test_kmeans_does_not_shuffle_the_rows_of_documents_again(spark):
+    from tally.operators.clusters import spherical_kmeans
+
+    df = spark.createDataFrame([(f"d{i}", w, 1.0 + i) for i in range(9) for w in (f"w{i % 3}", "all")],
+                               "doc string, word string, weight double")
+    plan = spherical_kmeans(df, k=3, iterations=2)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
