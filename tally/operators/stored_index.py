@@ -20,6 +20,9 @@ from tally.session import scratch_path
 
 BUCKETS = 64
 
+ROUNDING = 1e-5
+"""More than the rounding of two scores to six decimals can change their difference."""
+
 
 def store_index(counts: DataFrame, path: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Writes term counts ``(word, doc, cnt)`` as an index table and returns it.
@@ -35,6 +38,24 @@ def store_index(counts: DataFrame, path: str | None = None, buckets: int = BUCKE
     return spark.table(name)
 
 
+def _possible_documents(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """``(words, doc, word)``: for each search, the documents that can be among its ``k`` best, with all of its words.
+
+    A document scores at least its largest weight, so the ``k``-th largest weight of any one word is a score that
+    ``k`` documents reach. To reach it too, a document needs a weight of at least that score divided by the number
+    of words. All other documents are left out before searches and documents are paired.
+    """
+    reached = (top_k_per_group(index.select("word", "weight"), ["word"], [F.col("weight").desc()], k)
+               .where(F.col("rank") == k).select("word", F.col("weight").alias("reached")))
+    least = terms.join(reached, "word", "left").groupBy("words").agg(F.max("reached").alias("reached")).select(
+        "words", ((F.coalesce("reached", F.lit(0.0)) - ROUNDING) / F.size("words")).alias("least"))
+    needed = least.select("words", "least", F.explode("words").alias("word"))
+    lowest = needed.groupBy("word").agg(F.min("least").alias("lowest"))
+    strong = index.join(lowest, "word").where(F.col("weight") >= F.col("lowest")).select("word", "doc", "weight")
+    pairs = strong.join(needed, "word").where(F.col("weight") >= F.col("least")).select("words", "doc").distinct()
+    return pairs.select("words", "doc", F.explode("words").alias("word"))
+
+
 def search_batch(index: DataFrame, queries: DataFrame, stop_words: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(query, rank, doc, score)``: the ``k`` best documents for every distinct ``query``.
 
@@ -47,7 +68,9 @@ def search_batch(index: DataFrame, queries: DataFrame, stop_words: DataFrame | N
     if stop_words is not None:
         words = remove_stopwords(words, stop_words, token_col="word")
     asked = words.groupBy("query").agg(F.sort_array(F.collect_set("word")).alias("words"))
-    hits = asked.select("words").distinct().select("words", F.explode("words").alias("word")).join(index, "word")
-    scores = hits.groupBy("words", "doc").agg(F.round(F.sum("weight"), 6).alias("score"))
+    terms = asked.select("words").distinct().select("words", F.explode("words").alias("word"))
+    wanted = index.join(terms.select("word").distinct(), "word", "left_semi")
+    found = _possible_documents(wanted, terms, k).join(wanted.select("word", "doc", "weight"), ["word", "doc"])
+    scores = found.groupBy("words", "doc").agg(F.round(F.sum("weight"), 6).alias("score"))
     best = top_k_per_group(scores, ["words"], [F.col("score").desc(), F.col("doc").asc()], k)
     return asked.join(best, "words").select("query", F.col("rank").cast("bigint").alias("rank"), "doc", "score")

@@ -4,10 +4,11 @@ import math
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tally.operators.ngrams import frequent_phrases
-from tally.operators.stored_index import search_batch, store_index
+from tally.operators.stored_index import _possible_documents, search_batch, store_index
 from tally.operators.vocabulary import fit_patterns, keyness, near_pairs
 from tally.plans import text_queries
 
@@ -86,3 +87,23 @@ def test_phrases_of_all_lengths_are_counted_after_one_shuffle(spark):
     words = "a b c d e f".split()
     expected = {(" ".join(words[i:j]), j - i, 3 if (i, j) == (1, 3) else 2) for i in range(6) for j in range(i + 2, 7)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_searches_meet_only_documents_that_can_be_among_the_best(spark):
+    counted = [(w, f"d{i:03d}", 1 + (i * step) % 97) for w, step in (("aa", 7), ("bb", 31)) for i in range(0, 200, 1 + step % 3)]
+    counted += [("cc", f"d{i:03d}", 2) for i in range(150)] + [("zz", "e", 1)]
+    index = store_index(spark.createDataFrame(counted, "word string, doc string, cnt long"))
+    asked = {"aa bb": 3, "cc": 1, "aa zz cc": 3}
+    found = search_batch(index, spark.createDataFrame([(q,) for q in asked], "query string"), k=4).collect()
+    weights = [(r["word"], r["doc"], r["weight"]) for r in index.collect()]
+    for query in asked:
+        scores = {}
+        for word, doc, weight in weights:
+            if word in query.split():
+                scores[doc] = scores.get(doc, 0) + weight
+        best = sorted(((-round(s, 6), d) for d, s in scores.items()))[:4]
+        assert [(r["doc"], r["score"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query"] == query] == [
+            (d, pytest.approx(-s)) for s, d in best]
+    terms = spark.createDataFrame([(["aa", "bb"], w) for w in ("aa", "bb")], "words array<string>, word string")
+    held = len({d for w, d, _ in weights if w in ("aa", "bb")})
+    assert _possible_documents(index, terms, 4).select("doc").distinct().count() < held
